@@ -59,7 +59,7 @@ def parse_iso_date(text: Column | str) -> Column:
     some shorter forms.
     """
     t = F.trim(_col(text), F.lit(WHITESPACE))
-    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def month_label(date: Column | str) -> Column:

@@ -211,7 +211,7 @@ FROM b JOIN p USING (model_id)
 COHORT_ERROR_SUMMARY_SQL = USABLE_FORECASTS_SQL + """
 , ps AS (SELECT model_id, series, avg(abs_error) AS mae FROM usable GROUP BY 1, 2),
 c AS (SELECT upper(regexp_replace(requested, '^\\s+|\\s+$', '', 'g')) AS series,
-             arg_min(cohort, entry_id) AS cohort
+             arg_min_null(cohort, entry_id) AS cohort
       FROM catalog GROUP BY 1)
 SELECT ps.model_id, c.cohort, count(*) AS series, avg(ps.mae) AS mean_mae
 FROM ps LEFT JOIN c USING (series) GROUP BY 1, 2
