@@ -13,24 +13,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def date_calendar(df: DataFrame) -> DataFrame:
-    """Distinct dates with 1-based ``pos`` and the total count ``n``."""
-    cal = df.select("date").distinct()
-    return (cal.withColumn("pos", F.row_number().over(Window.orderBy("date")).cast("int"))
-            .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy()).cast("int")))
+def date_calendar(df: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Distinct dates with 1-based ``pos`` and the total count ``n``, over all
+    rows or per group of ``by`` (a per-series calendar, for instance)."""
+    by = list(by or [])
+    cal = df.select(*by, "date").distinct()
+    return (cal.withColumn("pos", F.row_number().over(Window.partitionBy(*by).orderBy("date")).cast("int"))
+            .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*by)).cast("int")))
 
 
-def holdout_by_date(df: DataFrame, test_fraction: float = 0.2) -> DataFrame:
+def holdout_by_date(df: DataFrame, test_fraction: float = 0.2, by: list[str] | None = None) -> DataFrame:
     """Adds ``split``: the last ``max(1, floor(test_fraction * n))`` of the n
-    distinct dates are ``test``, the rest ``train``; all series share the cut."""
-    cal = date_calendar(df)
+    distinct dates are ``test``, the rest ``train``; all series share the cut,
+    or each group of ``by`` has its own."""
+    by = list(by or [])
+    cal = date_calendar(df, by)
     n_test = F.greatest(F.lit(1), F.floor(F.col("n") * F.lit(test_fraction)))
-    labels = cal.select("date", F.when(F.col("pos") > F.col("n") - n_test, "test")
+    labels = cal.select(*by, "date", F.when(F.col("pos") > F.col("n") - n_test, "test")
                         .otherwise("train").alias("split"))
-    return df.join(labels, "date")
+    return df.join(labels, [*by, "date"])
 
 
-def rolling_folds(train_dates: DataFrame, train: int = 60, val: int = 5, step: int = 20) -> DataFrame:
+def rolling_folds(train_dates: DataFrame, train: int = 60, val: int = 5, step: int = 20,
+                  by: list[str] | None = None) -> DataFrame:
     """Fixed-width sliding folds over the ordered distinct training dates.
 
     Fold k trains on positions ``(k-1)*step + 1`` to ``(k-1)*step + train`` and
@@ -38,44 +43,49 @@ def rolling_folds(train_dates: DataFrame, train: int = 60, val: int = 5, step: i
     give ``floor((m - train - val) / step) + 1`` folds, or none when
     ``m < train + val``.
     """
-    cal = date_calendar(train_dates).select("date", "pos")
-    w = Window.orderBy("pos")
+    by = list(by or [])
+    cal = date_calendar(train_dates, by).select(*by, "date", "pos")
+    w = Window.partitionBy(*by).orderBy("pos")
     ends = cal.select(
-        "pos", F.col("date").alias("train_start"),
+        *by, "pos", F.col("date").alias("train_start"),
         F.lead("date", train - 1).over(w).alias("train_end"),
         F.lead("date", train).over(w).alias("val_start"),
         F.lead("date", train + val - 1).over(w).alias("val_end"))
     return (ends.where((((F.col("pos") - 1) % step) == 0) & F.col("val_end").isNotNull())
-            .select((F.floor((F.col("pos") - 1) / step) + 1).cast("int").alias("fold"),
+            .select(*by, (F.floor((F.col("pos") - 1) / step) + 1).cast("int").alias("fold"),
                     "train_start", "train_end", "val_start", "val_end"))
 
 
-def fold_roles(train_dates: DataFrame, train: int = 60, val: int = 5, step: int = 20) -> DataFrame:
+def fold_roles(train_dates: DataFrame, train: int = 60, val: int = 5, step: int = 20,
+               by: list[str] | None = None) -> DataFrame:
     """``(date, fold, role)`` for every fold a training date falls in.
 
     Computed with arithmetic on calendar positions instead of a range join:
     position p lies in fold k when ``(k-1)*step < p <= (k-1)*step + train + val``.
     """
-    cal = date_calendar(train_dates)
+    by = list(by or [])
+    cal = date_calendar(train_dates, by)
     span = train + val
     n_folds = F.when(F.col("n") >= span, F.floor((F.col("n") - span) / step) + 1).otherwise(0)
     k_lo = F.greatest(F.lit(1), F.ceil((F.col("pos") - span) / step) + 1)
     k_hi = F.least(n_folds, F.floor((F.col("pos") - 1) / step) + 1)
-    folds = cal.select("date", "pos", k_lo.cast("int").alias("k_lo"), k_hi.cast("int").alias("k_hi"))
+    folds = cal.select(*by, "date", "pos", k_lo.cast("int").alias("k_lo"), k_hi.cast("int").alias("k_hi"))
     folds = folds.where(F.col("k_lo") <= F.col("k_hi"))
-    exploded = folds.select("date", "pos", F.explode(F.sequence("k_lo", "k_hi")).alias("fold"))
+    exploded = folds.select(*by, "date", "pos", F.explode(F.sequence("k_lo", "k_hi")).alias("fold"))
     role = F.when(F.col("pos") <= (F.col("fold") - 1) * step + train, "train").otherwise("val")
-    return exploded.select("date", F.col("fold").cast("int").alias("fold"), role.alias("role"))
+    return exploded.select(*by, "date", F.col("fold").cast("int").alias("fold"), role.alias("role"))
 
 
 def assign_folds(train_rows: DataFrame, train: int = 60, val: int = 5, step: int = 20,
-                 key: str = "series") -> DataFrame:
+                 key: str = "series", by: list[str] | None = None) -> DataFrame:
     """Every (fold, row) with the row's role; validation rows whose ``key`` has
-    no training row in the same fold are left out."""
-    roles = fold_roles(train_rows.select("date"), train, val, step)
-    placed = train_rows.join(roles, "date")
-    seen = placed.where(F.col("role") == "train").select("fold", key).distinct()
-    kept_val = placed.where(F.col("role") == "val").join(seen, ["fold", key], "left_semi")
+    no training row in the same fold are left out.  With ``by``, each group
+    has its own calendar and folds."""
+    by = list(by or [])
+    roles = fold_roles(train_rows.select(*by, "date"), train, val, step, by)
+    placed = train_rows.join(roles, [*by, "date"])
+    seen = placed.where(F.col("role") == "train").select(*by, "fold", key).distinct()
+    kept_val = placed.where(F.col("role") == "val").join(seen, [*by, "fold", key], "left_semi")
     return placed.where(F.col("role") == "train").unionByName(kept_val)
 
 

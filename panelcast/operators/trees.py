@@ -1,0 +1,232 @@
+"""Extremely randomized forests as Spark jobs.
+
+Spark does the data work: it builds the feature rows, places them in folds,
+spreads forests (and blocks of trees of one forest) over tasks, and combines
+partial predictions.  Inside a task :mod:`panelcast.operators.forest` grows
+the trees with array code.
+
+Work distribution.
+
+* Cross-validation: one group per (fold, configuration) and, with ``by``, per
+  series as well.  Groups are CPU-heavy and small in bytes, so they are
+  repartitioned explicitly to a fixed number of partitions: adaptive execution
+  would otherwise merge them by size onto a few cores.
+* A forest over a whole training set: its trees are split into blocks; the
+  training rows are sent to every block and each block grows its own trees.
+  Because every random draw is a hash of (seed, forest, tree, node), the
+  forest is the same for any number of blocks.
+* Scoring: a forest is kept as a node table.  Rows are bucketed, and each
+  (row bucket, tree block) pair is scored in one group; the per-block sums of
+  leaf values are then added up per row.  Neither the node table nor the rows
+  ever go whole to one task or to the driver.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from . import forest as fo
+from ..session import ship_package
+
+NODE_SCHEMA = ("model_id string, tree int, node int, feature int, threshold double, "
+               "left int, right int, value double, n long, "
+               "left_tasks array<int>, right_tasks array<int>")
+
+
+def feature_rows(lagged: DataFrame, tasks: DataFrame, lags: int = 60) -> DataFrame:
+    """``(series, date, task_id, x, y)`` with ``x`` the lags newest first."""
+    x = F.array(*[F.col(f"lag_{k}") for k in range(1, lags + 1)])
+    return lagged.join(tasks, "series").select("series", "date", "task_id", x.alias("x"), "y")
+
+
+def _parallelism(spark: SparkSession, factor: int = 4) -> int:
+    return max(1, spark.sparkContext.defaultParallelism * factor)
+
+
+def _matrix(pdf: pd.DataFrame) -> np.ndarray:
+    if len(pdf) == 0:
+        return np.zeros((0, 0))
+    return np.stack(pdf["x"].to_numpy()).astype(np.float64)
+
+
+def cross_validate(spark: SparkSession, placed: DataFrame, grid: DataFrame, n_trees: int = 500,
+                   seed: int = 0, by: list[str] | None = None) -> DataFrame:
+    """Fit on each fold's train rows and score its validation rows, for every
+    configuration of ``grid``.
+
+    ``placed`` holds ``(*by, fold, role, task_id, x, y)``.  Returns
+    ``(*by, config_id, fold, rows, mae)``; ``mae`` is NULL when a fold has no
+    validation row.  Every (config, fold) with training rows is present.
+    """
+    ship_package(spark)
+    by = list(by or [])
+    ids = sorted(r[0] for r in grid.select("config_id").collect())
+    rows = (placed.select(*by, "fold", "role", "task_id", "x", "y",
+                          F.explode(F.array(*[F.lit(i) for i in ids])).alias("config_id"))
+            .join(F.broadcast(grid), "config_id"))
+    keys = [*by, "fold", "config_id"]
+    out_schema = ", ".join([f"{c} {t}" for c, t in placed.select(*by).dtypes]
+                           + ["config_id int", "fold int", "rows long", "mae double"])
+
+    def fit_fold(pdf: pd.DataFrame) -> pd.DataFrame:
+        first = pdf.iloc[0]
+        params = fo.ForestParams(n_trees=n_trees, nodesize=int(first["nodesize"]),
+                                 mtry=int(first["mtry"]), cuts=int(first["num_random_cuts"]),
+                                 seed=seed)
+        train = pdf[pdf["role"] == "train"]
+        val = pdf[pdf["role"] == "val"]
+        key = hash_key([*(str(first[c]) for c in by), str(first["fold"]), str(first["config_id"])])
+        mae = None
+        if len(val) and len(train):
+            forest = fo.grow(_matrix(train), train["y"].to_numpy(), train["task_id"].to_numpy(),
+                             params, key)
+            total, count = fo.predict(forest, _matrix(val), val["task_id"].to_numpy())
+            mae = float(np.mean(np.abs(val["y"].to_numpy() - total / count)))
+        out = {c: [first[c]] for c in by}
+        out.update(config_id=[int(first["config_id"])], fold=[int(first["fold"])],
+                   rows=[len(val)], mae=[mae])
+        return pd.DataFrame(out)
+
+    return (rows.repartition(_parallelism(spark), *keys)
+            .groupBy(*keys).applyInPandas(fit_fold, out_schema))
+
+
+def hash_key(parts: list[str]) -> int:
+    """A stable 63-bit key for a forest from its identifying values."""
+    h = np.uint64(1469598103934665603)
+    with np.errstate(over="ignore"):
+        for ch in "|".join(parts).encode():
+            h = (h ^ np.uint64(ch)) * np.uint64(1099511628211)
+    return int(h & np.uint64(0x7FFFFFFFFFFFFFFF))
+
+
+def forest_table(model_id: str, forest: fo.Forest) -> pd.DataFrame:
+    """Node table of a forest: nodes numbered from 0 within each tree."""
+    order = np.lexsort((np.arange(len(forest.tree)), forest.tree))
+    tree = forest.tree[order]
+    first = np.r_[0, np.flatnonzero(np.diff(tree)) + 1]
+    start_of_tree = np.repeat(first, np.diff(np.r_[first, len(tree)]))
+    local = np.arange(len(tree)) - start_of_tree
+    position = np.empty(len(tree), dtype=np.int64)
+    position[order] = local
+    left = np.where(forest.left >= 0, position[np.maximum(forest.left, 0)], -1)[order]
+    right = np.where(forest.right >= 0, position[np.maximum(forest.right, 0)], -1)[order]
+
+    def tasks_list(lst):
+        return [None if lst[i] is None else lst[i].tolist() for i in order]
+
+    return pd.DataFrame({
+        "model_id": model_id, "tree": tree.astype(np.int32), "node": local.astype(np.int32),
+        "feature": forest.feature[order].astype(np.int32), "threshold": forest.threshold[order],
+        "left": left.astype(np.int32), "right": right.astype(np.int32),
+        "value": forest.value[order], "n": forest.n[order].astype(np.int64),
+        "left_tasks": tasks_list(forest.left_tasks), "right_tasks": tasks_list(forest.right_tasks)})
+
+
+def forest_from_table(pdf: pd.DataFrame) -> fo.Forest:
+    """Rebuild flat forest arrays from node-table rows of one or more trees."""
+    pdf = pdf.sort_values(["tree", "node"]).reset_index(drop=True)
+    tree = pdf["tree"].to_numpy()
+    first = np.r_[0, np.flatnonzero(np.diff(tree)) + 1] if len(tree) else np.array([], dtype=int)
+    offset = np.repeat(first, np.diff(np.r_[first, len(tree)])) if len(tree) else np.array([], dtype=int)
+    left = pdf["left"].to_numpy()
+    right = pdf["right"].to_numpy()
+    left = np.where(left >= 0, left + offset, -1)
+    right = np.where(right >= 0, right + offset, -1)
+
+    def arrays(col):
+        return [None if v is None or (isinstance(v, float) and np.isnan(v)) else np.asarray(v, dtype=np.int64)
+                for v in pdf[col]]
+
+    return fo.Forest(tree=tree, node_id=np.zeros(len(tree), dtype=np.int64),
+                     feature=pdf["feature"].to_numpy().astype(np.int64),
+                     threshold=pdf["threshold"].to_numpy().astype(np.float64),
+                     left=left.astype(np.int64), right=right.astype(np.int64),
+                     value=pdf["value"].to_numpy().astype(np.float64),
+                     n=pdf["n"].to_numpy().astype(np.int64),
+                     left_tasks=arrays("left_tasks"), right_tasks=arrays("right_tasks"),
+                     root=first.astype(np.int64), n_features=0)
+
+
+def fit_forests(spark: SparkSession, rows: DataFrame, params: fo.ForestParams, model_key: list[str],
+                tree_blocks: int = 8) -> DataFrame:
+    """Grow one forest per group of ``model_key`` columns (none: one forest
+    over all rows) and return its node table.  ``rows`` holds
+    ``(*model_key, task_id, x, y)`` and, to give each group its own
+    configuration, optionally ``nodesize``, ``num_random_cuts`` and ``mtry``;
+    ``model_id`` is the group's values joined by ``/`` (``forest`` without a
+    key)."""
+    ship_package(spark)
+    blocks = max(1, min(tree_blocks, params.n_trees))
+    per_block = [list(range(b, params.n_trees, blocks)) for b in range(blocks)]
+    own = [c for c in ("nodesize", "num_random_cuts", "mtry") if c in rows.columns]
+    replicated = rows.select(*model_key, *own, "task_id", "x", "y",
+                             F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("tree_block"))
+    keys = [*model_key, "tree_block"]
+
+    def fit_block(pdf: pd.DataFrame) -> pd.DataFrame:
+        first = pdf.iloc[0]
+        model_id = "/".join(str(first[c]) for c in model_key) if model_key else "forest"
+        trees = np.asarray(per_block[int(first["tree_block"])])
+        p = params
+        if own:
+            p = fo.ForestParams(n_trees=params.n_trees, nodesize=int(first["nodesize"]),
+                                mtry=int(first["mtry"]), cuts=int(first["num_random_cuts"]),
+                                alpha=params.alpha, task_splits=params.task_splits, seed=params.seed)
+        forest = fo.grow(_matrix(pdf), pdf["y"].to_numpy(), pdf["task_id"].to_numpy(),
+                         p, hash_key([model_id]), trees=trees)
+        return forest_table(model_id, forest)
+
+    return (replicated.repartition(_parallelism(spark), *keys)
+            .groupBy(*keys).applyInPandas(fit_block, NODE_SCHEMA))
+
+
+def score(spark: SparkSession, nodes: DataFrame, rows: DataFrame, row_key: list[str],
+          model_of_row: str | None = None, tree_blocks: int = 8, row_buckets: int | None = None) -> DataFrame:
+    """Mean of leaf values over a forest's trees for every row.
+
+    ``nodes`` is a node table; ``rows`` holds ``(*row_key, task_id, x)`` and,
+    when several models are scored at once, a column ``model_of_row`` naming
+    the model of each row.  Returns ``(*row_key, predicted)``.
+    """
+    ship_package(spark)
+    if row_buckets is None:
+        row_buckets = _parallelism(spark, 1)
+    model_col = model_of_row or "_model"
+    r = rows if model_of_row else rows.withColumn("_model", F.lit("forest"))
+    r = r.withColumn("row_bucket", (F.abs(F.xxhash64(*row_key)) % row_buckets).cast("int"))
+    r = r.withColumn("tree_block", F.explode(F.sequence(F.lit(0), F.lit(tree_blocks - 1))))
+    n = (nodes.withColumnRenamed("model_id", model_col)
+         .withColumn("tree_block", (F.col("tree") % tree_blocks).cast("int"))
+         .withColumn("row_bucket", F.explode(F.sequence(F.lit(0), F.lit(row_buckets - 1)))))
+    keys = [model_col, "row_bucket", "tree_block"]
+    key_schema = ", ".join(f"{c} {t}" for c, t in rows.select(*row_key).dtypes)
+    out_schema = key_schema + ", total double, trees long"
+
+    def score_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if len(left) == 0:
+            return pd.DataFrame({**{c: [] for c in row_key}, "total": [], "trees": []})
+        forest = forest_from_table(right)
+        total, count = fo.predict(forest, _matrix(left), left["task_id"].to_numpy())
+        out = left[row_key].copy()
+        out["total"] = total
+        out["trees"] = count.astype(np.int64)
+        return out
+
+    partial = (r.select(*keys, *row_key, "task_id", "x").groupBy(*keys)
+               .cogroup(n.groupBy(*keys))
+               .applyInPandas(score_block, out_schema))
+    return (partial.groupBy(*row_key).agg((F.sum("total") / F.sum("trees")).alias("predicted")))
+
+
+def tree_summary(nodes: DataFrame) -> DataFrame:
+    """Per model and tree: nodes, leaves and task splits."""
+    return nodes.groupBy("model_id", "tree").agg(
+        F.count(F.lit(1)).alias("nodes"),
+        F.sum((F.col("feature") == fo.LEAF).cast("int")).cast("bigint").alias("leaves"),
+        F.sum((F.col("feature") == fo.TASK_SPLIT).cast("int")).cast("bigint").alias("task_splits"),
+        F.max(F.when(F.col("feature") == fo.LEAF, F.col("n"))).alias("largest_leaf"),
+        F.min(F.when(F.col("feature") == fo.LEAF, F.col("n"))).alias("smallest_leaf"))

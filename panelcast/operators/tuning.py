@@ -70,9 +70,10 @@ def baseline_cv_results(lagged: DataFrame, assigned: DataFrame, folds: DataFrame
                     F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), "mae"))
 
 
-def cv_summary(cv: DataFrame) -> DataFrame:
-    """Per configuration: folds with a non-NULL MAE, their mean and sample sd."""
-    return cv.groupBy("config_id", *PARAMS).agg(
+def cv_summary(cv: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Per configuration (and group of ``by``): folds with a non-NULL MAE,
+    their mean and sample sd."""
+    return cv.groupBy(*(by or []), "config_id", *PARAMS).agg(
         F.count("mae").alias("folds"), F.avg("mae").alias("mean_mae"),
         F.stddev_samp("mae").alias("sd_mae"))
 

@@ -1,0 +1,243 @@
+"""Extra-trees jobs: cross-validation, fitting, scoring and the backtests.
+
+Inputs are built from the quote panel of a data folder: the lag table (60
+lags), task ids in name order, the shared date holdout and the rolling folds.
+Fitted forests are written as node tables under the shared checkpoint folder
+and reloaded for scoring.
+"""
+
+from __future__ import annotations
+
+import dataclasses
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..operators import forest as fo
+from ..operators import splits as sp
+from ..operators import trees as tr
+from ..operators import tuning as tu
+from ..session import scratch_path
+from ..sources import model_store
+from .kept import kept
+from .lag_jobs import STEP_DAYS, TEST_FRACTION, TRAIN_DAYS, VAL_DAYS, build_lag_table
+
+N_TREES = 500
+SEED = 0
+# Settings used when no search result is available: nodesize 3, 8 cuts, mtry 20.
+FALLBACK_CONFIG = 19
+MULTI_DEFAULT = fo.ForestParams(n_trees=N_TREES, nodesize=3, mtry=20, cuts=10, seed=SEED)
+SINGLE_DEFAULT = fo.ForestParams(n_trees=N_TREES, nodesize=3, mtry=20, cuts=8, seed=SEED)
+
+
+def _params(base: fo.ForestParams) -> fo.ForestParams:
+    return dataclasses.replace(base, n_trees=N_TREES, seed=SEED)
+
+
+def _inputs(spark: SparkSession, folder: str, single_task: bool = False):
+    """Lag table with task ids and features, and the shared holdout labels."""
+    lagged = build_lag_table(spark, folder)
+    tasks = sp.encode_tasks(lagged)
+    if single_task:
+        tasks = tasks.select("series", F.lit(0).alias("task_id"))
+    rows = tr.feature_rows(lagged, tasks)
+    return lagged, rows
+
+
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise an expensive intermediate result in the shared checkpoint
+    folder so later steps reuse it and a lost executor does not recompute it."""
+    return df.checkpoint(eager=True)
+
+
+def search_table(spark: SparkSession, rows: DataFrame, by: list[str] | None = None,
+                 n_trees: int = N_TREES, seed: int = SEED) -> DataFrame:
+    """Cross-validation table of the tree search over the rolling folds of the
+    training dates (shared, or per ``by`` group)."""
+    by = list(by or [])
+    held = sp.holdout_by_date(rows, TEST_FRACTION, by)
+    train = held.where(F.col("split") == "train")
+    placed = sp.assign_folds(train.select(*by, "series", "date", "task_id", "x", "y"),
+                             TRAIN_DAYS, VAL_DAYS, STEP_DAYS, key="series", by=by)
+    grid = tu.tree_param_grid(spark)
+    cv = tr.cross_validate(spark, placed, grid, n_trees, seed, by)
+    folds = sp.rolling_folds(train.select(*by, "date").distinct(), TRAIN_DAYS, VAL_DAYS, STEP_DAYS, by)
+    ids = sorted(r[0] for r in grid.select("config_id").collect())
+    pairs = (folds.select(*by, "fold", F.explode(F.array(*[F.lit(i) for i in ids])).alias("config_id"))
+             .join(F.broadcast(grid), "config_id"))
+    return (pairs.join(cv, [*by, "config_id", "fold"], "left")
+            .select(*by, "config_id", "fold", *tu.PARAMS,
+                    F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), "mae"))
+
+
+def _settings(**extra) -> dict:
+    return {"n_trees": N_TREES, "seed": SEED, "lags": 60, "test_fraction": TEST_FRACTION,
+            "folds": [TRAIN_DAYS, VAL_DAYS, STEP_DAYS], **extra}
+
+
+def multitask_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The kept cross-validation table of the multi-task search."""
+    def build():
+        _, rows = _inputs(spark, folder)
+        return search_table(spark, _checkpointed(rows))
+    return kept(spark, "tree_search_multitask", folder, ["quotes"], _settings(), build)
+
+
+def cross_validate_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and score a 500-tree multi-task forest for every grid configuration
+    and rolling fold; the table is kept for the summary and the choice."""
+    return multitask_search(spark, folder).select("config_id", "fold", "rows", "mae")
+
+
+def _multitask_backtest(spark: SparkSession, folder: str):
+    return kept(spark, "tree_backtest_multitask", folder, ["quotes"], _settings(),
+                lambda: _multitask_backtest_run(spark, folder))
+
+
+def _multitask_backtest_run(spark: SparkSession, folder: str):
+    lagged, rows = _inputs(spark, folder)
+    rows = _checkpointed(rows)
+    base = scratch_path(spark, "backtest_trees_multitask")
+    cv = multitask_search(spark, folder)
+    summary = tu.cv_summary(cv)
+    best = tu.best_params(summary, k=1).collect()
+    if best and best[0]["mean_mae"] is not None:
+        b = best[0]
+        config = int(b["config_id"])
+        params = fo.ForestParams(n_trees=N_TREES, nodesize=int(b["nodesize"]), mtry=int(b["mtry"]),
+                                 cuts=int(b["num_random_cuts"]), seed=SEED)
+    else:
+        config = FALLBACK_CONFIG
+        params = _params(SINGLE_DEFAULT)
+    spark.createDataFrame([(config, params.nodesize, params.cuts, params.mtry)],
+                          "config_id int, nodesize int, num_random_cuts int, mtry int") \
+        .write.mode("overwrite").parquet(f"{base}/chosen")
+    held = sp.holdout_by_date(rows, TEST_FRACTION)
+    train = held.where(F.col("split") == "train")
+    test = held.where(F.col("split") == "test").join(train.select("series").distinct(), "series", "left_semi")
+    nodes = tr.fit_forests(spark, train.select("task_id", "x", "y"), params, [])
+    nodes.write.mode("overwrite").parquet(f"{base}/model/nodes")
+    nodes = spark.read.parquet(f"{base}/model/nodes")
+    pred = tr.score(spark, nodes, test.select("series", "date", "task_id", "x"), ["series", "date"])
+    out = (test.select("series", "date", F.col("y").alias("actual")).join(pred, ["series", "date"])
+           .select("series", "date", "actual", "predicted", F.lit(config).cast("int").alias("config_id")))
+    out.write.mode("overwrite").parquet(f"{base}/predictions")
+    result = spark.read.parquet(f"{base}/predictions")
+    (result.groupBy("series").agg(F.count(F.lit(1)).alias("rows"),
+                                  F.avg(F.abs(F.col("actual") - F.col("predicted"))).alias("mae"))
+     .write.mode("overwrite").parquet(f"{base}/series_mae"))
+    return result
+
+
+def backtest_trees_multitask(spark: SparkSession, folder: str) -> DataFrame:
+    """Lags, date holdout, rolling search, choice, refit on all training dates,
+    test predictions of a multi-task forest."""
+    return _multitask_backtest(spark, folder)
+
+
+def _single_backtest(spark: SparkSession, folder: str):
+    return kept(spark, "tree_backtest_single", folder, ["quotes"], _settings(),
+                lambda: _single_backtest_run(spark, folder))
+
+
+def _single_backtest_run(spark: SparkSession, folder: str):
+    lagged, rows = _inputs(spark, folder, single_task=True)
+    rows = _checkpointed(rows)
+    base = scratch_path(spark, "backtest_trees_single")
+    by = ["series"]
+    cv = search_table(spark, rows.withColumn("grp", F.col("series")), by=["grp"])
+    cv = cv.withColumnRenamed("grp", "series")
+    cv.write.mode("overwrite").parquet(f"{base}/cv")
+    cv = spark.read.parquet(f"{base}/cv")
+    chosen = tu.best_params(tu.cv_summary(cv, by), k=1, by=by).where(F.col("mean_mae").isNotNull())
+    held = sp.holdout_by_date(rows, TEST_FRACTION, by)
+    train = held.where(F.col("split") == "train")
+    test = held.where(F.col("split") == "test")
+    series = train.select("series").distinct()
+    picked = (series.join(chosen.select("series", "config_id", *tu.PARAMS), "series", "left")
+              .select("series",
+                      F.coalesce("config_id", F.lit(FALLBACK_CONFIG)).cast("int").alias("config_id"),
+                      F.coalesce("nodesize", F.lit(SINGLE_DEFAULT.nodesize)).cast("int").alias("nodesize"),
+                      F.coalesce("num_random_cuts", F.lit(SINGLE_DEFAULT.cuts)).cast("int").alias("num_random_cuts"),
+                      F.coalesce("mtry", F.lit(SINGLE_DEFAULT.mtry)).cast("int").alias("mtry")))
+    picked = _checkpointed(picked)
+    fit_rows = train.join(picked, "series").select("series", *tu.PARAMS, "task_id", "x", "y")
+    nodes = tr.fit_forests(spark, fit_rows, _params(SINGLE_DEFAULT), ["series"])
+    nodes.write.mode("overwrite").parquet(f"{base}/model/nodes")
+    nodes = spark.read.parquet(f"{base}/model/nodes")
+    pred = tr.score(spark, nodes, test.select("series", "date", "task_id", "x"), ["series", "date"],
+                    model_of_row="series")
+    out = (test.select("series", "date", F.col("y").alias("actual")).join(pred, ["series", "date"])
+           .join(picked.select("series", "config_id"), "series")
+           .select("series", "date", "actual", "predicted", "config_id"))
+    out.write.mode("overwrite").parquet(f"{base}/predictions")
+    result = spark.read.parquet(f"{base}/predictions")
+    (result.groupBy("series").agg(F.count(F.lit(1)).alias("rows"),
+                                  F.avg(F.abs(F.col("actual") - F.col("predicted"))).alias("mae"))
+     .write.mode("overwrite").parquet(f"{base}/series_mae"))
+    return result
+
+
+def backtest_trees_single(spark: SparkSession, folder: str) -> DataFrame:
+    """The same backtest done separately for each series: own holdout, folds,
+    search and single-task forest."""
+    return _single_backtest(spark, folder)
+
+
+def multitask_gain(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series, on test rows both backtests scored: single-task MAE,
+    multi-task MAE, naive MAE and the gain of pooling."""
+    single = _single_backtest(spark, folder).select("series", "date", F.col("predicted").alias("p_single"), "actual")
+    multi = _multitask_backtest(spark, folder).select("series", "date", F.col("predicted").alias("p_multi"))
+    lag1 = build_lag_table(spark, folder).select("series", "date", "lag_1")
+    both = single.join(multi, ["series", "date"]).join(lag1, ["series", "date"])
+    agg = both.groupBy("series").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(F.abs(F.col("actual") - F.col("p_single"))).alias("mae_single"),
+        F.avg(F.abs(F.col("actual") - F.col("p_multi"))).alias("mae_multi"),
+        F.avg(F.abs(F.col("actual") - F.col("lag_1"))).alias("mae_naive"))
+    return agg.withColumn("gain", F.col("mae_single") - F.col("mae_multi"))
+
+
+def _fit_and_store(spark: SparkSession, folder: str, job: str, params: fo.ForestParams,
+                   per_series: bool) -> tuple[str, DataFrame]:
+    _, rows = _inputs(spark, folder, single_task=per_series)
+    train = sp.holdout_by_date(rows, TEST_FRACTION).where(F.col("split") == "train")
+    key = ["series"] if per_series else []
+    nodes = tr.fit_forests(spark, train.select(*key, "task_id", "x", "y"), params, key)
+    path = scratch_path(spark, job)
+    tasks = rows.select("series", "task_id").distinct()
+    model_store.save_tables(spark, path, {"nodes": nodes, "tasks": tasks},
+                            {"n_trees": params.n_trees, "nodesize": params.nodesize, "mtry": params.mtry,
+                             "cuts": params.cuts, "alpha": params.alpha, "seed": params.seed,
+                             "per_series": per_series, "lags": 60})
+    return path, model_store.load_table(spark, path, "nodes")
+
+
+def fit_trees_per_series(spark: SparkSession, folder: str) -> DataFrame:
+    """An independent 500-tree forest per series on its training dates, saved
+    as a node table; returns the size of every tree."""
+    _, nodes = _fit_and_store(spark, folder, "fit_trees_per_series", _params(SINGLE_DEFAULT), True)
+    return tr.tree_summary(nodes)
+
+
+def fit_trees_multitask(spark: SparkSession, folder: str) -> DataFrame:
+    """One 500-tree multi-task forest over all series' training dates, saved
+    as a node table; returns the size of every tree."""
+    _, nodes = _fit_and_store(spark, folder, "fit_trees_multitask", _params(MULTI_DEFAULT), False)
+    return tr.tree_summary(nodes)
+
+
+def predict_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the test rows with a saved multi-task forest (reloaded from its
+    tables): the mean of the trees' leaf values."""
+    path, _ = _fit_and_store(spark, folder, "predict_trees", _params(MULTI_DEFAULT), False)
+    nodes = model_store.load_table(spark, path, "nodes")
+    tasks = model_store.load_table(spark, path, "tasks")
+    lagged = build_lag_table(spark, folder)
+    rows = tr.feature_rows(lagged, tasks)
+    held = sp.holdout_by_date(rows, TEST_FRACTION)
+    test = held.where(F.col("split") == "test")
+    pred = tr.score(spark, nodes, test.select("series", "date", "task_id", "x"), ["series", "date"])
+    return (test.select("series", "date", F.col("y").alias("actual")).join(pred, ["series", "date"])
+            .select("series", "date", "actual", "predicted"))

@@ -1,0 +1,31 @@
+"""Model stores: fitted models kept as tables, so that a later job reloads
+them without retyped sizes.
+
+A forest is a node table plus a one-row settings table and the task table
+(series to task id).  A network is a weights table (one row per named array),
+a settings table and the manifest of its heads.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def save_tables(spark: SparkSession, path: str, tables: dict[str, DataFrame],
+                settings: dict) -> None:
+    """Write each table under ``path/<name>`` and the settings as one JSON row."""
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{path}/{name}")
+    spark.createDataFrame([(json.dumps(settings, sort_keys=True),)], "settings string") \
+        .write.mode("overwrite").parquet(f"{path}/settings")
+
+
+def load_settings(spark: SparkSession, path: str) -> dict:
+    """Settings saved with :func:`save_tables` (one small row)."""
+    return json.loads(spark.read.parquet(f"{path}/settings").first()["settings"])
+
+
+def load_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{path}/{name}")
