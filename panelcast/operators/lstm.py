@@ -1,0 +1,273 @@
+"""Stacked LSTM networks with one linear head per series, in NumPy.
+
+This is the arithmetic that runs inside a Spark task (a grouped pandas
+function); Spark builds and moves the samples, spreads networks over tasks
+and keeps the weights as tables.  :mod:`panelcast.operators.networks` holds
+the Spark side.
+
+The network (Hochreiter and Schmidhuber, 1997, with a forget gate):
+
+* ``layers`` LSTM layers of ``hidden`` units read a window of ``length``
+  steps of ``n_inputs`` values, oldest first;
+* between LSTM layers, and on the last step's hidden state, dropout with
+  rate ``dropout`` is applied while training (inverted dropout: kept units
+  are scaled by ``1 / (1 - dropout)``);
+* a linear head per output maps the last hidden state to one value; the
+  heads together are one ``(hidden, n_outputs)`` matrix;
+* the loss is the absolute error averaged over the rows of a batch and then
+  over the outputs (the mean of the per-series L1 losses);
+* Adam (Kingma and Ba, 2015) with beta1 0.9, beta2 0.999 and eps 1e-8.
+
+Weights start uniform in ``(-1/sqrt(hidden), 1/sqrt(hidden))``.  Every random
+draw (initial weights, batch order, dropout masks) comes from one generator
+seeded by ``seed``, so training is repeatable for the same samples in the same
+order.  Arrays are float32, as is usual for such networks.
+"""
+
+from __future__ import annotations
+
+import ctypes
+from dataclasses import asdict, dataclass
+
+import numpy as np
+
+DT = np.float32
+_BLAS_PINNED = False
+
+
+def single_threaded_blas() -> None:
+    """Limit the BLAS library numpy loaded to one thread in this process.
+
+    A Spark executor already runs one task per core; a multi-threaded BLAS
+    inside every task would oversubscribe the cores many times over.  Clusters
+    usually set ``OPENBLAS_NUM_THREADS=1`` for executors; this does the same
+    at run time for the library already loaded, and does nothing when it
+    cannot find it.
+    """
+    global _BLAS_PINNED
+    if _BLAS_PINNED:
+        return
+    _BLAS_PINNED = True
+    try:
+        with open("/proc/self/maps") as maps:
+            libs = {line.split()[-1] for line in maps if "blas" in line.lower() and ".so" in line}
+    except OSError:
+        return
+    names = ("scipy_openblas_set_num_threads64_", "scipy_openblas_set_num_threads",
+             "openblas_set_num_threads64_", "openblas_set_num_threads")
+    for lib in libs:
+        try:
+            handle = ctypes.CDLL(lib)
+        except OSError:
+            continue
+        for name in names:
+            fn = getattr(handle, name, None)
+            if fn is not None:
+                fn(1)
+                return
+
+
+@dataclass(frozen=True)
+class NetSettings:
+    n_inputs: int
+    n_outputs: int
+    hidden: int = 128
+    layers: int = 2
+    dropout: float = 0.2
+    lr: float = 0.0005
+    batch: int = 64          # 0 means the whole training set in one batch
+    epochs: int = 200
+    shuffle: bool = True
+    seed: int = 0
+
+    def to_dict(self) -> dict:
+        return asdict(self)
+
+
+def init_weights(s: NetSettings, rng: np.random.Generator) -> dict[str, np.ndarray]:
+    """Initial weights: per layer ``W{l}`` of shape ``(inputs + hidden, 4 hidden)``
+    (gate order input, forget, cell, output) and ``b{l}``; the heads ``head_W``
+    ``(hidden, n_outputs)`` and ``head_b``."""
+    k = 1.0 / np.sqrt(s.hidden)
+    w = {}
+    for layer in range(s.layers):
+        n_in = s.n_inputs if layer == 0 else s.hidden
+        w[f"W{layer}"] = rng.uniform(-k, k, (n_in + s.hidden, 4 * s.hidden)).astype(DT)
+        w[f"b{layer}"] = rng.uniform(-k, k, 4 * s.hidden).astype(DT)
+    w["head_W"] = rng.uniform(-k, k, (s.hidden, s.n_outputs)).astype(DT)
+    w["head_b"] = rng.uniform(-k, k, s.n_outputs).astype(DT)
+    return w
+
+
+def _sigmoid(a: np.ndarray) -> np.ndarray:
+    return 0.5 * (np.tanh(0.5 * a) + 1.0)
+
+
+def forward(w: dict[str, np.ndarray], s: NetSettings, X: np.ndarray, train: bool = False,
+            rng: np.random.Generator | None = None):
+    """Outputs ``(batch, n_outputs)`` for windows ``X`` ``(batch, length, n_inputs)``,
+    and the values the backward pass needs when ``train``."""
+    X = np.asarray(X, dtype=DT)
+    B, T, _ = X.shape
+    H = s.hidden
+    inp = X
+    caches = []
+    for layer in range(s.layers):
+        W, b = w[f"W{layer}"], w[f"b{layer}"]
+        n_in = inp.shape[2]
+        Wx, Wh = W[:n_in], W[n_in:]
+        ax = (inp.reshape(B * T, n_in) @ Wx + b).reshape(B, T, 4 * H)
+        h = np.zeros((B, H), dtype=DT)
+        c = np.zeros((B, H), dtype=DT)
+        hs = np.empty((B, T, H), dtype=DT)
+        if train:
+            gates = np.empty((B, T, 4 * H), dtype=DT)
+            cs = np.empty((B, T + 1, H), dtype=DT)
+            cs[:, 0] = 0.0
+        for t in range(T):
+            a = ax[:, t] + h @ Wh
+            i = _sigmoid(a[:, :H])
+            f = _sigmoid(a[:, H:2 * H])
+            g = np.tanh(a[:, 2 * H:3 * H])
+            o = _sigmoid(a[:, 3 * H:])
+            c = f * c + i * g
+            h = o * np.tanh(c)
+            hs[:, t] = h
+            if train:
+                gates[:, t, :H], gates[:, t, H:2 * H] = i, f
+                gates[:, t, 2 * H:3 * H], gates[:, t, 3 * H:] = g, o
+                cs[:, t + 1] = c
+        mask = None
+        if train and s.dropout > 0 and layer < s.layers - 1:
+            mask = (rng.random(hs.shape) >= s.dropout).astype(DT) / DT(1.0 - s.dropout)
+        if train:
+            caches.append((inp, gates, cs, hs, mask))
+        inp = hs * mask if mask is not None else hs
+    last = inp[:, -1]
+    head_mask = None
+    if train and s.dropout > 0:
+        head_mask = (rng.random(last.shape) >= s.dropout).astype(DT) / DT(1.0 - s.dropout)
+        last = last * head_mask
+    out = last @ w["head_W"] + w["head_b"]
+    return out, (caches, last, head_mask) if train else None
+
+
+def backward(w: dict[str, np.ndarray], s: NetSettings, cache, d_out: np.ndarray) -> dict[str, np.ndarray]:
+    """Gradients of the loss for ``d_out`` = dloss/doutputs, by back-propagation
+    through time."""
+    caches, last, head_mask = cache
+    grads = {"head_W": last.T @ d_out, "head_b": d_out.sum(axis=0)}
+    d_last = d_out @ w["head_W"].T
+    if head_mask is not None:
+        d_last = d_last * head_mask
+    H = s.hidden
+    B, T = caches[0][0].shape[:2]
+    d_hs = np.zeros((B, T, H), dtype=DT)
+    d_hs[:, -1] = d_last
+    for layer in range(s.layers - 1, -1, -1):
+        inp, gates, cs, hs, mask = caches[layer]
+        if mask is not None:
+            d_hs = d_hs * mask
+        W = w[f"W{layer}"]
+        n_in = inp.shape[2]
+        Wh_T = W[n_in:].T.copy()
+        d_a = np.empty((B, T, 4 * H), dtype=DT)
+        dh_next = np.zeros((B, H), dtype=DT)
+        dc_next = np.zeros((B, H), dtype=DT)
+        for t in range(T - 1, -1, -1):
+            i, f = gates[:, t, :H], gates[:, t, H:2 * H]
+            g, o = gates[:, t, 2 * H:3 * H], gates[:, t, 3 * H:]
+            tc = np.tanh(cs[:, t + 1])
+            dh = d_hs[:, t] + dh_next
+            dc = dc_next + dh * o * (1.0 - tc * tc)
+            d_a[:, t, :H] = dc * g * i * (1.0 - i)
+            d_a[:, t, H:2 * H] = dc * cs[:, t] * f * (1.0 - f)
+            d_a[:, t, 2 * H:3 * H] = dc * i * (1.0 - g * g)
+            d_a[:, t, 3 * H:] = dh * tc * o * (1.0 - o)
+            dc_next = dc * f
+            dh_next = d_a[:, t] @ Wh_T
+        # Weight gradients for all steps at once.
+        h_prev = np.concatenate([np.zeros((B, 1, H), dtype=DT), hs[:, :-1]], axis=1)
+        z = np.concatenate([inp, h_prev], axis=2).reshape(B * T, n_in + H)
+        da2 = d_a.reshape(B * T, 4 * H)
+        grads[f"W{layer}"] = z.T @ da2
+        grads[f"b{layer}"] = da2.sum(axis=0)
+        if layer > 0:
+            d_hs = (da2 @ W[:n_in].T).reshape(B, T, n_in)
+    return grads
+
+
+def l1_loss(out: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
+    """Mean over outputs of the mean absolute error over rows, and its gradient."""
+    diff = out - y
+    return float(np.mean(np.abs(diff))), (np.sign(diff) / diff.size).astype(DT)
+
+
+class Adam:
+    def __init__(self, w: dict[str, np.ndarray], lr: float, b1: float = 0.9, b2: float = 0.999,
+                 eps: float = 1e-8):
+        self.lr, self.b1, self.b2, self.eps = lr, b1, b2, eps
+        self.m = {k: np.zeros_like(v) for k, v in w.items()}
+        self.v = {k: np.zeros_like(v) for k, v in w.items()}
+        self.t = 0
+
+    def step(self, w: dict[str, np.ndarray], grads: dict[str, np.ndarray]) -> None:
+        self.t += 1
+        c1 = 1.0 - self.b1 ** self.t
+        c2 = 1.0 - self.b2 ** self.t
+        for k, g in grads.items():
+            m, v = self.m[k], self.v[k]
+            m *= self.b1
+            m += (1.0 - self.b1) * g
+            v *= self.b2
+            v += (1.0 - self.b2) * g * g
+            w[k] -= (self.lr * (m / c1) / (np.sqrt(v / c2) + self.eps)).astype(DT)
+
+
+def predict(w: dict[str, np.ndarray], s: NetSettings, X: np.ndarray, chunk: int = 1024) -> np.ndarray:
+    """Outputs without dropout, in chunks of rows."""
+    X = np.asarray(X, dtype=DT)
+    if len(X) == 0:
+        return np.zeros((0, s.n_outputs), dtype=DT)
+    return np.concatenate([forward(w, s, X[a:a + chunk])[0] for a in range(0, len(X), chunk)])
+
+
+def mae(w: dict[str, np.ndarray], s: NetSettings, X: np.ndarray, y: np.ndarray) -> float | None:
+    """Mean over outputs of the validation absolute error (None without rows)."""
+    if len(X) == 0:
+        return None
+    return float(np.mean(np.abs(predict(w, s, X) - np.asarray(y, dtype=DT))))
+
+
+def train(s: NetSettings, X: np.ndarray, y: np.ndarray, X_val: np.ndarray | None = None,
+          y_val: np.ndarray | None = None, w: dict[str, np.ndarray] | None = None):
+    """Train with Adam for ``s.epochs`` epochs.
+
+    Returns the weights and one record per epoch: ``epoch`` (1-based),
+    ``train_loss`` (the plain mean of the epoch's batch losses, measured with
+    dropout on, a short last batch counting as much as a full one) and
+    ``val_mae`` (without dropout, after the epoch; None without validation
+    rows).
+    """
+    rng = np.random.default_rng(s.seed)
+    X = np.asarray(X, dtype=DT)
+    y = np.asarray(y, dtype=DT)
+    if w is None:
+        w = init_weights(s, rng)
+    opt = Adam(w, s.lr)
+    n = len(X)
+    size = n if s.batch <= 0 else s.batch
+    history = []
+    for epoch in range(1, s.epochs + 1):
+        order = rng.permutation(n) if s.shuffle else np.arange(n)
+        losses = []
+        for a in range(0, n, max(size, 1)):
+            idx = order[a:a + size]
+            out, cache = forward(w, s, X[idx], train=True, rng=rng)
+            loss, d_out = l1_loss(out, y[idx])
+            opt.step(w, backward(w, s, cache, d_out))
+            losses.append(loss)
+        val = mae(w, s, X_val, y_val) if X_val is not None else None
+        history.append({"epoch": epoch, "train_loss": float(np.mean(losses)) if losses else None,
+                        "val_mae": val})
+    return w, history

@@ -1,0 +1,242 @@
+"""LSTM networks as Spark jobs: training per group, scoring in buckets.
+
+Spark builds the samples, moves each group's samples to one task, trains
+there with :mod:`panelcast.operators.lstm`, and keeps the result as tables.
+Scoring never goes through the driver: samples are split into buckets, the
+weights of each network are replicated to its buckets, and every (network,
+bucket) pair is scored in one task.
+
+Training writes one table with a ``kind`` column, so that predictions,
+per-epoch history, weights and settings of a group come out of the same
+task run and are never recomputed:
+
+* ``pred``: one row per scored sample with ``actual`` and ``predicted`` vectors;
+* ``history``: one row per epoch with ``train_loss`` and ``val_mae``;
+* ``weight``: one row per named array with its ``shape`` and flat ``values``;
+* ``settings``: one row whose ``name`` holds the network settings as JSON.
+
+Group sizes.  A group is one cohort (multi-series network) or one series
+(univariate network).  Its samples are windows over trading days, so a group
+holds at most one sample per day of the calendar: about 250 a year, whatever
+the size of the data.  The work of a training run is sequential by nature
+(each batch updates the weights the next one reads), so one task per network
+is the unit of parallelism; many series, cohorts or configurations run side by
+side.
+"""
+
+from __future__ import annotations
+
+import json
+import zlib
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from . import lstm
+from ..session import ship_package
+
+TRAINED_FIELDS = ("kind string, sample_idx long, date date, split string, actual array<double>, "
+                  "predicted array<double>, epoch int, train_loss double, val_mae double, "
+                  "name string, shape array<int>, values array<float>")
+
+
+def group_seed(seed: int, key: str) -> int:
+    """A per-group seed that depends only on the base seed and the group key."""
+    return zlib.crc32(f"{seed}|{key}".encode())
+
+
+def sample_arrays(pdf: pd.DataFrame, multi: bool) -> tuple[np.ndarray, np.ndarray]:
+    """``X`` (rows, length, inputs) and ``y`` (rows, outputs) from sample rows.
+
+    Multi-series samples hold ``x`` as a list of per-date vectors and ``y`` as
+    a vector; univariate ones hold ``x`` as a list of values and ``y`` as one
+    value."""
+    n = len(pdf)
+    if n == 0:
+        return np.zeros((0, 0, 0), dtype=lstm.DT), np.zeros((0, 0), dtype=lstm.DT)
+    if multi:
+        X = np.stack([np.stack(list(r)) for r in pdf["x"]]).astype(lstm.DT)
+        y = np.stack(list(pdf["y"])).astype(lstm.DT)
+    else:
+        X = np.stack(list(pdf["x"])).astype(lstm.DT)[:, :, None]
+        y = pdf["y"].to_numpy().astype(lstm.DT)[:, None]
+    return X, y
+
+
+_TRAINED_COLUMNS = ("sample_idx", "date", "split", "actual", "predicted", "epoch", "train_loss",
+                    "val_mae", "name", "shape", "values")
+
+
+def _rows(key: str, value, kind: str, n: int, **cols) -> dict[str, list]:
+    base = {key: [value] * n, "kind": [kind] * n}
+    for c in _TRAINED_COLUMNS:
+        base[c] = list(cols.get(c, [None] * n))
+    return base
+
+
+def _frame(parts: list[dict[str, list]]) -> pd.DataFrame:
+    """One frame from column lists of several kinds of rows."""
+    return pd.DataFrame({c: [v for p in parts for v in p[c]] for c in parts[0]})
+
+
+def train_groups(spark: SparkSession, samples: DataFrame, key: str, settings: dict, multi: bool,
+                 score_splits: tuple[str, ...] = ("test",), val_split: str | None = "val",
+                 partitions: int | None = None) -> DataFrame:
+    """Train one network per value of ``key`` on its ``train`` samples.
+
+    ``samples`` holds ``(key, sample_idx, date, split, x, y)``.  ``settings``
+    are the :class:`lstm.NetSettings` fields other than the sizes, which come
+    from the data; the seed of a group is derived from ``settings['seed']``
+    and the key.  Validation after every epoch uses ``val_split`` samples.
+    Returns the training table described in the module docstring.
+    """
+    ship_package(spark)
+    key_type = dict(samples.dtypes)[key]
+    schema = f"{key} {key_type}, {TRAINED_FIELDS}"
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        lstm.single_threaded_blas()
+        pdf = pdf.sort_values("sample_idx").reset_index(drop=True)
+        value = pdf[key].iloc[0]
+        X, y = sample_arrays(pdf, multi)
+        split = pdf["split"].to_numpy()
+        tr = split == "train"
+        if not tr.any():
+            return _frame([_rows(key, value, "history", 0)])
+        va = split == val_split if val_split else np.zeros(len(pdf), dtype=bool)
+        s = lstm.NetSettings(n_inputs=X.shape[2], n_outputs=y.shape[1],
+                             **{**settings, "seed": group_seed(int(settings.get("seed", 0)), str(value))})
+        w, hist = lstm.train(s, X[tr], y[tr], X[va] if va.any() else None, y[va] if va.any() else None)
+        out = []
+        sc = np.isin(split, list(score_splits))
+        if sc.any():
+            pred = lstm.predict(w, s, X[sc])
+            sub = pdf[sc]
+            out.append(_rows(key, value, "pred", int(sc.sum()), sample_idx=list(sub["sample_idx"]),
+                             date=list(sub["date"]), split=list(sub["split"]),
+                             actual=[r.astype(np.float64) for r in y[sc]],
+                             predicted=[r.astype(np.float64) for r in pred]))
+        out.append(_rows(key, value, "history", len(hist), epoch=[h["epoch"] for h in hist],
+                         train_loss=[h["train_loss"] for h in hist], val_mae=[h["val_mae"] for h in hist]))
+        names = sorted(w)
+        out.append(_rows(key, value, "weight", len(names), name=names,
+                         shape=[list(w[k].shape) for k in names],
+                         values=[w[k].ravel() for k in names]))
+        out.append(_rows(key, value, "settings", 1, name=[json.dumps(s.to_dict(), sort_keys=True)]))
+        return _frame(out)
+
+    n = partitions or spark.sparkContext.defaultParallelism
+    return (samples.select(key, "sample_idx", "date", "split", "x", "y")
+            .repartition(n, key).groupBy(key).applyInPandas(run, schema))
+
+
+def weights_of(trained: DataFrame, key: str) -> DataFrame:
+    """``(key, name, shape, values)`` of trained networks."""
+    return trained.where(F.col("kind") == "weight").select(key, "name", "shape", "values")
+
+
+def settings_of(trained: DataFrame, key: str) -> DataFrame:
+    """``(key, settings)``: each network's settings as JSON."""
+    return trained.where(F.col("kind") == "settings").select(key, F.col("name").alias("settings"))
+
+
+def history_of(trained: DataFrame, key: str) -> DataFrame:
+    return (trained.where(F.col("kind") == "history")
+            .select(key, "epoch", "train_loss", "val_mae"))
+
+
+def _net_from_rows(rows: pd.DataFrame) -> tuple[dict[str, np.ndarray], lstm.NetSettings]:
+    s = lstm.NetSettings(**json.loads(rows["settings"].dropna().iloc[0]))
+    w = {}
+    for name, shape, values in zip(rows["name"], rows["shape"], rows["values"]):
+        if name is not None:
+            w[name] = np.asarray(values, dtype=lstm.DT).reshape([int(d) for d in shape])
+    return w, s
+
+
+def score(spark: SparkSession, weights: DataFrame, settings: DataFrame, samples: DataFrame, key: str,
+          multi: bool, buckets: int | None = None) -> DataFrame:
+    """Outputs of saved networks for samples, without dropout.
+
+    ``weights`` is ``(key, name, shape, values)``, ``settings`` is ``(key,
+    settings)`` and ``samples`` ``(key, sample_idx, date, split, x, y)``.
+    Returns ``(key, sample_idx, date, split, actual, predicted)`` with vectors.
+    """
+    ship_package(spark)
+    buckets = buckets or spark.sparkContext.defaultParallelism
+    key_type = dict(samples.dtypes)[key]
+    schema = (f"{key} {key_type}, sample_idx long, date date, split string, "
+              "actual array<double>, predicted array<double>")
+    s_rows = samples.select(key, "sample_idx", "date", "split", "x", "y",
+                            (F.col("sample_idx") % buckets).cast("int").alias("bucket"))
+    net = (weights.select(key, "name", "shape", "values", F.lit(None).cast("string").alias("settings"))
+           .unionByName(settings.select(key, F.lit(None).cast("string").alias("name"),
+                                        F.lit(None).cast("array<int>").alias("shape"),
+                                        F.lit(None).cast("array<float>").alias("values"), "settings"))
+           .withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))))
+
+    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        cols = [key, "sample_idx", "date", "split", "actual", "predicted"]
+        if len(left) == 0 or len(right) == 0:
+            return pd.DataFrame({c: [] for c in cols})
+        lstm.single_threaded_blas()
+        w, s = _net_from_rows(right)
+        X, y = sample_arrays(left, multi)
+        pred = lstm.predict(w, s, X)
+        out = left[[key, "sample_idx", "date", "split"]].copy()
+        out["actual"] = [r.astype(np.float64) for r in y]
+        out["predicted"] = [r.astype(np.float64) for r in pred]
+        return out[cols]
+
+    return (s_rows.groupBy(key, "bucket").cogroup(net.groupBy(key, "bucket"))
+            .applyInPandas(run, schema))
+
+
+def per_series(vectors: DataFrame, manifest: DataFrame, key: str = "cohort") -> DataFrame:
+    """One row per sample and manifest series from vector rows: element ``pos``
+    of ``actual`` and ``predicted`` belongs to the series at ``pos``."""
+    exploded = vectors.select(key, "sample_idx", "date", "split",
+                              F.posexplode(F.arrays_zip("actual", "predicted")).alias("pos", "v"))
+    return (exploded.join(manifest.select(key, "series", "pos"), [key, "pos"])
+            .select(key, "series", "date", "split", "sample_idx",
+                    F.col("v.actual").alias("actual"), F.col("v.predicted").alias("predicted")))
+
+
+def train_configs(spark: SparkSession, samples: DataFrame, configs: list[dict], settings: dict) -> DataFrame:
+    """Train one network per configuration on the same samples and return its
+    per-epoch history ``(config, epoch, train_loss, val_mae)``.
+
+    ``samples`` holds ``(sample_idx, date, split, x, y)`` of one cohort (only
+    ``train`` and ``val`` rows are used); each configuration is a dict with
+    ``config`` (its name) and any :class:`lstm.NetSettings` fields that differ
+    from ``settings``.  The samples are replicated once per configuration, and
+    every configuration trains in its own task.
+    """
+    ship_package(spark)
+    names = [c["config"] for c in configs]
+    by_name = {c["config"]: {k: v for k, v in c.items() if k != "config"} for c in configs}
+    schema = "config string, epoch int, train_loss double, val_mae double"
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        lstm.single_threaded_blas()
+        name = pdf["config"].iloc[0]
+        pdf = pdf.sort_values("sample_idx").reset_index(drop=True)
+        X, y = sample_arrays(pdf, True)
+        split = pdf["split"].to_numpy()
+        tr, va = split == "train", split == "val"
+        own = {**settings, **by_name[name]}
+        s = lstm.NetSettings(n_inputs=X.shape[2], n_outputs=y.shape[1],
+                             **{**own, "seed": group_seed(int(own.get("seed", 0)), name)})
+        if not tr.any():
+            return pd.DataFrame({"config": [], "epoch": [], "train_loss": [], "val_mae": []})
+        _, hist = lstm.train(s, X[tr], y[tr], X[va] if va.any() else None, y[va] if va.any() else None)
+        return pd.DataFrame({"config": name, "epoch": [h["epoch"] for h in hist],
+                             "train_loss": [h["train_loss"] for h in hist],
+                             "val_mae": [h["val_mae"] for h in hist]})
+
+    rows = (samples.where(F.col("split").isin("train", "val"))
+            .select("sample_idx", "date", "split", "x", "y",
+                    F.explode(F.array(*[F.lit(n) for n in names])).alias("config")))
+    return rows.repartition(max(1, len(names)), "config").groupBy("config").applyInPandas(run, schema)

@@ -34,16 +34,29 @@ def _input_fingerprint(spark: SparkSession, folder: str, tables: list[str]) -> l
     return out
 
 
+def kept_path(spark: SparkSession, job: str, folder: str, tables: list[str], settings: dict) -> str:
+    """The folder under the shared checkpoint root that holds ``job``'s result
+    for these inputs and settings."""
+    key = hashlib.sha1(json.dumps([job, folder, _input_fingerprint(spark, folder, tables), settings],
+                                  sort_keys=True, default=str).encode()).hexdigest()[:20]
+    return f"{checkpoint_root(spark).rstrip('/')}/panelcast/kept/{job}-{key}"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that holds it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def kept(spark: SparkSession, job: str, folder: str, tables: list[str], settings: dict,
-         build: Callable[[], DataFrame]) -> DataFrame:
+         build: Callable[[], DataFrame], partition_by: list[str] | None = None) -> DataFrame:
     """The result of ``build()`` for these inputs and settings, computed and
     written on first use and read back afterwards."""
-    key = hashlib.sha1(json.dumps([job, folder, _input_fingerprint(spark, folder, tables), settings],
-                                  sort_keys=True, default=str).encode()).hexdigest()[:20]
-    path = f"{checkpoint_root(spark).rstrip('/')}/panelcast/kept/{job}-{key}"
-    jvm = spark.sparkContext._jvm
-    done = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    if done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+    path = kept_path(spark, job, folder, tables, settings)
+    if exists(spark, f"{path}/_SUCCESS"):
         return spark.read.parquet(path)
-    build().write.mode("overwrite").parquet(path)
+    writer = build().write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return spark.read.parquet(path)

@@ -1,0 +1,301 @@
+"""LSTM jobs: per-series and multi-series backtests, fitting, scoring, the
+model store round trip, the chart table of a saved model, and the sweeps.
+
+Inputs are built from the quotes and the catalog of a data folder:
+univariate samples (120 previous log closes of a series, split 80/20 in
+time) and multi-series samples per cohort (60 aligned dates of all manifest
+series, split 60/20/20 in time).
+
+Training runs are expensive and fully determined by their inputs and
+settings, so every run is written once under the shared checkpoint folder
+(see :mod:`panelcast.plans.kept`) and later jobs read it: fitting, the
+backtest, the round trip and the chart table of the multi-series network all
+use the same trained weights.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from ..operators import networks as nw
+from ..session import checkpoint_root
+from .kept import exists, kept_path
+from .quote_jobs import build_manifest
+from .sequence_jobs import build_panel_samples, build_sequence_samples
+
+SEED = 0
+DEFAULT_COHORT = "index"
+# The univariate network: one layer of 50, full-batch Adam at 0.001, 10 epochs.
+SINGLE_SETTINGS = {"hidden": 50, "layers": 1, "dropout": 0.0, "lr": 0.001, "batch": 0,
+                   "epochs": 10, "shuffle": False, "seed": SEED}
+# The multi-series network: two layers of 128, dropout 0.2, Adam at 0.0005,
+# batches of 64 in shuffled order, 200 epochs.
+MULTI_SETTINGS = {"hidden": 128, "layers": 2, "dropout": 0.2, "lr": 0.0005, "batch": 64,
+                  "epochs": 200, "shuffle": True, "seed": SEED}
+# Sweeps: 50 epochs; one setting varies while the others stay at these values.
+SWEEP_BASE = {"hidden": 128, "layers": 2, "dropout": 0.2, "lr": 0.0005, "batch": 64,
+              "epochs": 50, "shuffle": True, "seed": SEED}
+# Values tried for each swept setting, in the order they are listed.
+SWEEP_AXES = {"layers": [1, 2, 4, 6],
+              "hidden": [25, 50, 75, 100, 125, 150, 200],
+              "lr": [0.01, 0.005, 0.001, 0.0005, 0.0001]}
+CHART_SAMPLES = 261
+
+
+def _write_marker(spark: SparkSession, path: str) -> None:
+    spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{path}/done")
+
+
+# --- per-series network ------------------------------------------------------
+
+def _single_run(spark: SparkSession, folder: str) -> str:
+    """Train (once) a univariate network per series; returns the folder that
+    holds its tables: ``trained`` (by kind), ``predictions`` and ``series_mae``."""
+    path = kept_path(spark, "lstm_single", folder, ["quotes"], SINGLE_SETTINGS)
+    if exists(spark, f"{path}/done/_SUCCESS"):
+        return path
+    samples = build_sequence_samples(spark, folder)
+    trained = nw.train_groups(spark, samples, "series", SINGLE_SETTINGS, multi=False,
+                              score_splits=("test",), val_split=None)
+    trained.write.mode("overwrite").partitionBy("kind").parquet(f"{path}/trained")
+    t = spark.read.parquet(f"{path}/trained")
+    pred = (t.where(F.col("kind") == "pred")
+            .select("series", "date", F.col("actual")[0].alias("actual"),
+                    F.col("predicted")[0].alias("predicted")))
+    pred.write.mode("overwrite").parquet(f"{path}/predictions")
+    p = spark.read.parquet(f"{path}/predictions")
+    (p.groupBy("series").agg(F.count(F.lit(1)).alias("rows"),
+                             F.avg(F.abs(F.col("actual") - F.col("predicted"))).alias("mae"))
+     .write.mode("overwrite").parquet(f"{path}/series_mae"))
+    _write_marker(spark, path)
+    return path
+
+
+def backtest_lstm_single(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series: train a univariate network on its first 80% of 120-value
+    samples and predict the rest.  Weights and per-epoch history are kept per
+    series, with a per-series test MAE table."""
+    path = _single_run(spark, folder)
+    return spark.read.parquet(f"{path}/predictions").select("series", "date", "actual", "predicted")
+
+
+def fit_lstm_per_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The training history of every per-series network: full-batch loss per
+    epoch and the number of weights."""
+    path = _single_run(spark, folder)
+    t = spark.read.parquet(f"{path}/trained")
+    sizes = (nw.weights_of(t, "series").groupBy("series")
+             .agg(F.sum(F.size("values")).cast("bigint").alias("weights")))
+    return (nw.history_of(t, "series").join(sizes, "series")
+            .select("series", "epoch", "train_loss", "weights"))
+
+
+# --- multi-series network ----------------------------------------------------
+
+def _multi_run(spark: SparkSession, folder: str) -> str:
+    """Train (once) the shared network of every cohort with samples.
+
+    The folder it returns holds ``trained`` (by kind), the model store
+    ``model/weights``, ``model/settings`` and ``model/manifest``, the
+    per-epoch ``history``, the test ``predictions`` per series and the
+    ``series_mae`` and ``macro_mae`` reports."""
+    path = kept_path(spark, "lstm_multi", folder, ["quotes", "catalog"], MULTI_SETTINGS)
+    if exists(spark, f"{path}/done/_SUCCESS"):
+        return path
+    samples = build_panel_samples(spark, folder)
+    trained = nw.train_groups(spark, samples, "cohort", MULTI_SETTINGS, multi=True,
+                              score_splits=("test",), val_split="val")
+    trained.write.mode("overwrite").partitionBy("kind").parquet(f"{path}/trained")
+    t = spark.read.parquet(f"{path}/trained")
+    manifest = build_manifest(spark, folder).select("cohort", "series", "pos")
+    save_network(spark, f"{path}/model", nw.weights_of(t, "cohort"), nw.settings_of(t, "cohort"),
+                 manifest.join(t.where(F.col("kind") == "settings").select("cohort"), "cohort", "left_semi"))
+    nw.history_of(t, "cohort").write.mode("overwrite").parquet(f"{path}/history")
+    pred = nw.per_series(t.where(F.col("kind") == "pred"), manifest)
+    pred.write.mode("overwrite").parquet(f"{path}/predictions")
+    p = spark.read.parquet(f"{path}/predictions")
+    series_mae = p.groupBy("cohort", "series").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(F.abs(F.col("actual") - F.col("predicted"))).alias("mae"))
+    series_mae.write.mode("overwrite").parquet(f"{path}/series_mae")
+    (spark.read.parquet(f"{path}/series_mae").groupBy("cohort")
+     .agg(F.count(F.lit(1)).alias("series"), F.avg("mae").alias("macro_mae"))
+     .write.mode("overwrite").parquet(f"{path}/macro_mae"))
+    _write_marker(spark, path)
+    return path
+
+
+def save_network(spark: SparkSession, path: str, weights: DataFrame, settings: DataFrame,
+                 manifest: DataFrame) -> None:
+    """Write a trained network as three tables: weights (one row per named
+    array with its shape), settings (JSON, with every size needed to rebuild
+    it) and the manifest of its heads."""
+    weights.write.mode("overwrite").parquet(f"{path}/weights")
+    settings.write.mode("overwrite").parquet(f"{path}/settings")
+    manifest.write.mode("overwrite").parquet(f"{path}/manifest")
+
+
+def load_network(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Weights, settings and manifest tables of a saved network."""
+    return (spark.read.parquet(f"{path}/weights"), spark.read.parquet(f"{path}/settings"),
+            spark.read.parquet(f"{path}/manifest"))
+
+
+def backtest_lstm_multitask(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cohort: align, window, split 60/20/20, train the shared network on
+    the train samples (validating every epoch) and predict every test sample
+    for every manifest series.  Weights, manifest, per-epoch history and
+    per-series and macro test MAE are kept beside the predictions."""
+    path = _multi_run(spark, folder)
+    return spark.read.parquet(f"{path}/predictions").select("cohort", "series", "date", "actual", "predicted")
+
+
+def fit_lstm_multitask(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cohort and epoch: mean batch loss and validation error of the shared
+    network."""
+    path = _multi_run(spark, folder)
+    return spark.read.parquet(f"{path}/history").select("cohort", "epoch", "train_loss", "val_mae")
+
+
+def predict_lstm(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every sample of every split with the saved shared networks,
+    reloaded from their tables, every head, without dropout."""
+    path = _multi_run(spark, folder)
+    weights, settings, manifest = load_network(spark, f"{path}/model")
+    samples = build_panel_samples(spark, folder)
+    vectors = nw.score(spark, weights, settings, samples, "cohort", multi=True)
+    return nw.per_series(vectors, manifest).select("cohort", "series", "date", "split", "actual", "predicted")
+
+
+def model_store_roundtrip(spark: SparkSession, folder: str, cohort: str = DEFAULT_COHORT) -> DataFrame:
+    """Train the shared network of a cohort, save it as tables, reload it and
+    score the test samples again: predictions before and after the reload."""
+    path = _multi_run(spark, folder)
+    before = (spark.read.parquet(f"{path}/predictions").where(F.col("cohort") == cohort)
+              .select("series", "date", F.col("predicted").alias("predicted_before")))
+    weights, settings, manifest = load_network(spark, f"{path}/model")
+    weights = weights.where(F.col("cohort") == cohort)
+    samples = build_panel_samples(spark, folder, cohort).where(F.col("split") == "test")
+    after = nw.per_series(nw.score(spark, weights, settings.where(F.col("cohort") == cohort),
+                                   samples, "cohort", multi=True), manifest)
+    return (before.join(after.select("series", "date", F.col("predicted").alias("predicted_after")),
+                        ["series", "date"])
+            .select("series", "date", "predicted_before", "predicted_after"))
+
+
+def evaluate_saved_model(spark: SparkSession, folder: str, cohort: str = DEFAULT_COHORT) -> DataFrame:
+    """Reload the saved shared network of a cohort, score the latest 261
+    samples of all splits and build the chart table: per series the step,
+    actual, prediction, naive forecast (the previous actual), error and a
+    band of one error standard deviation around the prediction."""
+    path = _multi_run(spark, folder)
+    weights, settings, manifest = load_network(spark, f"{path}/model")
+    samples = build_panel_samples(spark, folder, cohort)
+    latest = Window.partitionBy("cohort").orderBy(F.col("date").desc())
+    last = samples.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") <= CHART_SAMPLES).drop("_r")
+    scored = nw.per_series(nw.score(spark, weights.where(F.col("cohort") == cohort),
+                                    settings.where(F.col("cohort") == cohort), last, "cohort", multi=True),
+                           manifest.where(F.col("cohort") == cohort))
+    w = Window.partitionBy("series").orderBy("date")
+    whole = Window.partitionBy("series")
+    out = (scored.withColumn("step", (F.row_number().over(w) - 1).cast("int"))
+           .withColumn("naive", F.lag("actual").over(w))
+           .withColumn("error", F.col("actual") - F.col("predicted")))
+    sd = F.stddev_samp("error").over(whole)
+    return out.select("series", "date", "step", "split", "actual", "predicted", "naive", "error",
+                      (F.col("predicted") - sd).alias("lower"), (F.col("predicted") + sd).alias("upper"))
+
+
+# --- sweeps -------------------------------------------------------------------
+
+def _config_name(layers: int, hidden: int, lr: float) -> str:
+    return f"layers={int(layers)}/hidden={int(hidden)}/lr={float(lr)!r}"
+
+
+def sweep_history(spark: SparkSession, folder: str, cohort: str, configs: list[tuple[int, int, float]],
+                  base: dict = SWEEP_BASE) -> DataFrame:
+    """Per-epoch history of the given (layers, hidden, lr) configurations on a
+    cohort's samples.
+
+    Finished configurations are appended to one history table per cohort and
+    settings; a later call (after a stop, or from another sweep that shares
+    configurations) trains only those not yet in it.  Configurations run in
+    waves of at most the cluster's parallelism, and each wave is appended as a
+    whole once it has finished.
+    """
+    checkpoint_root(spark)
+    path = kept_path(spark, "lstm_sweep", folder, ["quotes", "catalog"], {"cohort": cohort, **base}) + "/history"
+    wanted = {_config_name(*c): c for c in configs}
+
+    def finished() -> set[str]:
+        if not exists(spark, path):
+            return set()
+        return {r[0] for r in spark.read.parquet(path).select("config").distinct().collect()}
+
+    pending = [n for n in wanted if n not in finished()]
+    if pending:
+        samples = build_panel_samples(spark, folder, cohort).select("sample_idx", "date", "split", "x", "y")
+        samples = samples.checkpoint(eager=True)
+        if samples.where(F.col("split") == "train").limit(1).count() > 0:
+            wave = max(1, spark.sparkContext.defaultParallelism)
+            for a in range(0, len(pending), wave):
+                chunk = [{"config": n, "layers": int(wanted[n][0]), "hidden": int(wanted[n][1]),
+                          "lr": float(wanted[n][2])} for n in pending[a:a + wave]]
+                nw.train_configs(spark, samples, chunk, base).write.mode("append").parquet(path)
+    if not exists(spark, path):
+        return spark.createDataFrame([], "config string, epoch int, train_loss double, val_mae double")
+    return spark.read.parquet(path).where(F.col("config").isin(list(wanted)))
+
+
+def _axis_configs(axis: str, fixed: dict) -> list[tuple[str, float, tuple[int, int, float]]]:
+    out = []
+    for v in SWEEP_AXES[axis]:
+        c = {**fixed, axis: v}
+        out.append((axis, float(v), (int(c["layers"]), int(c["hidden"]), float(c["lr"]))))
+    return out
+
+
+def sweep_lstm(spark: SparkSession, folder: str, cohort: str = DEFAULT_COHORT) -> DataFrame:
+    """Vary one setting at a time (layers, hidden size, learning rate), the
+    others at 2 layers, 128 units and 0.0005: train loss and validation error
+    per epoch.  An interrupted sweep keeps its finished configurations."""
+    fixed = {k: SWEEP_BASE[k] for k in ("layers", "hidden", "lr")}
+    rows = [r for axis in SWEEP_AXES for r in _axis_configs(axis, fixed)]
+    hist = sweep_history(spark, folder, cohort, [r[2] for r in rows])
+    labels = spark.createDataFrame([(a, v, _config_name(*c)) for a, v, c in rows],
+                                   "axis string, value double, config string")
+    return (hist.join(F.broadcast(labels), "config")
+            .select("axis", "value", "epoch", "train_loss", "val_mae"))
+
+
+def tune_lstm_staged(spark: SparkSession, folder: str, cohort: str = DEFAULT_COHORT) -> DataFrame:
+    """Tune in stages: layers (at 128 units and 0.0005), then the hidden size
+    with the chosen layers, then the learning rate with both.  A stage's
+    winner has the lowest last-epoch validation error, ties going to the
+    smaller value."""
+    fixed = {k: SWEEP_BASE[k] for k in ("layers", "hidden", "lr")}
+    out = []
+    for stage, axis in enumerate(("layers", "hidden", "lr"), start=1):
+        rows = _axis_configs(axis, fixed)
+        hist = sweep_history(spark, folder, cohort, [r[2] for r in rows])
+        last = (hist.withColumn("_r", F.row_number().over(Window.partitionBy("config")
+                                                          .orderBy(F.col("epoch").desc())))
+                .where(F.col("_r") == 1).select("config", "val_mae"))
+        scores = {r["config"]: r["val_mae"] for r in last.collect()}
+        ranked = sorted(((scores.get(_config_name(*c)), v) for _, v, c in rows
+                         if scores.get(_config_name(*c)) is not None),
+                        key=lambda t: (t[0], t[1]))
+        if not ranked:
+            break
+        best_mae, best_value = ranked[0]
+        fixed[axis] = int(best_value) if axis != "lr" else float(best_value)
+        out.append((stage, axis, float(best_value), float(best_mae)))
+    return spark.createDataFrame(out, "stage int, axis string, value double, val_mae double")
+
+
+def settings_json() -> str:
+    """The settings of the networks, for reports."""
+    return json.dumps({"single": SINGLE_SETTINGS, "multi": MULTI_SETTINGS, "sweep": SWEEP_BASE,
+                       "axes": SWEEP_AXES}, sort_keys=True)

@@ -9,6 +9,7 @@ one, can read what another wrote.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # One task per core already: keep numeric libraries inside tasks single-threaded.
+    "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
+    "spark.executorEnv.OMP_NUM_THREADS": "1",
 }
 
 
@@ -40,18 +44,23 @@ def build_session(master: str | None = None, app_name: str = "panelcast",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    Reads ``spark.checkpoint.dir`` from the session (or the directory already set
-    on the SparkContext) and registers it for ``DataFrame.checkpoint()``.  Raises
-    when neither is set: a machine-local temporary folder would not survive the
-    loss of an executor.
+    Reads ``spark.checkpoint.dir`` from the session (or the directory already
+    set on the SparkContext) and registers it for ``DataFrame.checkpoint()``.
+    When neither is set, a local-mode session (one machine, where a local
+    folder is shared by every task) gets a fresh folder of its own; any other
+    session raises, because a machine-local folder would not survive the loss
+    of an executor.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
     if root is None and current is None:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example hdfs:///tmp/checkpoints) before running this job")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example hdfs:///tmp/checkpoints) before running this job")
+        root = tempfile.mkdtemp(prefix="panelcast-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if current is None:
         sc.setCheckpointDir(root)
     return root if root is not None else current

@@ -1,0 +1,198 @@
+"""Extremely randomized forests and LSTM networks: the array code on small
+made-up inputs, and the Spark jobs against the same code run directly."""
+
+from __future__ import annotations
+
+import datetime
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from panelcast.operators import forest as fo
+from panelcast.operators import lstm
+from panelcast.operators import networks as nw
+from panelcast.operators import trees as tr
+from panelcast.plans.network_jobs import load_network, save_network
+
+
+def _walk(n: int, p: int, seed: int = 0):
+    """A random walk cut into lag rows: x holds the p previous values."""
+    rng = np.random.default_rng(seed)
+    base = np.cumsum(rng.normal(size=n + p)) * 0.01 + 4.0
+    X = np.stack([base[i:i + p][::-1] for i in range(n)])
+    return X, base[p:p + n]
+
+
+# --- forests ------------------------------------------------------------------
+
+def test_forest_predictions_stay_in_label_range_and_leaves_respect_nodesize():
+    X, y = _walk(300, 10)
+    tasks = np.arange(300) % 3
+    f = fo.grow(X, y, tasks, fo.ForestParams(n_trees=20, nodesize=5, mtry=4, cuts=3, seed=1))
+    total, count = fo.predict(f, X, tasks)
+    pred = total / count
+    assert pred.min() >= y.min() - 1e-12 and pred.max() <= y.max() + 1e-12
+    leaves = f.feature == fo.LEAF
+    assert (f.n[leaves] >= 5).all()
+
+
+def test_one_task_means_no_task_splits():
+    X, y = _walk(200, 6)
+    f = fo.grow(X, y, np.zeros(200, dtype=int), fo.ForestParams(n_trees=10, nodesize=3, mtry=3, cuts=2))
+    assert not (f.feature == fo.TASK_SPLIT).any()
+
+
+def test_task_splits_separate_tasks_with_equal_features():
+    # Two tasks share identical features but have far apart labels: only a
+    # task split can separate them.
+    X = np.tile(np.arange(40, dtype=float)[:, None], (2, 3))
+    y = np.r_[np.zeros(40), np.full(40, 10.0)]
+    tasks = np.r_[np.zeros(40, dtype=int), np.ones(40, dtype=int)]
+    f = fo.grow(X, y, tasks, fo.ForestParams(n_trees=5, nodesize=3, mtry=3, cuts=2))
+    total, count = fo.predict(f, X, tasks)
+    pred = total / count
+    assert np.allclose(pred[:40], 0.0) and np.allclose(pred[40:], 10.0)
+
+
+def test_forest_does_not_depend_on_row_order_or_tree_blocks():
+    X, y = _walk(150, 8, seed=3)
+    tasks = np.arange(150) % 2
+    params = fo.ForestParams(n_trees=6, nodesize=3, mtry=3, cuts=4, seed=7)
+    whole = fo.grow(X, y, tasks, params, forest_key=11)
+    perm = np.random.default_rng(0).permutation(150)
+    parts = [fo.grow(X[perm], y[perm], tasks[perm], params, forest_key=11, trees=np.array(b))
+             for b in ([0, 2, 4], [1, 3, 5])]
+    t_whole = fo.predict(whole, X, tasks)[0]
+    t_parts = sum(fo.predict(p, X, tasks)[0] for p in parts)
+    assert np.allclose(t_whole, t_parts)
+
+
+def test_forest_table_round_trip():
+    X, y = _walk(120, 5)
+    tasks = np.arange(120) % 4
+    f = fo.grow(X, y, tasks, fo.ForestParams(n_trees=4, nodesize=3, mtry=2, cuts=3, seed=2))
+    back = tr.forest_from_table(tr.forest_table("m", f))
+    assert np.allclose(fo.predict(f, X, tasks)[0], fo.predict(back, X, tasks)[0])
+
+
+def test_spark_fit_and_score_match_direct_computation(spark):
+    X, y = _walk(160, 6, seed=5)
+    tasks = (np.arange(160) % 2) + 1
+    start = datetime.date(2020, 1, 1)
+    pdf = pd.DataFrame({"series": np.where(tasks == 1, "A", "B"),
+                        "date": [start + datetime.timedelta(days=i) for i in range(160)],
+                        "task_id": tasks.astype(np.int32), "x": list(X), "y": y})
+    rows = spark.createDataFrame(pdf, "series string, date date, task_id int, x array<double>, y double")
+    params = fo.ForestParams(n_trees=6, nodesize=3, mtry=3, cuts=2, seed=4)
+    nodes = tr.fit_forests(spark, rows.select("task_id", "x", "y"), params, [], tree_blocks=3)
+    got = (tr.score(spark, nodes, rows.select("series", "date", "task_id", "x"), ["series", "date"],
+                    tree_blocks=3, row_buckets=4)
+           .toPandas().sort_values("date"))
+    direct = fo.grow(X, y, tasks, params, tr.hash_key(["forest"]))
+    total, count = fo.predict(direct, X, tasks)
+    assert np.allclose(got["predicted"].to_numpy(), total / count)
+
+
+def test_spark_cross_validation_matches_brute_force(spark):
+    X, y = _walk(60, 4, seed=9)
+    pdf = pd.DataFrame({"fold": np.r_[np.ones(60, dtype=np.int32), np.full(60, 2, dtype=np.int32)],
+                        "role": (["train"] * 50 + ["val"] * 10) * 2, "task_id": np.int32(1),
+                        "x": list(X) * 2, "y": np.r_[y, y[::-1]]})
+    placed = spark.createDataFrame(pdf, "fold int, role string, task_id int, x array<double>, y double")
+    grid = spark.createDataFrame([(1, 3, 2, 2), (2, 5, 1, 4)],
+                                 "config_id int, nodesize int, num_random_cuts int, mtry int")
+    got = tr.cross_validate(spark, placed, grid, n_trees=5, seed=3).toPandas()
+    for _, r in got.iterrows():
+        part = pdf[pdf["fold"] == r["fold"]]
+        cfg = {1: (3, 2, 2), 2: (5, 1, 4)}[int(r["config_id"])]
+        params = fo.ForestParams(n_trees=5, nodesize=cfg[0], cuts=cfg[1], mtry=cfg[2], seed=3)
+        train, val = part[part["role"] == "train"], part[part["role"] == "val"]
+        f = fo.grow(np.stack(train["x"]), train["y"].to_numpy(), train["task_id"].to_numpy(), params,
+                    tr.hash_key([str(int(r["fold"])), str(int(r["config_id"]))]))
+        total, count = fo.predict(f, np.stack(val["x"]), val["task_id"].to_numpy())
+        assert r["rows"] == 10
+        assert r["mae"] == pytest.approx(np.mean(np.abs(val["y"].to_numpy() - total / count)))
+
+
+# --- networks -----------------------------------------------------------------
+
+def test_lstm_gradients_match_finite_differences(monkeypatch):
+    monkeypatch.setattr(lstm, "DT", np.float64)
+    s = lstm.NetSettings(n_inputs=3, n_outputs=2, hidden=5, layers=2, dropout=0.3, seed=1)
+    rng = np.random.default_rng(0)
+    w = lstm.init_weights(s, rng)
+    X = rng.normal(size=(4, 6, 3))
+    R = rng.normal(size=(4, 2))
+
+    def loss(weights):
+        out, cache = lstm.forward(weights, s, X, train=True, rng=np.random.default_rng(5))
+        return float((out * R).sum()), cache
+
+    base, cache = loss(w)
+    grads = lstm.backward(w, s, cache, R)
+    for k in w:
+        for idx in [tuple(rng.integers(0, d) for d in w[k].shape) for _ in range(4)]:
+            w2 = {a: b.copy() for a, b in w.items()}
+            w2[k][idx] += 1e-6
+            num = (loss(w2)[0] - base) / 1e-6
+            assert num == pytest.approx(grads[k][idx], rel=1e-3, abs=1e-6)
+
+
+def _sine_samples(n: int = 200, length: int = 12):
+    t = np.arange(n + length) * 0.3
+    v = np.sin(t).astype(np.float32)
+    X = np.stack([v[i:i + length] for i in range(n)])[:, :, None]
+    return X, v[length:length + n][:, None]
+
+
+def test_lstm_loss_falls_on_a_sine_wave_and_training_repeats():
+    X, y = _sine_samples()
+    s = lstm.NetSettings(n_inputs=1, n_outputs=1, hidden=16, layers=1, dropout=0.0, lr=0.01,
+                         batch=32, epochs=15, seed=3)
+    w1, h1 = lstm.train(s, X, y, X, y)
+    w2, h2 = lstm.train(s, X, y, X, y)
+    assert h1[-1]["val_mae"] < 0.5 * h1[0]["val_mae"]
+    assert all(np.array_equal(w1[k], w2[k]) for k in w1)
+    assert np.array_equal(lstm.predict(w1, s, X), lstm.predict(w1, s, X))
+
+
+def _cohort_samples(spark):
+    """Made-up two-series samples of one cohort: 40 train, 10 val, 10 test."""
+    rng = np.random.default_rng(4)
+    start = datetime.date(2021, 1, 4)
+    rows = []
+    for i in range(60):
+        x = (rng.normal(size=(8, 2)) * 0.1 + 3.0).tolist()
+        split = "train" if i < 40 else ("val" if i < 50 else "test")
+        rows.append(("c1", i, start + datetime.timedelta(days=i), split, x, [x[-1][0] + 0.01, x[-1][1]]))
+    return spark.createDataFrame(rows, "cohort string, sample_idx long, date date, split string, "
+                                       "x array<array<double>>, y array<double>")
+
+
+def test_spark_training_saves_a_network_that_reloads_and_scores_the_same(spark, scratch_dir):
+    samples = _cohort_samples(spark)
+    settings = {"hidden": 6, "layers": 2, "dropout": 0.2, "lr": 0.01, "batch": 16, "epochs": 3,
+                "shuffle": True, "seed": 0}
+    trained = nw.train_groups(spark, samples, "cohort", settings, multi=True).cache()
+    kinds = {r["kind"]: r["count"] for r in trained.groupBy("kind").count().collect()}
+    assert kinds == {"pred": 10, "history": 3, "weight": 6, "settings": 1}
+    manifest = spark.createDataFrame([("c1", "AAA", 0), ("c1", "BBB", 1)], "cohort string, series string, pos int")
+    path = f"{scratch_dir}/net"
+    save_network(spark, path, nw.weights_of(trained, "cohort"), nw.settings_of(trained, "cohort"), manifest)
+    weights, sets, man = load_network(spark, path)
+    after = nw.per_series(nw.score(spark, weights, sets, samples.where("split = 'test'"), "cohort",
+                                   multi=True, buckets=3), man).toPandas()
+    before = nw.per_series(trained.where("kind = 'pred'"), manifest).toPandas()
+    both = before.merge(after, on=["series", "date"], suffixes=("_b", "_a"))
+    assert len(both) == 20
+    assert np.allclose(both["predicted_b"], both["predicted_a"], rtol=1e-6)
+    # Direct computation with the same seed gives the same history.
+    pdf = samples.toPandas().sort_values("sample_idx")
+    X, y = nw.sample_arrays(pdf, True)
+    split = pdf["split"].to_numpy()
+    s = lstm.NetSettings(n_inputs=2, n_outputs=2, **{**settings, "seed": nw.group_seed(0, "c1")})
+    _, hist = lstm.train(s, X[split == "train"], y[split == "train"], X[split == "val"], y[split == "val"])
+    got = nw.history_of(trained, "cohort").toPandas().sort_values("epoch")
+    assert np.allclose(got["train_loss"], [h["train_loss"] for h in hist], rtol=1e-6)
+    assert np.allclose(got["val_mae"], [h["val_mae"] for h in hist], rtol=1e-6)
