@@ -57,11 +57,10 @@ def baseline_cv_results(lagged: DataFrame, assigned: DataFrame, folds: DataFrame
     ks = sorted({r[0] for r in grid.select("nodesize").distinct().collect()})
     val = assigned.where(F.col("role") == "val").select("fold", "series", "date")
     rows = val.join(lagged, ["series", "date"])
-    per_k = [rows.select("fold", F.lit(k).alias("nodesize"),
-                         F.abs(F.col("y") - mean_of_lags(F.lit(k), k)).alias("ae")) for k in ks]
-    scored = per_k[0]
-    for extra in per_k[1:]:
-        scored = scored.unionByName(extra)
+    # One pass over the validation rows: the error of every window length at once.
+    per_k = F.array(*[F.struct(F.lit(k).alias("nodesize"),
+                               F.abs(F.col("y") - mean_of_lags(F.lit(k), k)).alias("ae")) for k in ks])
+    scored = rows.select("fold", F.explode(per_k).alias("e")).select("fold", "e.nodesize", "e.ae")
     agg = scored.groupBy("fold", "nodesize").agg(F.count(F.lit(1)).alias("rows"),
                                                  F.avg("ae").alias("mae"))
     pairs = fold_config_pairs(folds, grid)
@@ -84,14 +83,15 @@ def param_sensitivity(summary: DataFrame, params=PARAMS) -> DataFrame:
     values within 1.5 IQR of the quartiles, and the count outside them."""
     long = summary.where(F.col("mean_mae").isNotNull()).unpivot(
         ["mean_mae"], list(params), "param", "value").select("param", F.col("value").cast("int"), "mean_mae")
-    q = long.groupBy("param", "value").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("mean_mae", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("qs"))
-    q = q.select("param", "value", "n", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"),
-                 F.col("qs")[2].alias("q3"))
+    # Quartiles as window aggregates, so the summary is read once and not
+    # joined back to itself.
+    w = Window.partitionBy("param", "value")
+    qs = F.percentile("mean_mae", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).over(w)
+    j = long.select("param", "value", "mean_mae", F.count(F.lit(1)).over(w).alias("n"), qs.alias("qs"))
+    j = j.select("param", "value", "mean_mae", "n", F.col("qs")[0].alias("q1"),
+                 F.col("qs")[1].alias("median"), F.col("qs")[2].alias("q3"))
     fence_lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     fence_hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
-    j = long.join(q, ["param", "value"])
     inside = (F.col("mean_mae") >= fence_lo) & (F.col("mean_mae") <= fence_hi)
     return j.groupBy("param", "value", "n", "q1", "median", "q3").agg(
         F.min(F.when(inside, F.col("mean_mae"))).alias("whisker_low"),

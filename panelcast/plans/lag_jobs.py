@@ -16,17 +16,32 @@ from ..operators import panel as pn
 from ..operators import splits as sp
 from ..operators import tuning as tu
 from ..sources.tables import load
+from .kept import kept
 
 LAGS = 60
 TRAIN_DAYS, VAL_DAYS, STEP_DAYS = 60, 5, 20
 TEST_FRACTION = 0.2
 
 
-def build_lag_table(spark: SparkSession, folder: str, lags: int = LAGS) -> DataFrame:
-    """The lag table of the folder's quote panel."""
+def compute_lag_table(spark: SparkSession, folder: str, lags: int = LAGS) -> DataFrame:
+    """The lag table of the folder's quote panel, as a plan (not written)."""
     return ft.lag_table(pn.clean_quote_panel(load(spark, folder, "quotes")), lags)
 
 
+def build_lag_table(spark: SparkSession, folder: str, lags: int = LAGS) -> DataFrame:
+    """The lag table of the folder's quote panel, written once per version of
+    the quotes under the shared checkpoint folder and read back.
+
+    Every job of the tree backtest starts from it, several times within one
+    plan (for the date cut, the folds and the feature rows); reading a written
+    table replaces recomputing the quote deduplication and the 60-lag window
+    in each branch.  The table is keyed by the size and modification time of
+    the quote files, so a new delivery builds a new one.
+    """
+    return kept(spark, "lag_table", folder, ["quotes"], {"lags": lags},
+                lambda: compute_lag_table(spark, folder, lags))
+
+
 def _holdout(spark, folder):
     return sp.holdout_by_date(build_lag_table(spark, folder))
 
