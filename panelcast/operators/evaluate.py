@@ -233,3 +233,14 @@ def cohort_error_summary(per_series: DataFrame, catalog: DataFrame) -> DataFrame
     return (per_series.join(first, "series", "left")
             .groupBy("model_id", "cohort")
             .agg(F.count(F.lit(1)).alias("series"), F.avg("mae").alias("mean_mae")))
+
+
+def select_series(preds: DataFrame, series: str, cols: list[str] | None = None) -> DataFrame:
+    """The rows of one series (matched trimmed and upper-cased) with the
+    reporting columns; raises ``ValueError`` when the series has no row."""
+    one = preds.where(F.col("series") == F.upper(F.trim(F.lit(series))))
+    if cols:
+        one = one.select(*cols)
+    if not one.limit(1).count():
+        raise ValueError(f"no rows for series {series!r}")
+    return one

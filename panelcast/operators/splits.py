@@ -115,3 +115,27 @@ def task_scores(df: DataFrame, alpha: float = 1.0, by: list[str] | None = None,
     mean = F.sum("sum_y").over(grp) / F.sum("n").over(grp)
     return per.select(*by, task, "n", "sum_y",
                       ((F.col("sum_y") + F.lit(alpha) * mean) / (F.col("n") + F.lit(alpha))).alias("score"))
+
+
+def slice_dates(df: DataFrame, start, end) -> DataFrame:
+    """Rows dated from ``start`` to ``end``, both included.  A plain filter on
+    ``date``, so it reaches the Parquet scan as a pushed predicate (and prunes
+    date partitions)."""
+    return df.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+
+
+def filter_by_dates(df: DataFrame, dates: DataFrame) -> DataFrame:
+    """Rows whose date is in ``dates`` (a calendar or any table with a
+    ``date`` column): a left semi join, so no row is duplicated and no column
+    is added.  A calendar holds one row per trading day; the adaptive planner
+    broadcasts it after measuring it."""
+    return df.join(dates.select("date").distinct(), "date", "left_semi").select(*df.columns)
+
+
+def keep_seen_tasks(rows: DataFrame, train_rows: DataFrame, key: str = "series",
+                    by: list[str] | None = None) -> DataFrame:
+    """Validation or test rows whose ``key`` (per group of ``by``, a fold for
+    instance) has at least one training row.  The row keeps its own key, so a
+    prediction is never attached to another series."""
+    by = list(by or [])
+    return rows.join(train_rows.select(*by, key).distinct(), [*by, key], "left_semi").select(*rows.columns)

@@ -114,7 +114,7 @@ def _multitask_backtest_run(spark: SparkSession, folder: str):
         .write.mode("overwrite").parquet(f"{base}/chosen")
     held = sp.holdout_by_date(rows, TEST_FRACTION)
     train = held.where(F.col("split") == "train")
-    test = held.where(F.col("split") == "test").join(train.select("series").distinct(), "series", "left_semi")
+    test = sp.keep_seen_tasks(held.where(F.col("split") == "test"), train)
     nodes = tr.fit_forests(spark, train.select("task_id", "x", "y"), params, [])
     nodes.write.mode("overwrite").parquet(f"{base}/model/nodes")
     nodes = spark.read.parquet(f"{base}/model/nodes")
