@@ -53,45 +53,102 @@ def _matrix(pdf: pd.DataFrame) -> np.ndarray:
 
 
 def cross_validate(spark: SparkSession, placed: DataFrame, grid: DataFrame, n_trees: int = 500,
-                   seed: int = 0, by: list[str] | None = None) -> DataFrame:
+                   seed: int = 0, by: list[str] | None = None, tree_blocks: int | None = None) -> DataFrame:
     """Fit on each fold's train rows and score its validation rows, for every
     configuration of ``grid``.
 
     ``placed`` holds ``(*by, fold, role, task_id, x, y)``.  Returns
     ``(*by, config_id, fold, rows, mae)``; ``mae`` is NULL when a fold has no
     validation row.  Every (config, fold) with training rows is present.
+
+    One task grows one forest.  When there are fewer (fold, configuration)
+    groups than about four per task slot of the cluster, each forest's trees
+    are split into ``tree_blocks`` blocks grown in separate tasks, and the
+    blocks' sums of leaf values are added per validation row; the forest, and
+    so the result, is the same for any number of blocks.
     """
     ship_package(spark)
     by = list(by or [])
     ids = sorted(r[0] for r in grid.select("config_id").collect())
+    if tree_blocks is None:
+        groups = placed.select(*by, "fold").distinct().count() * len(ids)
+        tree_blocks = -(-_parallelism(spark) // max(groups, 1))
+    blocks = max(1, min(int(tree_blocks), n_trees))
     rows = (placed.select(*by, "fold", "role", "task_id", "x", "y",
                           F.explode(F.array(*[F.lit(i) for i in ids])).alias("config_id"))
             .join(F.broadcast(grid), "config_id"))
     keys = [*by, "fold", "config_id"]
-    out_schema = ", ".join([f"{c} {t}" for c, t in placed.select(*by).dtypes]
-                           + ["config_id int", "fold int", "rows long", "mae double"])
+    key_fields = [f"{c} {t}" for c, t in placed.select(*by).dtypes]
 
-    def fit_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf.iloc[0]
+    def forest_for(first, train: pd.DataFrame, trees) -> fo.Forest:
         params = fo.ForestParams(n_trees=n_trees, nodesize=int(first["nodesize"]),
                                  mtry=int(first["mtry"]), cuts=int(first["num_random_cuts"]),
                                  seed=seed)
+        key = hash_key([*(str(first[c]) for c in by), str(first["fold"]), str(first["config_id"])])
+        return fo.grow(_matrix(train), train["y"].to_numpy(), train["task_id"].to_numpy(), params, key,
+                       trees=trees)
+
+    if blocks == 1:
+        out_schema = ", ".join(key_fields + ["config_id int", "fold int", "rows long", "mae double"])
+
+        def fit_fold(pdf: pd.DataFrame) -> pd.DataFrame:
+            first = pdf.iloc[0]
+            train = pdf[pdf["role"] == "train"]
+            val = pdf[pdf["role"] == "val"]
+            mae = None
+            if len(val) and len(train):
+                forest = forest_for(first, train, None)
+                total, count = fo.predict(forest, _matrix(val), val["task_id"].to_numpy())
+                mae = float(np.mean(np.abs(val["y"].to_numpy() - total / count)))
+            out = {c: [first[c]] for c in by}
+            out.update(config_id=[int(first["config_id"])], fold=[int(first["fold"])],
+                       rows=[len(val)], mae=[mae])
+            return pd.DataFrame(out)
+
+        return (rows.repartition(_parallelism(spark), *keys)
+                .groupBy(*keys).applyInPandas(fit_fold, out_schema))
+
+    per_block = [np.arange(b, n_trees, blocks) for b in range(blocks)]
+    part_schema = ", ".join(key_fields + ["config_id int", "fold int", "pos int", "y double",
+                                          "total double", "trees long", "train_rows long"])
+
+    def fit_block(pdf: pd.DataFrame) -> pd.DataFrame:
+        first = pdf.iloc[0]
         train = pdf[pdf["role"] == "train"]
         val = pdf[pdf["role"] == "val"]
-        key = hash_key([*(str(first[c]) for c in by), str(first["fold"]), str(first["config_id"])])
-        mae = None
-        if len(val) and len(train):
-            forest = fo.grow(_matrix(train), train["y"].to_numpy(), train["task_id"].to_numpy(),
-                             params, key)
+        # Every block sees the same validation rows; sorting them by content
+        # numbers them the same way in every block.
+        if len(val):
+            vx = _matrix(val)
+            order = np.lexsort(np.column_stack([vx, val["y"].to_numpy()[:, None],
+                                                val["task_id"].to_numpy()[:, None]]).T[::-1])
+            val = val.iloc[order]
+        n = len(val)
+        total = np.zeros(n)
+        count = np.zeros(n, dtype=np.int64)
+        if n and len(train):
+            forest = forest_for(first, train, per_block[int(first["tree_block"])])
             total, count = fo.predict(forest, _matrix(val), val["task_id"].to_numpy())
-            mae = float(np.mean(np.abs(val["y"].to_numpy() - total / count)))
-        out = {c: [first[c]] for c in by}
-        out.update(config_id=[int(first["config_id"])], fold=[int(first["fold"])],
-                   rows=[len(val)], mae=[mae])
+        out = {c: [first[c]] * max(n, 1) for c in by}
+        out.update(config_id=[int(first["config_id"])] * max(n, 1), fold=[int(first["fold"])] * max(n, 1),
+                   pos=list(range(n)) or [None], y=list(val["y"]) or [None],
+                   total=list(total) or [None], trees=list(count.astype(np.int64)) or [None],
+                   train_rows=[len(train)] * max(n, 1))
         return pd.DataFrame(out)
 
-    return (rows.repartition(_parallelism(spark), *keys)
-            .groupBy(*keys).applyInPandas(fit_fold, out_schema))
+    blocked = rows.withColumn("tree_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    parts = (blocked.repartition(_parallelism(spark), *keys, "tree_block")
+             .groupBy(*keys, "tree_block").applyInPandas(fit_block, part_schema))
+    per_row = (parts.where(F.col("pos").isNotNull()).groupBy(*keys, "pos")
+               .agg(F.first("y").alias("y"), F.sum("total").alias("total"), F.sum("trees").alias("trees"),
+                    F.min("train_rows").alias("train_rows")))
+    scored = per_row.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.avg(F.when(F.col("train_rows") > 0,
+                     F.abs(F.col("y") - F.col("total") / F.col("trees")))).alias("mae"))
+    empty = (parts.where(F.col("pos").isNull()).select(*keys).distinct()
+             .select(*keys, F.lit(0).cast("long").alias("rows"), F.lit(None).cast("double").alias("mae")))
+    return scored.unionByName(empty).select(*by, "config_id", "fold", "rows", "mae")
 
 
 def hash_key(parts: list[str]) -> int:

@@ -102,7 +102,7 @@ def test_spark_cross_validation_matches_brute_force(spark):
     placed = spark.createDataFrame(pdf, "fold int, role string, task_id int, x array<double>, y double")
     grid = spark.createDataFrame([(1, 3, 2, 2), (2, 5, 1, 4)],
                                  "config_id int, nodesize int, num_random_cuts int, mtry int")
-    got = tr.cross_validate(spark, placed, grid, n_trees=5, seed=3).toPandas()
+    got = tr.cross_validate(spark, placed, grid, n_trees=5, seed=3, tree_blocks=1).toPandas()
     for _, r in got.iterrows():
         part = pdf[pdf["fold"] == r["fold"]]
         cfg = {1: (3, 2, 2), 2: (5, 1, 4)}[int(r["config_id"])]
@@ -196,3 +196,17 @@ def test_spark_training_saves_a_network_that_reloads_and_scores_the_same(spark,
     got = nw.history_of(trained, "cohort").toPandas().sort_values("epoch")
     assert np.allclose(got["train_loss"], [h["train_loss"] for h in hist], rtol=1e-6)
     assert np.allclose(got["val_mae"], [h["val_mae"] for h in hist], rtol=1e-6)
+
+
+def test_cross_validation_is_the_same_with_tree_blocks(spark):
+    X, y = _walk(50, 4, seed=2)
+    pdf = pd.DataFrame({"fold": np.r_[np.ones(50, dtype=np.int32), np.full(50, 2, dtype=np.int32)],
+                        "role": (["train"] * 42 + ["val"] * 8) * 2, "task_id": np.int32(1),
+                        "x": list(X) * 2, "y": np.r_[y, y[::-1]]})
+    placed = spark.createDataFrame(pdf, "fold int, role string, task_id int, x array<double>, y double")
+    grid = spark.createDataFrame([(1, 3, 2, 2)], "config_id int, nodesize int, num_random_cuts int, mtry int")
+    one = tr.cross_validate(spark, placed, grid, n_trees=6, seed=1, tree_blocks=1).toPandas()
+    three = tr.cross_validate(spark, placed, grid, n_trees=6, seed=1, tree_blocks=3).toPandas()
+    m = one.merge(three, on=["config_id", "fold"], suffixes=("_1", "_3"))
+    assert len(m) == 2 and (m["rows_1"] == m["rows_3"]).all()
+    assert np.allclose(m["mae_1"], m["mae_3"])
