@@ -210,3 +210,14 @@ def test_cross_validation_is_the_same_with_tree_blocks(spark):
     m = one.merge(three, on=["config_id", "fold"], suffixes=("_1", "_3"))
     assert len(m) == 2 and (m["rows_1"] == m["rows_3"]).all()
     assert np.allclose(m["mae_1"], m["mae_3"])
+
+
+def test_growing_in_chunks_gives_the_same_forest(monkeypatch):
+    X, y = _walk(120, 6, seed=8)
+    tasks = np.arange(120) % 3
+    params = fo.ForestParams(n_trees=7, nodesize=3, mtry=3, cuts=3, seed=5)
+    whole = fo.grow(X, y, tasks, params, forest_key=4)
+    monkeypatch.setattr(fo, "SLOT_BUDGET", 250)
+    chunked = fo.grow(X, y, tasks, params, forest_key=4)
+    assert len(chunked.tree) == len(whole.tree)
+    assert np.allclose(fo.predict(whole, X, tasks)[0], fo.predict(chunked, X, tasks)[0])
