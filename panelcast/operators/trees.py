@@ -241,19 +241,41 @@ def fit_forests(spark: SparkSession, rows: DataFrame, params: fo.ForestParams, m
             .groupBy(*keys).applyInPandas(fit_block, NODE_SCHEMA))
 
 
+# What one scoring task holds at most, roughly: node-table rows of one tree
+# block and feature rows of one row bucket.
+NODES_PER_TASK = 1_000_000
+ROWS_PER_TASK = 100_000
+
+
+def _largest_group(df: DataFrame, col: str) -> int:
+    """Rows of the largest group of ``col`` (a small aggregate)."""
+    top = df.groupBy(col).count().agg(F.max("count")).first()[0]
+    return int(top or 0)
+
+
 def score(spark: SparkSession, nodes: DataFrame, rows: DataFrame, row_key: list[str],
-          model_of_row: str | None = None, tree_blocks: int = 8, row_buckets: int | None = None) -> DataFrame:
+          model_of_row: str | None = None, tree_blocks: int | None = None,
+          row_buckets: int | None = None) -> DataFrame:
     """Mean of leaf values over a forest's trees for every row.
 
     ``nodes`` is a node table; ``rows`` holds ``(*row_key, task_id, x)`` and,
     when several models are scored at once, a column ``model_of_row`` naming
     the model of each row.  Returns ``(*row_key, predicted)``.
+
+    Work is split into (model, row bucket, tree block) groups.  Every node
+    row is copied to each row bucket and every feature row to each tree
+    block, so by default both counts are the smallest that keep a group near
+    ``NODES_PER_TASK`` nodes and ``ROWS_PER_TASK`` rows: a forest of deep
+    trees is split into many blocks and the rows are copied to them, while
+    the large node table is copied as little as possible.
     """
     ship_package(spark)
-    if row_buckets is None:
-        row_buckets = _parallelism(spark, 1)
     model_col = model_of_row or "_model"
     r = rows if model_of_row else rows.withColumn("_model", F.lit("forest"))
+    if tree_blocks is None:
+        tree_blocks = max(1, -(-_largest_group(nodes, "model_id") // NODES_PER_TASK))
+    if row_buckets is None:
+        row_buckets = max(1, -(-_largest_group(r, model_col) // ROWS_PER_TASK))
     r = r.withColumn("row_bucket", (F.abs(F.xxhash64(*row_key)) % row_buckets).cast("int"))
     r = r.withColumn("tree_block", F.explode(F.sequence(F.lit(0), F.lit(tree_blocks - 1))))
     n = (nodes.withColumnRenamed("model_id", model_col)
