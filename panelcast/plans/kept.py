@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,14 +49,34 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def kept_folder(spark: SparkSession, job: str, folder: str, tables: list[str], settings: dict,
+                marker: str = "_SUCCESS") -> tuple[str, bool]:
+    """A folder for ``job``'s result and whether it is complete.
+
+    Each attempt writes into a fresh folder of its own under the key folder,
+    so an interrupted attempt is never overwritten or removed; the first
+    attempt whose ``marker`` exists is the result.
+    """
+    base = kept_path(spark, job, folder, tables, settings)
+    if exists(spark, base):
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(base)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for st in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
+            attempt = f"{base}/{st.getPath().getName()}"
+            if st.isDirectory() and exists(spark, f"{attempt}/{marker}"):
+                return attempt, True
+    return f"{base}/{uuid.uuid4().hex}", False
+
+
 def kept(spark: SparkSession, job: str, folder: str, tables: list[str], settings: dict,
          build: Callable[[], DataFrame], partition_by: list[str] | None = None) -> DataFrame:
     """The result of ``build()`` for these inputs and settings, computed and
     written on first use and read back afterwards."""
-    path = kept_path(spark, job, folder, tables, settings)
-    if exists(spark, f"{path}/_SUCCESS"):
+    path, done = kept_folder(spark, job, folder, tables, settings)
+    if done:
         return spark.read.parquet(path)
-    writer = build().write.mode("overwrite")
+    writer = build().write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

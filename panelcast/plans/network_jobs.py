@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..operators import networks as nw
 from ..session import checkpoint_root
-from .kept import exists, kept_path
+from .kept import exists, kept_folder, kept_path
 from .quote_jobs import build_manifest
 from .sequence_jobs import build_panel_samples, build_sequence_samples
 
@@ -54,8 +54,8 @@ def _write_marker(spark: SparkSession, path: str) -> None:
 def _single_run(spark: SparkSession, folder: str) -> str:
     """Train (once) a univariate network per series; returns the folder that
     holds its tables: ``trained`` (by kind), ``predictions`` and ``series_mae``."""
-    path = kept_path(spark, "lstm_single", folder, ["quotes"], SINGLE_SETTINGS)
-    if exists(spark, f"{path}/done/_SUCCESS"):
+    path, done = kept_folder(spark, "lstm_single", folder, ["quotes"], SINGLE_SETTINGS, "done/_SUCCESS")
+    if done:
         return path
     samples = build_sequence_samples(spark, folder)
     trained = nw.train_groups(spark, samples, "series", SINGLE_SETTINGS, multi=False,
@@ -102,8 +102,9 @@ def _multi_run(spark: SparkSession, folder: str) -> str:
     ``model/weights``, ``model/settings`` and ``model/manifest``, the
     per-epoch ``history``, the test ``predictions`` per series and the
     ``series_mae`` and ``macro_mae`` reports."""
-    path = kept_path(spark, "lstm_multi", folder, ["quotes", "catalog"], MULTI_SETTINGS)
-    if exists(spark, f"{path}/done/_SUCCESS"):
+    path, done = kept_folder(spark, "lstm_multi", folder, ["quotes", "catalog"], MULTI_SETTINGS,
+                             "done/_SUCCESS")
+    if done:
         return path
     samples = build_panel_samples(spark, folder)
     trained = nw.train_groups(spark, samples, "cohort", MULTI_SETTINGS, multi=True,
