@@ -209,7 +209,7 @@ def forest_from_table(pdf: pd.DataFrame) -> fo.Forest:
 
 
 def fit_forests(spark: SparkSession, rows: DataFrame, params: fo.ForestParams, model_key: list[str],
-                tree_blocks: int = 8) -> DataFrame:
+                tree_blocks: int | None = None) -> DataFrame:
     """Grow one forest per group of ``model_key`` columns (none: one forest
     over all rows) and return its node table.  ``rows`` holds
     ``(*model_key, task_id, x, y)`` and, to give each group its own
@@ -217,6 +217,11 @@ def fit_forests(spark: SparkSession, rows: DataFrame, params: fo.ForestParams, m
     ``model_id`` is the group's values joined by ``/`` (``forest`` without a
     key)."""
     ship_package(spark)
+    if tree_blocks is None:
+        # One forest: spread its trees over the task slots, but every block
+        # receives a copy of the rows, so at most 64.  Many forests (one per
+        # series) already fill the slots with a few blocks each.
+        tree_blocks = min(64, max(8, _parallelism(spark, 1))) if not model_key else 8
     blocks = max(1, min(tree_blocks, params.n_trees))
     per_block = [list(range(b, params.n_trees, blocks)) for b in range(blocks)]
     own = [c for c in ("nodesize", "num_random_cuts", "mtry") if c in rows.columns]
@@ -295,7 +300,9 @@ def score(spark: SparkSession, nodes: DataFrame, rows: DataFrame, row_key: list[
         out["trees"] = count.astype(np.int64)
         return out
 
-    partial = (r.select(*keys, *row_key, "task_id", "x").groupBy(*keys)
+    # The model column may itself be a row key (one forest per series).
+    cols = list(dict.fromkeys([*keys, *row_key, "task_id", "x"]))
+    partial = (r.select(*cols).groupBy(*keys)
                .cogroup(n.groupBy(*keys))
                .applyInPandas(score_block, out_schema))
     return (partial.groupBy(*row_key).agg((F.sum("total") / F.sum("trees")).alias("predicted")))

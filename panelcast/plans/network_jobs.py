@@ -300,3 +300,20 @@ def settings_json() -> str:
     """The settings of the networks, for reports."""
     return json.dumps({"single": SINGLE_SETTINGS, "multi": MULTI_SETTINGS, "sweep": SWEEP_BASE,
                        "axes": SWEEP_AXES}, sort_keys=True)
+
+
+def network_test_mae(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cohort and series: test MAE of the shared network and of the naive
+    forecast (the previous aligned date's value, the last step of the
+    sample's history) on the same test dates."""
+    path = _multi_run(spark, folder)
+    pred = spark.read.parquet(f"{path}/predictions")
+    manifest = spark.read.parquet(f"{path}/model/manifest")
+    last = (build_panel_samples(spark, folder).where(F.col("split") == "test")
+            .select("cohort", "date", F.posexplode(F.element_at("x", -1)).alias("pos", "naive")))
+    rows = (pred.join(manifest.select("cohort", "series", "pos"), ["cohort", "series"])
+            .join(last, ["cohort", "date", "pos"]))
+    return rows.groupBy("cohort", "series").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(F.abs(F.col("actual") - F.col("predicted"))).alias("mae"),
+        F.avg(F.abs(F.col("actual") - F.col("naive"))).alias("naive_mae"))

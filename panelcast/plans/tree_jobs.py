@@ -241,3 +241,13 @@ def predict_trees(spark: SparkSession, folder: str) -> DataFrame:
     pred = tr.score(spark, nodes, test.select("series", "date", "task_id", "x"), ["series", "date"])
     return (test.select("series", "date", F.col("y").alias("actual")).join(pred, ["series", "date"])
             .select("series", "date", "actual", "predicted"))
+
+
+def forest_search_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per configuration of the multi-task forest search: folds with an error,
+    mean and sample sd of fold MAE, and its rank (1 is the configuration the
+    backtest refits)."""
+    summary = tu.cv_summary(multitask_search(spark, folder))
+    ranked = tu.best_params(summary, k=len(tu.NODESIZE_VALUES) * len(tu.CUT_VALUES) * len(tu.MTRY_VALUES))
+    return (summary.join(ranked.select("config_id", "rank"), "config_id")
+            .select("rank", "config_id", *tu.PARAMS, "folds", "mean_mae", "sd_mae"))

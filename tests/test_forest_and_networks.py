@@ -221,3 +221,23 @@ def test_growing_in_chunks_gives_the_same_forest(monkeypatch):
     chunked = fo.grow(X, y, tasks, params, forest_key=4)
     assert len(chunked.tree) == len(whole.tree)
     assert np.allclose(fo.predict(whole, X, tasks)[0], fo.predict(chunked, X, tasks)[0])
+
+
+def test_scoring_one_forest_per_series_keyed_by_series(spark):
+    X, y = _walk(80, 5, seed=6)
+    start = datetime.date(2020, 1, 1)
+    pdf = pd.DataFrame({"series": ["A"] * 40 + ["B"] * 40,
+                        "date": [start + datetime.timedelta(days=i % 40) for i in range(80)],
+                        "task_id": np.int32(0), "x": list(X), "y": y})
+    rows = spark.createDataFrame(pdf, "series string, date date, task_id int, x array<double>, y double")
+    params = fo.ForestParams(n_trees=4, nodesize=3, mtry=2, cuts=2, seed=1)
+    nodes = tr.fit_forests(spark, rows.select("series", "task_id", "x", "y"), params, ["series"], tree_blocks=2)
+    got = tr.score(spark, nodes, rows.select("series", "date", "task_id", "x"), ["series", "date"],
+                   model_of_row="series").toPandas()
+    assert len(got) == 80
+    for name, part in pdf.groupby("series"):
+        f = fo.grow(np.stack(part["x"]), part["y"].to_numpy(), part["task_id"].to_numpy(), params,
+                    tr.hash_key([name]))
+        total, count = fo.predict(f, np.stack(part["x"]), part["task_id"].to_numpy())
+        mine = got[got["series"] == name].set_index("date").loc[list(part["date"]), "predicted"]
+        assert np.allclose(mine.to_numpy(), total / count)
