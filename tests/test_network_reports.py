@@ -1,0 +1,43 @@
+"""The network test report against a direct computation from the aligned
+panel: the naive forecast of a test date is the previous complete date's
+value, and the network's error is recomputed from its stored predictions."""
+
+from __future__ import annotations
+
+import os
+
+import numpy as np
+import pytest
+
+from panelcast.operators import features as ft
+from panelcast.plans import network_jobs as nj
+from panelcast.plans.quote_jobs import build_manifest
+from panelcast.plans import sequence_jobs as sj
+from tests.conftest import data_root
+
+
+def test_network_test_mae_matches_direct_computation(spark, monkeypatch):
+    # One epoch keeps the test short; the report does not depend on training quality.
+    monkeypatch.setitem(nj.MULTI_SETTINGS, "epochs", 1)
+    folder = os.path.join(data_root(), "sf0.001")
+    got = nj.network_test_mae(spark, folder).toPandas().set_index(["cohort", "series"])
+
+    complete = ft.align_complete(sj.build_align_outer(spark, folder)).toPandas()
+    samples = sj.build_panel_samples(spark, folder).where("split = 'test'").select("cohort", "date").toPandas()
+    preds = nj.backtest_lstm_multitask(spark, folder).toPandas()
+    manifest = build_manifest(spark, folder).toPandas()
+    assert len(got) == preds.groupby(["cohort", "series"]).ngroups
+    for cohort, part in complete.groupby("cohort"):
+        part = part.sort_values("date").reset_index(drop=True)
+        previous = {d: part["ys"][i - 1] for i, d in enumerate(part["date"]) if i > 0}
+        test_dates = set(samples[samples["cohort"] == cohort]["date"])
+        for _, m in manifest[manifest["cohort"] == cohort].iterrows():
+            p = preds[(preds["cohort"] == cohort) & (preds["series"] == m["series"])]
+            if p.empty:
+                continue
+            assert set(p["date"]) == test_dates
+            naive = np.mean([abs(a - previous[d][m["pos"]]) for d, a in zip(p["date"], p["actual"])])
+            row = got.loc[(cohort, m["series"])]
+            assert row["rows"] == len(p)
+            assert row["naive_mae"] == pytest.approx(naive, rel=1e-9)
+            assert row["mae"] == pytest.approx(np.mean(np.abs(p["actual"] - p["predicted"])), rel=1e-9)
