@@ -53,7 +53,8 @@ def _matrix(pdf: pd.DataFrame) -> np.ndarray:
 
 
 def cross_validate(spark: SparkSession, placed: DataFrame, grid: DataFrame, n_trees: int = 500,
-                   seed: int = 0, by: list[str] | None = None, tree_blocks: int | None = None) -> DataFrame:
+                   seed: int = 0, by: list[str] | None = None, tree_blocks: int | None = None,
+                   per_fold: bool | None = None) -> DataFrame:
     """Fit on each fold's train rows and score its validation rows, for every
     configuration of ``grid``.
 
@@ -61,51 +62,79 @@ def cross_validate(spark: SparkSession, placed: DataFrame, grid: DataFrame, n_tr
     ``(*by, config_id, fold, rows, mae)``; ``mae`` is NULL when a fold has no
     validation row.  Every (config, fold) with training rows is present.
 
-    One task grows one forest.  When there are fewer (fold, configuration)
-    groups than about four per task slot of the cluster, each forest's trees
-    are split into ``tree_blocks`` blocks grown in separate tasks, and the
-    blocks' sums of leaf values are added per validation row; the forest, and
-    so the result, is the same for any number of blocks.
+    Layout, chosen from the number of folds unless given:
+
+    * many more folds than task slots (``per_fold``): one task per fold
+      grows the forests of every configuration in turn, so a fold's rows
+      are shuffled once instead of once per configuration;
+    * fewer folds: one task per (fold, configuration);
+    * fewer (fold, configuration) pairs than about four per task slot: each
+      forest's trees are split into ``tree_blocks`` blocks grown in separate
+      tasks, and the blocks' sums of leaf values are added per validation
+      row.
+
+    Every forest, and so the result, is the same in every layout: its random
+    draws are keyed by (group, fold, configuration, tree, node).
     """
     ship_package(spark)
     by = list(by or [])
-    ids = sorted(r[0] for r in grid.select("config_id").collect())
-    if tree_blocks is None:
-        groups = placed.select(*by, "fold").distinct().count() * len(ids)
-        tree_blocks = -(-_parallelism(spark) // max(groups, 1))
-    blocks = max(1, min(int(tree_blocks), n_trees))
-    rows = (placed.select(*by, "fold", "role", "task_id", "x", "y",
-                          F.explode(F.array(*[F.lit(i) for i in ids])).alias("config_id"))
-            .join(F.broadcast(grid), "config_id"))
+    params_of = {int(r["config_id"]): r for r in grid.collect()}   # a parameter grid of a few dozen rows
+    ids = sorted(params_of)
+    slots = _parallelism(spark)
+    if per_fold is None and tree_blocks is None:
+        n_folds = placed.select(*by, "fold").distinct().count()
+        # Whole folds balance over the tasks only when there are many more
+        # folds than task slots.
+        per_fold = n_folds >= 4 * slots
+        tree_blocks = 1 if per_fold else -(-slots // max(n_folds * len(ids), 1))
+    blocks = max(1, min(int(tree_blocks or 1), n_trees))
     keys = [*by, "fold", "config_id"]
     key_fields = [f"{c} {t}" for c, t in placed.select(*by).dtypes]
 
-    def forest_for(first, train: pd.DataFrame, trees) -> fo.Forest:
-        params = fo.ForestParams(n_trees=n_trees, nodesize=int(first["nodesize"]),
-                                 mtry=int(first["mtry"]), cuts=int(first["num_random_cuts"]),
+    def forest_for(first, config_id: int, train: pd.DataFrame, trees) -> fo.Forest:
+        cfg = params_of[config_id]
+        params = fo.ForestParams(n_trees=n_trees, nodesize=int(cfg["nodesize"]),
+                                 mtry=int(cfg["mtry"]), cuts=int(cfg["num_random_cuts"]),
                                  seed=seed)
-        key = hash_key([*(str(first[c]) for c in by), str(first["fold"]), str(first["config_id"])])
+        key = hash_key([*(str(first[c]) for c in by), str(first["fold"]), str(config_id)])
         return fo.grow(_matrix(train), train["y"].to_numpy(), train["task_id"].to_numpy(), params, key,
                        trees=trees)
 
-    if blocks == 1:
-        out_schema = ", ".join(key_fields + ["config_id int", "fold int", "rows long", "mae double"])
+    def fold_result(first, config_id: int, train: pd.DataFrame, val: pd.DataFrame) -> dict:
+        mae = None
+        if len(val) and len(train):
+            forest = forest_for(first, config_id, train, None)
+            total, count = fo.predict(forest, _matrix(val), val["task_id"].to_numpy())
+            mae = float(np.mean(np.abs(val["y"].to_numpy() - total / count)))
+        out = {c: first[c] for c in by}
+        out.update(config_id=config_id, fold=int(first["fold"]), rows=len(val), mae=mae)
+        return out
+
+    out_schema = ", ".join(key_fields + ["config_id int", "fold int", "rows long", "mae double"])
+    if per_fold and blocks == 1:
+        def fit_all_configs(pdf: pd.DataFrame) -> pd.DataFrame:
+            first = pdf.iloc[0]
+            train = pdf[pdf["role"] == "train"]
+            val = pdf[pdf["role"] == "val"]
+            return pd.DataFrame([fold_result(first, i, train, val) for i in ids],
+                                columns=[*by, "config_id", "fold", "rows", "mae"])
+
+        fold_keys = [*by, "fold"]
+        return (placed.select(*fold_keys, "role", "task_id", "x", "y")
+                .repartition(slots, *fold_keys).groupBy(*fold_keys).applyInPandas(fit_all_configs, out_schema))
 
+    rows = placed.select(*by, "fold", "role", "task_id", "x", "y",
+                         F.explode(F.array(*[F.lit(i) for i in ids])).alias("config_id"))
+
+    if blocks == 1:
         def fit_fold(pdf: pd.DataFrame) -> pd.DataFrame:
             first = pdf.iloc[0]
             train = pdf[pdf["role"] == "train"]
             val = pdf[pdf["role"] == "val"]
-            mae = None
-            if len(val) and len(train):
-                forest = forest_for(first, train, None)
-                total, count = fo.predict(forest, _matrix(val), val["task_id"].to_numpy())
-                mae = float(np.mean(np.abs(val["y"].to_numpy() - total / count)))
-            out = {c: [first[c]] for c in by}
-            out.update(config_id=[int(first["config_id"])], fold=[int(first["fold"])],
-                       rows=[len(val)], mae=[mae])
-            return pd.DataFrame(out)
-
-        return (rows.repartition(_parallelism(spark), *keys)
+            return pd.DataFrame([fold_result(first, int(first["config_id"]), train, val)],
+                                columns=[*by, "config_id", "fold", "rows", "mae"])
+
+        return (rows.repartition(slots, *keys)
                 .groupBy(*keys).applyInPandas(fit_fold, out_schema))
 
     per_block = [np.arange(b, n_trees, blocks) for b in range(blocks)]
@@ -127,7 +156,7 @@ def cross_validate(spark: SparkSession, placed: DataFrame, grid: DataFrame, n_tr
         total = np.zeros(n)
         count = np.zeros(n, dtype=np.int64)
         if n and len(train):
-            forest = forest_for(first, train, per_block[int(first["tree_block"])])
+            forest = forest_for(first, int(first["config_id"]), train, per_block[int(first["tree_block"])])
             total, count = fo.predict(forest, _matrix(val), val["task_id"].to_numpy())
         out = {c: [first[c]] * max(n, 1) for c in by}
         out.update(config_id=[int(first["config_id"])] * max(n, 1), fold=[int(first["fold"])] * max(n, 1),
@@ -137,7 +166,7 @@ def cross_validate(spark: SparkSession, placed: DataFrame, grid: DataFrame, n_tr
         return pd.DataFrame(out)
 
     blocked = rows.withColumn("tree_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    parts = (blocked.repartition(_parallelism(spark), *keys, "tree_block")
+    parts = (blocked.repartition(slots, *keys, "tree_block")
              .groupBy(*keys, "tree_block").applyInPandas(fit_block, part_schema))
     per_row = (parts.where(F.col("pos").isNotNull()).groupBy(*keys, "pos")
                .agg(F.first("y").alias("y"), F.sum("total").alias("total"), F.sum("trees").alias("trees"),

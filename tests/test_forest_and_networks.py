@@ -241,3 +241,18 @@ def test_scoring_one_forest_per_series_keyed_by_series(spark):
         total, count = fo.predict(f, np.stack(part["x"]), part["task_id"].to_numpy())
         mine = got[got["series"] == name].set_index("date").loc[list(part["date"]), "predicted"]
         assert np.allclose(mine.to_numpy(), total / count)
+
+
+def test_cross_validation_is_the_same_one_task_per_fold(spark):
+    X, y = _walk(50, 4, seed=4)
+    pdf = pd.DataFrame({"fold": np.r_[np.ones(50, dtype=np.int32), np.full(50, 2, dtype=np.int32)],
+                        "role": (["train"] * 42 + ["val"] * 8) * 2, "task_id": np.int32(1),
+                        "x": list(X) * 2, "y": np.r_[y, y[::-1]]})
+    placed = spark.createDataFrame(pdf, "fold int, role string, task_id int, x array<double>, y double")
+    grid = spark.createDataFrame([(1, 3, 2, 2), (2, 5, 3, 3)],
+                                 "config_id int, nodesize int, num_random_cuts int, mtry int")
+    per_config = tr.cross_validate(spark, placed, grid, n_trees=4, seed=2, tree_blocks=1).toPandas()
+    per_fold = tr.cross_validate(spark, placed, grid, n_trees=4, seed=2, per_fold=True).toPandas()
+    m = per_config.merge(per_fold, on=["config_id", "fold"], suffixes=("_c", "_f"))
+    assert len(m) == 4 and (m["rows_c"] == m["rows_f"]).all()
+    assert np.allclose(m["mae_c"], m["mae_f"])
