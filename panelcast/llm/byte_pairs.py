@@ -31,7 +31,7 @@ LETTER, DIGIT, SPACE = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼½¾", r"\t-\r
 LATIN = (f"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTER}]+| ?[{DIGIT}]+| ?[^{SPACE}{LETTER}{DIGIT}]+"
          f"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Words that a task remembers in each of two generations.
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 
 
 def _letters_of_bytes() -> dict[str, int]:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from panelcast.llm import byte_pairs, decontaminate, languages, secret_scan, simhash
+from panelcast.llm import (byte_pairs, decontaminate, hidden_markov, languages, licenses, line_quality, private_data,
+                           quality_model, secret_scan, simhash, style)
 from panelcast.llm.columns import held_out
 from panelcast.session import ship_package
 from panelcast.sources.tables import load
@@ -62,3 +63,50 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder, "lang").withColumn("held_out", held_out("doc_id", 3, 1))
     model = languages.train(docs.where("not held_out"))
     return languages.identify(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score", "accepted")
+
+
+def line_quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: counts of words, symbols and repetitions, and whether its lines are content enough to keep it."""
+    docs = _documents(spark, folder)
+    sample = style.labelled_sample(docs, load(spark, folder, "labels"), "doc_id", "text", "quality", 1000)
+    judged = line_quality.judge(docs, line_quality.fit(sample))
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "content_share")
+    return judged.select("doc_id", *[f"quality.{n}" for n in names])
+
+
+def private_data_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: counts of e-mail, IP, card and phone numbers of regular form, and all personal data found."""
+    found = private_data.find_private_data(_documents(spark, folder))
+    found = found.withColumn("regular", F.filter("private", lambda s: s["source"] == "pattern"))
+    return found.select("doc_id", *_counts("regular", private_data.KINDS), F.sha2(_joined("regular"), 256).alias("base_sha256"),
+                        _joined("private").alias("spans"))
+
+
+def quality_scores(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
+    """Per document: chance that it is of good quality, learned from three quarters of the labelled documents."""
+    held = held_out("doc_id", 4, 2)
+    docs = _documents(spark, folder)
+    weights = quality_model.train(docs, load(spark, folder, "labels").where(~held))
+    return quality_model.rate(docs.withColumn("held_out", held), weights).select(
+        "doc_id", "held_out", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: log10 probability under word counts and a hidden Markov model of nine tenths of the documents."""
+    held = held_out("doc_id", 10, 0)
+    found = hidden_markov.score(_documents(spark, folder).withColumn("learn", ~held), "learn")
+    return found.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: places of licence names, and labels of all licence names and notices."""
+    found = licenses.find_licenses(_documents(spark, folder)).withColumn("names", F.filter("licenses", lambda m: m["exact"]))
+
+    def labels(matches: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    starts = F.transform("names", lambda m: m["first_word"])
+    return found.select("doc_id", "n_words", F.size("names").cast("long").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        labels("names").alias("base_labels"), labels("licenses").alias("labels"),
+                        F.coalesce(F.array_max(F.transform("licenses", lambda m: m["share"])), F.lit(0.0)).alias("score"))
