@@ -6,10 +6,10 @@ Every public function takes and returns Spark DataFrames, so steps chain with
 Subpackages:
 
 * ``sources``   - reading vendor quotes, price files and stored tables; writing
-  price files, sample stores and model stores.
+  price files and sample stores.
 * ``functions`` - column expressions (cleaning, parsing, logs, labels).
 * ``operators`` - DataFrame-to-DataFrame steps: panel cleaning, features,
-  splits, evaluation reports, tuning tables, extra trees and LSTM networks.
+  splits, evaluation reports, tuning tables and linear models.
 * ``plans``     - end-to-end jobs that read a folder of tables and return a result.
 * ``streaming`` - incremental versions of the ingest and monitoring jobs.
 """

@@ -47,8 +47,10 @@ def log_price(price: Column | str) -> Column:
 
 def parse_number(text: Column | str) -> Column:
     """Text to a finite double: surrounding white space removed, junk, NaN and
-    infinities become NULL."""
-    return finite_or_null(F.trim(_col(text), F.lit(WHITESPACE)).try_cast("double"))
+    infinities become NULL.  Only decimal numbers count: the cast alone would
+    also take ``12d`` or ``0x1p3``."""
+    t = F.trim(_col(text), F.lit(WHITESPACE))
+    return finite_or_null(F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), t.try_cast("double")))
 
 
 def parse_iso_date(text: Column | str) -> Column:
@@ -78,8 +80,3 @@ def series_from_filename(name: Column | str, width: int | None = None) -> Column
     if width is not None:
         series = F.substring(series, 1, width)
     return series
-
-
-def safe_series_name(c: Column | str) -> Column:
-    """Upper-case name with dots turned into underscores, usable as an identifier."""
-    return F.translate(F.upper(_col(c)), ".", "_")

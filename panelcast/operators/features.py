@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .splits import encode_tasks
+
 
 def lag_columns(n: int) -> list[str]:
     return [f"lag_{k}" for k in range(1, n + 1)]
@@ -33,9 +35,20 @@ def lag_table(panel: DataFrame, lags: int = 60) -> DataFrame:
     return out.dropna(subset=["y", *lag_columns(lags)])
 
 
-def design_matrix(lagged: DataFrame, lags: int = 60) -> DataFrame:
-    """Features as one array column (``lag_1..lag_L``) and the label ``y``."""
-    return lagged.select("series", "date", F.array(*lag_columns(lags)).alias("features"), "y")
+def training_matrix(lagged: DataFrame, lags: int = 60) -> DataFrame:
+    """The lag table in date, then series order, with ``row_no``, ``task_id`` and
+    the lags as one array, also as 32-bit floats.
+
+    Rows are numbered within their date; the rows of earlier dates are added up
+    on the calendar, so no task ranks the whole table.
+    """
+    per_date = lagged.groupBy("date").agg(F.count(F.lit(1)).alias("n"))
+    before = per_date.select("date", (F.sum("n").over(Window.orderBy("date")) - F.col("n")).alias("before"))
+    features = F.array(*lag_columns(lags))
+    return (lagged.join(before, "date").join(encode_tasks(lagged), "series")
+            .withColumn("row_no", F.col("before") + F.row_number().over(Window.partitionBy("date").orderBy("series")))
+            .select("row_no", "date", "series", "task_id", "y", features.alias("features"),
+                    features.cast("array<float>").alias("features32")))
 
 
 def sequence_samples(panel: DataFrame, length: int = 120, train_fraction: float = 0.8) -> DataFrame:
@@ -59,21 +72,33 @@ def manifest_sizes(manifest: DataFrame) -> DataFrame:
     return manifest.groupBy("cohort").agg(F.count(F.lit(1)).cast("int").alias("d"))
 
 
+def _manifest_rows(panel: DataFrame, manifest: DataFrame) -> DataFrame:
+    return panel.select("series", "date", "y").join(manifest.select("cohort", "series", "pos"), "series")
+
+
+def _values(entries: F.Column) -> F.Column:
+    """The y of (pos, y) entries in the order of their positions."""
+    return F.transform(F.array_sort(entries), lambda e: e["y"])
+
+
 def align_outer(panel: DataFrame, manifest: DataFrame) -> DataFrame:
     """One row per (cohort, date) on which any manifest series has a panel row;
     ``ys[pos]`` is that series' y, NULL when it has no row or a NULL value."""
-    rows = panel.select("series", "date", "y").join(
-        manifest.select("cohort", "series", "pos"), "series")
-    grouped = rows.groupBy("cohort", "date").agg(
-        F.map_from_entries(F.collect_list(F.struct("pos", "y"))).alias("m"))
+    grouped = _manifest_rows(panel, manifest).groupBy("cohort", "date").agg(F.collect_list(F.struct("pos", "y")).alias("found"))
     sized = grouped.join(manifest_sizes(manifest), "cohort")
-    ys = F.transform(F.sequence(F.lit(0), F.col("d") - 1), lambda i: F.element_at("m", i))
-    return sized.select("cohort", "date", ys.alias("ys"))
+    gaps = F.array_except(F.sequence(F.lit(0), F.col("d") - 1), F.transform("found", lambda e: e["pos"]))
+    empty = F.transform(gaps, lambda pos: F.struct(pos.alias("pos"), F.lit(None).cast("double").alias("y")))
+    return sized.select("cohort", "date", _values(F.concat("found", empty)).alias("ys"))
 
 
-def align_complete(aligned_outer: DataFrame) -> DataFrame:
-    """Aligned rows with a value for every series of the cohort."""
-    return aligned_outer.where(F.forall("ys", lambda v: v.isNotNull()))
+def align_complete(panel: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Aligned rows of the dates with a value for every series of the cohort.
+    Dates are counted first; only complete ones get a vector."""
+    rows = _manifest_rows(panel, manifest).where(F.col("y").isNotNull())
+    full = (rows.groupBy("cohort", "date").agg(F.count(F.lit(1)).cast("int").alias("d"))
+            .join(manifest_sizes(manifest), ["cohort", "d"]).select("cohort", "date"))
+    return (rows.join(full, ["cohort", "date"]).groupBy("cohort", "date")
+            .agg(_values(F.collect_list(F.struct("pos", "y"))).alias("ys")))
 
 
 def panel_samples(aligned: DataFrame, length: int = 60, train_fraction: float = 0.6,
@@ -96,13 +121,12 @@ def panel_samples(aligned: DataFrame, length: int = 60, train_fraction: float =
     return s.select("cohort", "sample_idx", "date", split.alias("split"), "x", "y")
 
 
-def alignment_yield(manifest: DataFrame, outer: DataFrame, complete: DataFrame,
-                    length: int = 60) -> DataFrame:
-    """Per cohort: series, dates after outer and complete alignment, samples."""
-    o = outer.groupBy("cohort").agg(F.count(F.lit(1)).alias("outer_dates"))
-    c = complete.groupBy("cohort").agg(F.count(F.lit(1)).alias("complete_dates"))
-    out = (manifest_sizes(manifest).join(o, "cohort", "left").join(c, "cohort", "left")
-           .select("cohort", F.col("d").cast("bigint").alias("series"),
-                   F.coalesce("outer_dates", F.lit(0)).cast("bigint").alias("outer_dates"),
-                   F.coalesce("complete_dates", F.lit(0)).cast("bigint").alias("complete_dates")))
-    return out.withColumn("samples", F.greatest(F.col("complete_dates") - length, F.lit(0)).cast("bigint"))
+def alignment_yield(panel: DataFrame, manifest: DataFrame, length: int = 60) -> DataFrame:
+    """Per cohort: series, dates after outer and complete alignment, samples.
+    Values are counted per date; no vector is built."""
+    dates = _manifest_rows(panel, manifest).groupBy("cohort", "date").agg(F.count("y").alias("found"))
+    complete = F.coalesce(F.sum((F.col("found") == F.col("d")).cast("int")), F.lit(0)).cast("bigint")
+    return (manifest_sizes(manifest).join(dates, "cohort", "left").groupBy("cohort", "d")
+            .agg(F.count("date").alias("outer_dates"), complete.alias("complete_dates"))
+            .select("cohort", F.col("d").cast("bigint").alias("series"), "outer_dates", "complete_dates",
+                    F.greatest(F.col("complete_dates") - length, F.lit(0)).cast("bigint").alias("samples")))

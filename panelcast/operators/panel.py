@@ -50,9 +50,10 @@ def write_panel(panel: DataFrame, path: str) -> None:
 
 
 def read_panel(spark, path: str) -> DataFrame:
-    """Read a panel written by :func:`write_panel`."""
+    """Read a panel written by :func:`write_panel`.  A folder cannot carry an
+    empty name and gives NULL for it, which no symbol is."""
     return (spark.read.schema("date date, venue string, price double, y double, series string")
-            .parquet(path).select("series", "date", "venue", "price", "y"))
+            .parquet(path).select(F.coalesce("series", F.lit("")).alias("series"), "date", "venue", "price", "y"))
 
 
 def _distinct_values_ge2(c: str) -> F.Column:
@@ -78,7 +79,8 @@ def quote_quality_report(quotes: DataFrame) -> DataFrame:
 
     content = ["symbol", "venue", "trade_date", "open", "close", "adj_close", "volume",
                "currency", "loaded_at", "flags"]
-    copies = (base.groupBy(*content).agg(F.count(F.lit(1)).alias("c"))
+    # The digest stands for the content, whose flags can be long.
+    copies = (base.groupBy("venue", F.md5(F.to_json(F.struct(*content))).alias("digest")).agg(F.count(F.lit(1)).alias("c"))
               .groupBy("venue").agg(F.sum(F.col("c") - 1).alias("repeated_rows")))
     revised = (base.groupBy("venue", "series", "trade_date")
                .agg(_distinct_values_ge2("close").alias("revised"))

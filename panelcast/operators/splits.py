@@ -99,9 +99,16 @@ def split_profile(split_rows: DataFrame) -> DataFrame:
 
 def encode_tasks(df: DataFrame) -> DataFrame:
     """``(series, task_id)``: 1-based rank of each distinct series name in
-    binary (code point) order; case matters."""
-    names = df.select("series").distinct()
-    return names.select("series", F.row_number().over(Window.orderBy("series")).cast("int").alias("task_id"))
+    binary (code point) order; case matters.
+
+    Names are ranked among those that share their first two characters; only the
+    counts of these groups are added up in one place.
+    """
+    names = df.select("series", F.substring("series", 1, 2).alias("head")).distinct()
+    sizes = names.groupBy("head").agg(F.count(F.lit(1)).alias("n"))
+    before = sizes.select("head", (F.sum("n").over(Window.orderBy("head")) - F.col("n")).alias("before"))
+    own = F.row_number().over(Window.partitionBy("head").orderBy("series"))
+    return names.join(before, "head").select("series", (F.col("before") + own).cast("int").alias("task_id"))
 
 
 def task_scores(df: DataFrame, alpha: float = 1.0, by: list[str] | None = None,
@@ -111,10 +118,13 @@ def task_scores(df: DataFrame, alpha: float = 1.0, by: list[str] | None = None,
     columns (none: one group of all rows)."""
     by = by or []
     per = df.groupBy(*by, task).agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("sum_y"))
-    grp = Window.partitionBy(*by) if by else Window.partitionBy()
-    mean = F.sum("sum_y").over(grp) / F.sum("n").over(grp)
+    if by:
+        means = df.groupBy(*by).agg(F.avg(value).alias("mean"))
+        per = per.join(means, by)
+    else:
+        per = per.withColumn("mean", F.lit(df.agg(F.avg(value)).first()[0]).cast("double"))
     return per.select(*by, task, "n", "sum_y",
-                      ((F.col("sum_y") + F.lit(alpha) * mean) / (F.col("n") + F.lit(alpha))).alias("score"))
+                      ((F.col("sum_y") + F.lit(alpha) * F.col("mean")) / (F.col("n") + F.lit(alpha))).alias("score"))
 
 
 def slice_dates(df: DataFrame, start, end) -> DataFrame:

@@ -9,8 +9,10 @@ suite runs them on DuckDB and compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import evaluate as ev
+from ..operators import splits as sp
 from ..sources.tables import load
 
 
@@ -79,6 +81,24 @@ def cohort_error_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ev.cohort_error_summary(per_series, load(spark, folder, "catalog"))
 
 
+def series_results(spark: SparkSession, folder: str, model_id: str = "trees_multi_v1", series: str | None = None,
+                   start: str | None = None, end: str | None = None) -> DataFrame:
+    """One series' forecasts of one model from ``start`` to ``end``, with errors.
+
+    By default the first series by name, over the calendar year of its last
+    forecast.  Raises ``ValueError`` for a model or series without any forecast.
+    """
+    own = _usable(spark, folder).where(F.col("model_id") == model_id)
+    if series is None:
+        series = own.agg(F.min("series")).first()[0]
+        if series is None:
+            raise ValueError(f"no forecasts of model {model_id!r}")
+    rows = ev.select_series(own, series, ["model_id", "series", "date", "actual", "predicted", "error", "abs_error"])
+    end = end or rows.agg(F.max("date")).first()[0].isoformat()
+    return sp.slice_dates(rows, start or f"{end[:4]}-01-01", end)
+
+
+
 # Portable SQL of the same reports, over tables named as in the data folder.
 
 USABLE_FORECASTS_SQL = r"""
@@ -216,3 +236,14 @@ c AS (SELECT upper(regexp_replace(requested, '^\\s+|\\s+$', '', 'g')) AS series,
 SELECT ps.model_id, c.cohort, count(*) AS series, avg(ps.mae) AS mean_mae
 FROM ps LEFT JOIN c USING (series) GROUP BY 1, 2
 """
+
+SERIES_RESULTS_SQL = r"""
+WITH l AS (
+  SELECT model_id, upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS series, target_date AS date, actual, predicted
+  FROM forecasts
+  QUALIFY row_number() OVER (PARTITION BY model_id, series, target_date ORDER BY created_at DESC, forecast_id DESC) = 1),
+u AS (SELECT * FROM l WHERE model_id = 'trees_multi_v1' AND isfinite(actual) AND isfinite(predicted)),
+s AS (SELECT * FROM u WHERE series = (SELECT min(series) FROM u))
+SELECT model_id, series, date, actual, predicted, actual - predicted AS error, abs(actual - predicted) AS abs_error
+FROM s WHERE year(date) = (SELECT max(year(date)) FROM s)
+"""

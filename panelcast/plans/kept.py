@@ -3,8 +3,8 @@
 A model search or backtest is fully determined by its input tables and its
 settings (every random draw is seeded).  Its result is written under the
 shared checkpoint folder at a key made of the job name, the settings and the
-size and modification time of every input file; a later job that needs the
-same table reads it instead of recomputing it.  A changed input file gives a
+size and modification time of every input file, in subfolders too, and a version
+of the code; a later job that needs the same table reads it instead of recomputing it.  A changed input file gives a
 new key, so a stale table is never read.
 """
 
@@ -20,6 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import checkpoint_root
 
 
+#: Raise it with every change of the code behind a kept result.
+VERSION = 2
+
+
 def _input_fingerprint(spark: SparkSession, folder: str, tables: list[str]) -> list:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -30,15 +34,17 @@ def _input_fingerprint(spark: SparkSession, folder: str, tables: list[str]) -> l
         if not fs.exists(path):
             out.append([name, None])
             continue
-        for st in fs.listStatus(path) if fs.getFileStatus(path).isDirectory() else [fs.getFileStatus(path)]:
-            out.append([name, st.getPath().getName(), st.getLen(), st.getModificationTime()])
-    return out
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            out.append([name, st.getPath().toString(), st.getLen(), st.getModificationTime()])
+    return sorted(out, key=str)
 
 
 def kept_path(spark: SparkSession, job: str, folder: str, tables: list[str], settings: dict) -> str:
     """The folder under the shared checkpoint root that holds ``job``'s result
     for these inputs and settings."""
-    key = hashlib.sha1(json.dumps([job, folder, _input_fingerprint(spark, folder, tables), settings],
+    key = hashlib.sha1(json.dumps([VERSION, job, folder, _input_fingerprint(spark, folder, tables), settings],
                                   sort_keys=True, default=str).encode()).hexdigest()[:20]
     return f"{checkpoint_root(spark).rstrip('/')}/panelcast/kept/{job}-{key}"
 

@@ -1,8 +1,8 @@
-"""Jobs on the lag table: the extra-trees input built from the clean panel.
+"""Jobs on the lag table, the training input built from the clean panel.
 
 ``build_lag_table`` is the shared first step: the quote panel, 60 lags per
 row, incomplete rows dropped.  The date holdout, rolling folds and stand-in
-search tables follow the tree backtest's order of work.
+search tables follow a backtest's order of work.
 """
 
 from __future__ import annotations
@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import clean_symbol
 from ..operators import features as ft
 from ..operators import panel as pn
 from ..operators import splits as sp
 from ..operators import tuning as tu
+from ..session import scratch_path
 from ..sources.tables import load
 from .kept import kept
+from .quote_jobs import kept_panel
 
 LAGS = 60
 TRAIN_DAYS, VAL_DAYS, STEP_DAYS = 60, 5, 20
@@ -25,14 +26,14 @@ TEST_FRACTION = 0.2
 
 def compute_lag_table(spark: SparkSession, folder: str, lags: int = LAGS) -> DataFrame:
     """The lag table of the folder's quote panel, as a plan (not written)."""
-    return ft.lag_table(pn.clean_quote_panel(load(spark, folder, "quotes")), lags)
+    return ft.lag_table(kept_panel(spark, folder), lags)
 
 
 def build_lag_table(spark: SparkSession, folder: str, lags: int = LAGS) -> DataFrame:
     """The lag table of the folder's quote panel, written once per version of
     the quotes under the shared checkpoint folder and read back.
 
-    Every job of the tree backtest starts from it, several times within one
+    Every backtest job starts from it, several times within one
     plan (for the date cut, the folds and the feature rows); reading a written
     table replaces recomputing the quote deduplication and the 60-lag window
     in each branch.  The table is keyed by the size and modification time of
@@ -151,8 +152,11 @@ def validate_panel(spark: SparkSession, folder: str, strict: bool = False) -> Da
     return rules
 
 
-def catalog_series(spark: SparkSession, folder: str) -> DataFrame:
-    return load(spark, folder, "catalog").select(clean_symbol("requested").alias("series")).distinct()
+def training_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered training table, written in ``row_no`` order and read back."""
+    path = scratch_path(spark, "training_matrix")
+    ft.training_matrix(build_lag_table(spark, folder)).orderBy("row_no").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # Portable SQL of the same jobs.

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import clean_symbol
 from ..operators import panel as pn
 from ..session import scratch_path
 from ..sources import price_files as pf
 from ..sources.tables import load
+from .kept import kept
 
 
 def quote_panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +23,11 @@ def quote_panel(spark: SparkSession, folder: str) -> DataFrame:
     return pn.clean_quote_panel(load(spark, folder, "quotes"))
 
 
+def kept_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean daily panel, written once per version of the quotes and read back."""
+    return kept(spark, "quote_panel", folder, ["quotes"], {}, lambda: quote_panel(spark, folder))
+
+
 def clean_quote_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Clean daily close and log close per series and date, written as a table
     partitioned by series and read back."""
@@ -64,17 +69,11 @@ def tag_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return pn.tag_cohorts(quote_panel(spark, folder), load(spark, folder, "catalog"))
 
 
-def build_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Series manifest per cohort (not written)."""
-    return pn.series_manifest(quote_panel(spark, folder), load(spark, folder, "catalog"))
-
-
 def series_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Ordered list of loaded series per cohort, saved as a table that
-    training and scoring jobs reload, and read back."""
-    path = scratch_path(spark, "series_manifest")
-    build_manifest(spark, folder).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Ordered list of loaded series per cohort, kept as a table that the
+    alignment and sample jobs reload."""
+    return kept(spark, "series_manifest", folder, ["quotes", "catalog"], {},
+                lambda: pn.series_manifest(kept_panel(spark, folder), load(spark, folder, "catalog")))
 
 
 def write_price_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,11 +104,6 @@ def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     return pf.ingest_report(load(spark, folder, "catalog"), load(spark, folder, "price_lines"))
 
 
-def catalog_tickers(catalog: DataFrame) -> DataFrame:
-    """Distinct requested tickers, trimmed and upper-cased."""
-    return catalog.select(clean_symbol("requested").alias("series")).distinct()
-
-
 # Portable SQL of the same jobs.
 
 CLEAN_QUOTE_PANEL_SQL = r"""

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -75,32 +77,17 @@ def scratch_path(spark: SparkSession, job: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of the session.
 
-    Jobs that run pandas functions on executors need it there.  When the
-    package is installed on the cluster nothing is needed; otherwise it is
-    zipped into the shared checkpoint folder (when that is a local or mounted
-    path) and added with ``SparkContext.addPyFile``, as ``--py-files`` would.
+    Zips the package where the driver runs and hands it to
+    ``SparkContext.addPyFile``, as ``--py-files`` would: Spark sends it to every
+    executor, also to later ones.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
     if getattr(sc, "_panelcast_shipped", False):
         return
-    root = checkpoint_root(spark)
-    local = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in local:
-        sc._panelcast_shipped = True
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_path(spark, "package")
-    target = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "panelcast.zip")
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="panelcast-package-")) / "panelcast.zip"
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
+        for file in sorted(package.rglob("*.py")):
+            zf.write(file, file.relative_to(package.parent))
+    sc.addPyFile(str(archive))
     sc._panelcast_shipped = True

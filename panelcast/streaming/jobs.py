@@ -12,8 +12,8 @@ has arrived, in whatever order and micro-batches the rows came.
 * forecasts: the latest forecast per (model, series, date), partitioned by the
   month of the date, with per (month, model) counts and error sums derived
   from the merged months;
-* training log: the latest row per (run, kind, epoch, batch), partitioned by
-  run, with the learning curve of every touched run derived from it.
+* training log: the latest row per (run, kind, epoch, batch), partitioned by a
+  bucket of runs, with the learning curves of every touched bucket derived from it.
 """
 
 from __future__ import annotations
@@ -36,6 +36,10 @@ TRAIN_LOG_SCHEMA = ("log_id bigint, run_id bigint, model_kind string, sweep_axis
                     "kind string, value double, logged_at timestamp")
 
 
+#: Folders that the runs of the training log are dealt to.
+RUN_BUCKETS = 64
+
+
 def _month(c: str) -> F.Column:
     return (F.year(c) * 100 + F.month(c)).cast("int")
 
@@ -47,11 +51,11 @@ def quote_panel_stream(spark: SparkSession, source: str, files_per_batch: int |
     returns the folder holding its table ``panel``."""
     folder = stream_folder(spark, "quote_panel", source)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, staging: str) -> None:
         rows = batch.select(clean_symbol("symbol").alias("series"), F.col("trade_date").alias("date"),
                             _month("trade_date").alias("month"),
                             F.struct("loaded_at", "quote_id", "close", "venue").alias("w"))
-        merge_latest(rows, f"{folder}/panel", f"{folder}/staging/{batch_id}", ["series", "date"], "month")
+        merge_latest(rows, f"{folder}/panel", staging, ["series", "date"], "month")
 
     run_available(spark, source, QUOTES_SCHEMA, folder, handle, files_per_batch)
     return folder
@@ -90,11 +94,11 @@ def forecast_error_stream(spark: SparkSession, source: str, files_per_batch: int
         months = merged.select("month").distinct()
         return [(f"{folder}/sums", months.join(agg, "month", "left"))]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, staging: str) -> None:
         rows = batch.select("model_id", clean_symbol("symbol").alias("series"),
                             F.col("target_date").alias("date"), _month("target_date").alias("month"),
                             F.struct("created_at", "forecast_id", "actual", "predicted").alias("w"))
-        merge_latest(rows, f"{folder}/latest", f"{folder}/staging/{batch_id}",
+        merge_latest(rows, f"{folder}/latest", staging,
                      ["model_id", "series", "date"], "month", sums)
 
     run_available(spark, source, FORECASTS_SCHEMA, folder, handle, files_per_batch)
@@ -130,17 +134,17 @@ def training_curve_stream(spark: SparkSession, source: str, files_per_batch: int
         value = F.when(~F.isnan(v), v)
         is_train = F.col("kind") == "train"
         is_val = F.col("kind") == "val"
-        c = merged.groupBy("run", "run_id", "epoch").agg(
+        c = merged.groupBy("bucket", "run_id", "epoch").agg(
             F.sum(is_train.cast("int")).cast("bigint").alias("batches"),
             F.avg(F.when(is_train, value)).alias("train_loss"),
             F.max(F.when(is_val, value)).alias("val_mae"))
         return [(f"{folder}/curve", c)]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("run_id", "kind", "epoch", "batch", F.col("run_id").alias("run"),
+    def handle(batch: DataFrame, staging: str) -> None:
+        rows = batch.select("run_id", "kind", "epoch", "batch", F.pmod(F.hash("run_id"), F.lit(RUN_BUCKETS)).alias("bucket"),
                             F.struct("logged_at", "log_id", "value", "batch_rows").alias("w"))
-        merge_latest(rows, f"{folder}/latest", f"{folder}/staging/{batch_id}",
-                     ["run_id", "kind", "epoch", "batch"], "run", curve)
+        merge_latest(rows, f"{folder}/latest", staging,
+                     ["run_id", "kind", "epoch", "batch"], "bucket", curve)
 
     run_available(spark, source, TRAIN_LOG_SCHEMA, folder, handle, files_per_batch)
     return folder

@@ -15,14 +15,14 @@ micro-batch is merged into a Parquet table by key:
 
 Only touched partitions are rewritten, so the cost of a batch follows the
 partitions it touches, not the size of the table.  The partition column must
-be a function of the key (the month of a date, a run id), so that a key always
+be a function of the key (the month of a date, a bucket of run ids), so that a key always
 lives in one partition.
 
 Exactly once.  The stream's checkpoint records which source files each batch
 read, so after a stop the query resumes with the files not yet processed.
-The merge is idempotent (``max`` of the same rows), so a batch that is run
-again after a failure between its write and the checkpoint commit leaves the
-table as it was: nothing is lost and nothing counts twice.  Tables derived
+A staged result stays until its batch is committed.  A batch that is run again
+after a stop finishes from its complete staged result, even if the stop came
+while partitions were being replaced: nothing is lost and nothing counts twice.  Tables derived
 from the merged rows (per-partition aggregates) are recomputed from the
 merged partitions, never adjusted by deltas, for the same reason.
 """
@@ -48,14 +48,15 @@ def stream_folder(spark: SparkSession, job: str, source: str) -> str:
 
 
 def _delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this job wrote itself."""
+    """Remove a staging folder that this run wrote itself."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def replace_partitions(df: DataFrame, path: str, part: str) -> None:
-    """Overwrite only the partitions of ``part`` present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Overwrite only the partitions of ``part`` present in ``df``, each with few
+    files: rows are dealt by partition, and large ones are split."""
+    (df.hint("rebalance", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part).parquet(path))
 
 
@@ -66,53 +67,61 @@ def merge_latest(batch: DataFrame, table: str, staging: str, key: list[str], par
     touched partitions to further ``(path, table)`` pairs, each partitioned by
     ``part`` and replaced the same way."""
     spark = batch.sparkSession
-    reduced = batch.groupBy(*key, part).agg(F.max("w").alias("w"))
-    # The distinct partition values of one batch: a few months or runs.
-    touched = [r[0] for r in reduced.select(part).distinct().collect()]
-    if not touched:
-        return
-    merged = reduced
-    # Dynamic partition overwrite writes no _SUCCESS marker; the folder
-    # appears when the first batch commits.
-    if exists(spark, table):
-        current = (spark.read.schema(reduced.schema).parquet(table)
-                   .where(F.col(part).isin(touched)).select(*key, part, "w"))
-        merged = current.unionByName(reduced).groupBy(*key, part).agg(F.max("w").alias("w"))
-    # Stage before replacing: the merged rows were read from the partitions
-    # that are about to be overwritten.
-    merged.write.mode("overwrite").parquet(staging)
+    if not exists(spark, f"{staging}/_SUCCESS"):
+        reduced = batch.groupBy(*key, part).agg(F.max("w").alias("w"))
+        # The distinct partition values of one batch: a few months or buckets.
+        touched = [r[0] for r in reduced.select(part).distinct().collect()]
+        merged = reduced
+        # Dynamic partition overwrite writes no _SUCCESS marker; the folder
+        # appears when the first batch commits.
+        if exists(spark, table):
+            current = (spark.read.schema(reduced.schema).parquet(table)
+                       .where(F.col(part).isin(touched)).select(*key, part, "w"))
+            merged = current.unionByName(reduced).groupBy(*key, part).agg(F.max("w").alias("w"))
+        # Stage before replacing: the merged rows were read from the partitions
+        # that are about to be overwritten.
+        merged.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     replace_partitions(staged, table, part)
     for path, derived in (derive(staged) if derive else []):
         replace_partitions(derived, path, part)
-    _delete_own(spark, staging)
-
-
-def stream_source(spark: SparkSession, source: str) -> str:
-    """The path to stream from: a folder as it is; a single file (a table
-    delivered as one Parquet file) as a pattern matching it and any later
-    file named like it (``quotes.parquet`` gives ``quotes*.parquet``), since
-    Spark streams new files of a folder or of a pattern."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p) or fs.getFileStatus(p).isDirectory():
-        return source
-    parent, name = source.rstrip("/").rsplit("/", 1)
-    stem, dot, suffix = name.partition(".")
-    return f"{parent}/{stem}*{dot}{suffix}"
 
 
 def run_available(spark: SparkSession, source: str, schema: str, folder: str,
-                  handle: Callable[[DataFrame, int], None], files_per_batch: int | None = None) -> None:
+                  handle: Callable[[DataFrame, str], None], files_per_batch: int | None = None) -> None:
     """Process every file of ``source`` not yet processed, in micro-batches of
     at most ``files_per_batch`` files, then stop.  Calling it again later
-    resumes from the checkpoint in ``folder``."""
-    reader = spark.readStream.schema(schema)
+    resumes from the checkpoint in ``folder``.
+
+    ``source`` is a folder of files or one file, which is then the only one of
+    its folder that is read.  Files count whatever their age: a late delivery may
+    carry an old time stamp.  ``handle`` gets each batch and its staging folder.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if fs.exists(path) and not fs.getFileStatus(path).isDirectory():
+        source, name = source.rstrip("/").rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    query = (reader.parquet(stream_source(spark, source)).writeStream
-             .foreachBatch(handle)
+    own: list[str] = []
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        staging = f"{folder}/staging/{batch_id}"
+        fresh = not exists(spark, staging)
+        handle(batch, staging)
+        # The stream began this batch after it had committed the earlier ones.
+        while own:
+            _delete_own(spark, own.pop())
+        if fresh:
+            own.append(staging)
+
+    query = (reader.parquet(source).writeStream
+             .foreachBatch(process)
              .option("checkpointLocation", f"{folder}/checkpoint")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+    while own:
+        _delete_own(spark, own.pop())

@@ -7,8 +7,13 @@ import datetime
 
 import pytest
 
+from panelcast.functions.columns import parse_number
 from panelcast.operators import evaluate as ev
+from panelcast.operators import features as ft
+from panelcast.operators import panel as pn
 from panelcast.operators import splits as sp
+from panelcast.plans import lag_jobs as lj
+from panelcast.plans.kept import kept
 from panelcast.sources import stores
 
 D = datetime.date
@@ -53,3 +58,60 @@ def test_lag_table_files_round_trip(spark, scratch_dir):
     back = stores.read_lag_tables(spark, f"{scratch_dir}/lags", ["A"])
     assert back.count() == 3
     assert stores.read_lag_tables(spark, f"{scratch_dir}/lags").count() == 5
+
+
+def test_series_names_stay_text_and_an_empty_list_is_no_series(spark, scratch_dir):
+    # Made-up tickers that look like numbers.
+    rows = spark.createDataFrame([("0005", D(2020, 1, 1), 1.0), ("0700", D(2020, 1, 1), 2.0)], "series string, date date, y double")
+    stores.write_lag_tables(rows, f"{scratch_dir}/lags")
+    assert {r.series for r in stores.read_lag_tables(spark, f"{scratch_dir}/lags").collect()} == {"0005", "0700"}
+    assert stores.read_lag_tables(spark, f"{scratch_dir}/lags", ["0005"]).count() == 1
+    assert stores.read_lag_tables(spark, f"{scratch_dir}/lags", []).count() == 0
+
+
+def test_only_decimal_numbers_are_read(spark):
+    texts = {"12": 12.0, " 1.5e2 ": 150.0, "-.5": -0.5, "3.": 3.0, "12d": None, "12f": None, "0x1p3": None, "NaN": None,
+             "Infinity": None, "1,5": None, "": None, "1e999": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", parse_number("text").alias("n"))
+    assert {r.text: r.n for r in rows.collect()} == texts
+
+
+def test_blank_symbol_survives_the_panel_table(spark, scratch_dir):
+    rows = spark.createDataFrame([("", D(2020, 1, 1), "XQMX", 1.0, 0.0), ("A", D(2020, 1, 1), "XQMX", 1.0, 0.0)],
+                                 "series string, date date, venue string, price double, y double")
+    pn.write_panel(rows, f"{scratch_dir}/panel")
+    assert {r.series for r in pn.read_panel(spark, f"{scratch_dir}/panel").collect()} == {"", "A"}
+
+
+def test_wide_cohort_aligns(spark):
+    """Two thousand made-up series on two dates, one of which lacks a series and one value."""
+    panel = spark.range(4000).selectExpr(
+        "concat('s', id % 2000) as series", "date_add(date'2020-01-01', cast(id div 2000 as int)) as date",
+        "if(id = 3, null, cast(id as double)) as y", "id").where("id <> 5").drop("id")
+    manifest = spark.range(2000).selectExpr("'c' as cohort", "concat('s', id) as series", "cast(id as int) as pos")
+    outer = {r.date: r.ys for r in ft.align_outer(panel, manifest).collect()}
+    first = [None if i in (3, 5) else float(i) for i in range(2000)]
+    assert outer == {D(2020, 1, 1): first, D(2020, 1, 2): [2000.0 + i for i in range(2000)]}
+    assert [r.date for r in ft.align_complete(panel, manifest).collect()] == [D(2020, 1, 2)]
+    assert ft.alignment_yield(panel, manifest, 1).first()[1:] == (2000, 2, 1, 0)
+
+
+def test_kept_results_follow_settings_and_nested_files(spark, scratch_dir):
+    def write(n: int) -> None:
+        spark.range(n).selectExpr("id", "id % 2 as part").write.mode("overwrite").partitionBy("part").parquet(f"{scratch_dir}/t.parquet")
+
+    def count(**settings) -> int:
+        return kept(spark, "count", scratch_dir, ["t"], settings, lambda: spark.read.parquet(f"{scratch_dir}/t.parquet")).count()
+
+    write(4)
+    assert count(a=1) == 4
+    write(6)
+    assert count(a=1) == count(a=2) == 6
+
+
+def test_strict_validation_names_failed_rules(spark, small_dir):
+    rules = {r.rule: r.passed for r in lj.validate_panel(spark, small_dir).collect()}
+    failed = [name for name, passed in rules.items() if not passed]
+    assert failed
+    with pytest.raises(ValueError, match=failed[0]):
+        lj.validate_panel(spark, small_dir, strict=True)

@@ -101,3 +101,43 @@ def test_replayed_batch_changes_nothing(spark, scratch_dir):
                         ["model_id", "series", "date"], "month")
     n = spark.read.parquet(f"{folder}/latest").count()
     assert n == ev.latest_forecasts(rows).count()
+
+
+STREAMS = [
+    ("quotes", sj.quote_panel_stream, sj.read_quote_panel, lambda rows: pn.clean_quote_panel(rows), ["series", "date"]),
+    ("forecasts", sj.forecast_error_stream, sj.read_forecast_mae, lambda rows: ev.model_mae(ev.usable_forecasts(rows)), ["model_id"]),
+    ("train_log", sj.training_curve_stream, sj.read_training_curve, lambda rows: tu.learning_curve(rows), ["run_id", "epoch"]),
+]
+
+
+@pytest.mark.parametrize("table,run,read,batch,key", STREAMS, ids=[s[0] for s in STREAMS])
+def test_old_time_stamps_count_and_neighbours_do_not(spark, scratch_dir, table, run, read, batch, key):
+    src = table_path(os.path.join(data_root(), "odd"), table)
+    files = _split_files(src, f"{scratch_dir}/{table}", 2, seed=4)
+    _publish(files[:1])
+    run(spark, f"{scratch_dir}/{table}")
+    late = files[1].replace("_part-", "part-")
+    os.rename(files[1], late)
+    os.utime(late, (1_000_000_000, 1_000_000_000))
+    out = run(spark, f"{scratch_dir}/{table}")
+    want = batch(spark.read.parquet(src)).toPandas()
+    _same(read(spark, out).toPandas(), want, key)
+    # One file beside another whose name begins alike.
+    os.makedirs(f"{scratch_dir}/single")
+    for name in (f"{table}.parquet", f"{table}_archive.parquet"):
+        pq.write_table(pq.read_table(files[0].replace("_part-", "part-") if "_archive" not in name else late), f"{scratch_dir}/single/{name}")
+    out = run(spark, f"{scratch_dir}/single/{table}.parquet")
+    _same(read(spark, out).toPandas(), batch(spark.read.parquet(f"{scratch_dir}/single/{table}.parquet")).toPandas(), key)
+
+
+def test_replay_after_a_stop_while_partitions_were_replaced(spark, scratch_dir):
+    rows = spark.range(1000).selectExpr("id as key", "cast(id % 5 as int) as part", "struct(id as n) as w")
+    table, staging = f"{scratch_dir}/latest", f"{scratch_dir}/staging/1"
+    sj.merge_latest(rows.where("key < 900"), table, f"{scratch_dir}/staging/0", ["key"], "part")
+    # Stopped before partitions were in place: the staged rows are whole, the table has lost two partitions.
+    rows.write.parquet(staging)
+    for part in (1, 3):
+        os.rename(f"{table}/part={part}", f"{scratch_dir}/lost-{part}")
+    sj.merge_latest(rows.where("key >= 900"), table, staging, ["key"], "part")
+    assert spark.read.parquet(table).count() == 1000
+    assert max(len(os.listdir(f"{table}/part={p}")) for p in range(5)) <= 4
