@@ -15,6 +15,7 @@ import json
 import os
 import re
 import struct
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -31,7 +32,7 @@ LETTER, DIGIT, SPACE = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼½¾", r"\t-\r
 LATIN = (f"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTER}]+| ?[{DIGIT}]+| ?[^{SPACE}{LETTER}{DIGIT}]+"
          f"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Words that a task remembers in each of two generations.
-REMEMBERED = 150_000
+REMEMBERED = 100_000
 
 
 def _letters_of_bytes() -> dict[str, int]:
@@ -85,7 +86,7 @@ class Automaton:
     def _follows(self, state: int, token: int) -> bool:
         arc = self.arcs.get((state, token))
         if arc is None:
-            if len(self.arcs) > 4 * REMEMBERED:
+            if len(self.arcs) > REMEMBERED:
                 self.arcs.clear()
             arc = self.arcs[state, token] = self._arc(state, token, 1 << 59)
         return arc
@@ -116,6 +117,17 @@ class Automaton:
         return [state for _, state, _ in path[1:]] + [state] * bool(path)
 
 
+def _read(vocabulary: str) -> dict:
+    with open(vocabulary, encoding="utf-8") as file:
+        return json.load(file)
+
+
+def _labels(read: dict) -> tuple[dict[int, bytes], dict[str, int]]:
+    """The bytes of every token by id, and the ids of special tokens by name."""
+    letters, special = _letters_of_bytes(), {t["content"]: t["id"] for t in read["added_tokens"]}
+    return {i: bytes(letters[c] for c in word) for word, i in read["model"]["vocab"].items() if word not in special}, special
+
+
 class Encoder(dict):
     """Encodes texts to packed little-endian unsigned 32-bit ids; a dict of the words seen.
 
@@ -125,18 +137,15 @@ class Encoder(dict):
 
     def __init__(self, vocabulary: str):
         super().__init__()
-        with open(vocabulary, encoding="utf-8") as file:
-            read = json.load(file)
+        read = _read(vocabulary)
+        labels, self.special = _labels(read)
+        ids = {word: i for i, word in labels.items()}
         letters = _letters_of_bytes()
-        ids = {bytes(letters[c] for c in word): i for word, i in read["model"]["vocab"].items()
-               if word not in {t["content"] for t in read["added_tokens"]}}
         merges = []
         for pair in read["model"]["merges"]:
             left, right = (bytes(letters[c] for c in half) for half in (pair.split(" ") if isinstance(pair, str) else pair))
             merges.append((ids[left], ids[right], ids[left + right]))
-        self.automaton = Automaton({i: word for word, i in ids.items()}, merges)
-        self.special = {t["content"]: t["id"] for t in read["added_tokens"]}
-        self.labels = self.automaton.labels | {i: word.encode() for word, i in self.special.items()}
+        self.automaton = Automaton(labels, merges)
         self.split = regex.compile("|".join(regex.escape(t) for t in sorted(self.special, key=len, reverse=True)) or r"(?!)")
         self.words, self.latin, self.beyond = regex.compile(WORDS), re.compile(LATIN), re.compile("[^\x00-\u024f]")
         self.older: dict[str, bytes] = {}
@@ -162,9 +171,6 @@ class Encoder(dict):
         parts += map(self.__getitem__, words.findall(text[at:] if at else text))
         return b"".join(parts)
 
-    def decode(self, ids: bytes) -> str:
-        return b"".join(map(self.labels.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=1)
 def encoder(vocabulary: str) -> Encoder:
@@ -172,6 +178,14 @@ def encoder(vocabulary: str) -> Encoder:
     return Encoder(vocabulary)
 
 
+@lru_cache(maxsize=1)
+def decoder(vocabulary: str) -> Callable[[bytes], str]:
+    """The function that joins the labels of packed token ids; it needs no merges."""
+    labels, special = _labels(_read(vocabulary))
+    labels |= {i: name.encode() for name, i in special.items()}
+    return lambda ids: b"".join(map(labels.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+
+
 def default_vocabulary() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -192,4 +206,4 @@ def decode_tokens(documents: DataFrame, vocabulary: str | None = None, tokens: s
     """Add ``decoded``: the text of packed token ids; null or empty tokens give an empty text."""
     path = vocabulary or default_vocabulary()
     return documents.withColumn(
-        "decoded", text_function(StringType(), lambda: encoder(path).decode, binary=True)(F.col(tokens)))
+        "decoded", text_function(StringType(), lambda: decoder(path), binary=True)(F.col(tokens)))

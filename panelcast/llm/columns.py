@@ -9,6 +9,8 @@ from pyspark.sql import Column, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+SLICE = 256
+
 
 def text_function(kind: DataType, start: Callable[[], Callable],
                   binary: bool = False) -> Callable[[Column], Column]:
@@ -24,17 +26,20 @@ def text_function(kind: DataType, start: Callable[[], Callable],
     names = kind.names if isinstance(kind, StructType) else None
     source, empty = (pa.binary(), b"") if binary else (pa.string(), "")
 
+    def convert(values: list) -> pa.Array:
+        if names is None:
+            return pa.array(values, arrow)
+        columns = list(zip(*values, strict=True)) or [()] * len(names)
+        return pa.StructArray.from_arrays([pa.array(c, arrow.field(i).type) for i, c in enumerate(columns)],
+                                          fields=list(arrow))
+
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         one = start()
         for batch in batches:
-            values = [one(text or empty) for text in batch.cast(source).to_pylist()]
-            if names is None:
-                yield pa.array(values, arrow)
-            else:
-                columns = list(zip(*values, strict=True)) or [()] * len(names)
-                yield pa.StructArray.from_arrays(
-                    [pa.array(c, arrow.field(i).type) for i, c in enumerate(columns)],
-                    fields=list(arrow))
+            # A few texts at a time exist as Python objects, however many a batch has.
+            parts = [convert([one(text or empty) for text in batch.slice(at, SLICE).cast(source).to_pylist()])
+                     for at in range(0, len(batch) or 1, SLICE)]
+            yield parts[0] if len(parts) == 1 else pa.concat_arrays(parts)
 
     # Nondeterministic to the optimizer, so that it never evaluates a text twice.
     return F.arrow_udf(apply, kind).asNondeterministic()

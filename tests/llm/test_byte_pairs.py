@@ -23,7 +23,7 @@ def test_any_text(text):
     encoder = byte_pairs.encoder(PATH)
     packed = encoder.encode(text)
     assert ids(packed) == LIBRARY.encode(text, add_special_tokens=False).ids
-    assert encoder.decode(packed) == text
+    assert byte_pairs.decoder(PATH)(packed) == text
 
 
 def test_tables_and_odd_rows(spark, small_dir):
