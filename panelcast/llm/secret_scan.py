@@ -40,6 +40,8 @@ RULES = (
     Rule("hex", r"[0-9a-f]{16,}"),
     Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
 )
+#: Rows and findings that may be sent to every executor, about 50 MB.
+MOST_SENT = 500_000
 FINDINGS = "array<struct<start:bigint,end:bigint,rule:string>>"
 LEDGER = f"blob string, rules array<string>, findings {FINDINGS}"
 
@@ -109,6 +111,9 @@ def find_secrets(documents: DataFrame, ledger: DataFrame | None = None, text: st
      .where(F.size("secrets") > 0)
      .write.parquet(f"{folder}/findings"))
     findings = spark.read.parquet(f"{folder}/findings")
+    size = findings.agg(F.count("*") + F.coalesce(F.sum(F.size("secrets")), F.lit(0))).first()[0]
+    # Few findings go to the documents; with many, both are dealt by content.
+    findings = F.broadcast(findings) if size <= MOST_SENT else findings
     found = (documents.drop("secrets").withColumn("_blob", _blob(text)).join(findings, "_blob", "left").drop("_blob")
              .withColumn("secrets", F.coalesce("secrets", F.array().cast(findings.schema["secrets"].dataType))))
     return found, new
