@@ -42,8 +42,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents with their ``tokens``, and whether these decode to the very text."""
     ship_package(spark)
-    coded = byte_pairs.decode_tokens(byte_pairs.encode_texts(docs))
-    return coded.selectExpr("*", "decoded = coalesce(text, '') as round_trip").drop("decoded")
+    return byte_pairs.encode_exactly(docs)
 
 
 STAGES = [

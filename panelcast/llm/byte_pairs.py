@@ -21,7 +21,7 @@ from functools import lru_cache
 import numpy as np
 import regex
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import BinaryType, BooleanType, StringType, StructField, StructType
 
 from panelcast.llm.columns import text_function
 
@@ -202,6 +202,23 @@ def encode_texts(documents: DataFrame, vocabulary: str | None = None, text: str
     return documents.withColumn("tokens", text_function(BinaryType(), lambda: encoder(path).encode)(F.col(text)))
 
 
+def encode_exactly(documents: DataFrame, vocabulary: str | None = None, text: str = "text") -> DataFrame:
+    """Add ``tokens`` as :func:`encode_texts` does, and ``round_trip``: whether they decode to the very text."""
+    path = vocabulary or default_vocabulary()
+
+    def start():
+        encode, decode = encoder(path).encode, decoder(path)
+
+        def one(value: str) -> tuple[bytes, bool]:
+            tokens = encode(value)
+            return tokens, decode(tokens) == value
+        return one
+
+    kind = StructType([StructField("tokens", BinaryType()), StructField("round_trip", BooleanType())])
+    coded = documents.withColumn("_coded", text_function(kind, start)(F.col(text)))
+    return coded.withColumns({"tokens": F.col("_coded.tokens"), "round_trip": F.col("_coded.round_trip")}).drop("_coded")
+
+
 def decode_tokens(documents: DataFrame, vocabulary: str | None = None, tokens: str = "tokens") -> DataFrame:
     """Add ``decoded``: the text of packed token ids; null or empty tokens give an empty text."""
     path = vocabulary or default_vocabulary()

@@ -33,6 +33,9 @@ def test_tables_and_odd_rows(spark, small_dir):
         text = row.text or ""
         assert ids(row.tokens) == LIBRARY.encode(text, add_special_tokens=False).ids
         assert row.decoded == text
+    exact = byte_pairs.encode_exactly(docs)
+    assert exact.where("round_trip").count() == docs.count()
+    assert exact.select("text", "tokens").exceptAll(byte_pairs.encode_texts(docs)).count() == 0
     assert byte_pairs.encode_texts(docs.limit(0)).count() == 0
 
 
