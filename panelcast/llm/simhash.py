@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import LongType
 from xxhash import xxh64_intdigest
 
@@ -192,6 +192,19 @@ def connect(edges: DataFrame, folder: str) -> DataFrame:
         step += 1
 
 
+def _hashed(text: str, shingle: int) -> Column:
+    return text_function(LongType(), lambda: partial(fingerprint, shingle=shingle), binary=True)(F.col(text))
+
+
+def _groups(prints: DataFrame, folder: str, bits: int) -> DataFrame:
+    """(print, component_id) for each distinct fingerprint of the rows (key, print)."""
+    distinct = _saved(prints.groupBy("print").agg(F.min("key").alias("first")), folder, "distinct")
+    roots = connect(_links(distinct, bits), folder).select(F.col("a").alias("print"), F.col("b").alias("root"))
+    rooted = _saved(distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print")), folder, "rooted")
+    firsts = _saved(rooted.groupBy("root").agg(F.min("first").alias("component_id")), folder, "firsts")
+    return _saved(rooted.join(firsts, "root").select("print", "component_id"), folder, "groups")
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text",
                     shingle: int = 3, bits: int = 2) -> DataFrame:
     """Key, ``fingerprint`` (16 hexadecimal digits) and ``component_id`` of every document.
@@ -202,14 +215,8 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     to its group but never names it.
     """
     folder = scratch_path(documents.sparkSession, "near-duplicates")
-    hashed = text_function(LongType(), lambda: partial(fingerprint, shingle=shingle), binary=True)
-    prints = _saved(documents.select(F.col(key).alias("key"), hashed(F.col(text)).alias("print")), folder, "prints")
-    distinct = _saved(prints.groupBy("print").agg(F.min("key").alias("first")), folder, "distinct")
-    roots = connect(_links(distinct, bits), folder).select(F.col("a").alias("print"), F.col("b").alias("root"))
-    rooted = _saved(distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print")), folder, "rooted")
-    firsts = _saved(rooted.groupBy("root").agg(F.min("first").alias("component_id")), folder, "firsts")
-    groups = _saved(rooted.join(firsts, "root").select("print", "component_id"), folder, "groups")
-    return prints.join(groups, "print").select(
+    prints = _saved(documents.select(F.col(key).alias("key"), _hashed(text, shingle).alias("print")), folder, "prints")
+    return prints.join(_groups(prints, folder, bits), "print").select(
         F.col("key").alias(key), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -218,17 +225,17 @@ def keep_first(documents: DataFrame, key: str = "doc_id", text: str = "text",
     """One document of each near-duplicate group: the one with the smallest key.
 
     Where rows repeat that key within the group, one of them stays.  A group
-    whose keys are all null keeps one document.
+    whose keys are all null keeps one document.  The documents are saved with
+    their fingerprints, so that each text is hashed once.
     """
-    groups = near_duplicates(documents, key, text, shingle, bits)
-    name = F.coalesce(F.col(key).cast("string"), F.lit("")).alias("_key")
+    folder = scratch_path(documents.sparkSession, "near-duplicates")
+    hashed = _saved(documents.withColumn("_print", _hashed(text, shingle)), folder, "hashed")
+    prints = hashed.select(F.col(key).alias("key"), F.col("_print").alias("print"))
     # Of the fingerprints that the smallest key of a group has, the smallest.
-    first = (groups.where(F.col(key).eqNullSafe(F.col("component_id")))
-             .groupBy("component_id").agg(F.min("fingerprint").alias("fingerprint"))
-             .select(F.coalesce(F.col("component_id").cast("string"), F.lit("")).alias("_key"),
-                     F.conv("fingerprint", 16, -10).cast("long").alias("_print")))
-    hashed = text_function(LongType(), lambda: partial(fingerprint, shingle=shingle), binary=True)
+    first = (prints.join(_groups(prints, folder, bits), "print").where(F.col("key").eqNullSafe(F.col("component_id")))
+             .groupBy("component_id").agg(F.min("print").alias("_print"))
+             .select(F.coalesce(F.col("component_id").cast("string"), F.lit("")).alias("_key"), "_print"))
     rows = Window.partitionBy("_key", "_print").orderBy("_key")
-    return (documents.select("*", name, hashed(F.col(text)).alias("_print"))
+    return (hashed.withColumn("_key", F.coalesce(F.col(key).cast("string"), F.lit("")))
             .join(first, ["_key", "_print"], "left_semi")
             .withColumn("_row", F.row_number().over(rows)).where("_row = 1").drop("_key", "_print", "_row"))
