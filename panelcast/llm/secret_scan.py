@@ -56,7 +56,9 @@ def scan_new(documents: DataFrame, ledger: DataFrame, text: str = "text",
 
     Of a text that many rows hold, one copy is read.
     """
-    blobs = documents.select(_blob(text).alias("blob"), F.coalesce(F.col(text), F.lit("")).alias("text")).distinct()
+    # Grouped by name alone, texts are dealt once: the join with the ledger and the findings keep that layout.
+    blobs = (documents.select(_blob(text).alias("blob"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+             .groupBy("blob").agg(F.first("text").alias("text")))
     done = ledger.groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("rules"))).alias("done"))
     names = F.array(*[F.lit(r.name) for r in rules])
     due = (blobs.join(done, "blob", "left")
