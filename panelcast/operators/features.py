@@ -25,13 +25,14 @@ def lag_columns(n: int) -> list[str]:
     return [f"lag_{k}" for k in range(1, n + 1)]
 
 
-def lag_table(panel: DataFrame, lags: int = 60) -> DataFrame:
+def lag_table(panel: DataFrame, lags: int = 60, group: str = "series", order: str = "date") -> DataFrame:
     """``(series, date, y, lag_1..lag_L)``: ``lag_k`` is the y of the k-th
     previous row of the series (newest first).  Rows with a NULL y or any NULL
-    lag drop, so a NULL price removes its own row and the next L rows."""
-    w = Window.partitionBy("series").orderBy("date")
+    lag drop, so a NULL price removes its own row and the next L rows.  Rows
+    that belong together by another column, or in another order, keep it too."""
+    w = Window.partitionBy(group).orderBy(order)
     cols = [F.lag("y", k).over(w).alias(f"lag_{k}") for k in range(1, lags + 1)]
-    out = panel.select("series", "date", "y", *cols)
+    out = panel.select(*dict.fromkeys([group, order, "series", "date", "y"]), *cols)
     return out.dropna(subset=["y", *lag_columns(lags)])
 
 

@@ -199,3 +199,31 @@ def series_manifest(panel: DataFrame, catalog: DataFrame) -> DataFrame:
     w = Window.partitionBy("cohort").orderBy("entry_id")
     return requests.select("cohort", "series",
                            (F.row_number().over(w) - 1).cast("int").alias("pos"), "entry_id")
+
+
+def cohort_comovement(panel: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per manifest series: correlation of its daily change with its peers'.
+
+    ``change`` is the y of a row minus that of the series' previous row; the peers
+    of a series on a date are the cohort's other series with a change.  ``days``
+    counts the dates with both; ``corr`` is NULL below two days or when either
+    side never varies.
+    """
+    previous = F.lag("y").over(Window.partitionBy("series").orderBy("date"))
+    changes = panel.select("series", "date", (F.col("y") - previous).alias("change")).where("change is not null")
+    # Decimal sums are exact, so taking a series' own change out leaves just its peers'.
+    exact = F.col("change").cast("decimal(28,18)")
+    day = Window.partitionBy("cohort", "date")
+    others = F.count("change").over(day) - 1
+    total = (F.sum(exact).over(day) - exact).cast("double")
+    peers = (changes.join(manifest.select("cohort", "series"), "series")
+             .select("cohort", "series", "change", F.when(others > 0, total / others).alias("peers"))
+             .where("peers is not null"))
+    varies = (F.min("change") < F.max("change")) & (F.min("peers") < F.max("peers"))
+    # corr() fails in ANSI mode where one side never varies.
+    corr = F.try_divide(F.covar_pop("change", "peers"), F.stddev_pop("change") * F.stddev_pop("peers"))
+    found = peers.groupBy("cohort", "series").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.when(varies & corr.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr))).alias("corr"))
+    return (manifest.select("cohort", "series").join(found, ["cohort", "series"], "left")
+            .select("cohort", "series", F.coalesce("days", F.lit(0)).cast("bigint").alias("days"), "corr"))

@@ -15,6 +15,8 @@ from ..operators import panel as pn
 from ..operators import splits as sp
 from ..operators import tuning as tu
 from ..session import scratch_path
+from ..sources import lag_files
+from ..sources import price_files as pf
 from ..sources.tables import load
 from .kept import kept
 from .quote_jobs import kept_panel
@@ -159,6 +161,15 @@ def training_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def prepare_lag_files(spark: SparkSession, price_folder: str) -> DataFrame:
+    """Turn a folder of downloaded price files into one lag file each, and stack
+    what these hold for training.  Lines keep the order of their file."""
+    rows = pf.ingest_price_lines(pf.read_price_lines(spark, price_folder))
+    path = scratch_path(spark, "lag_files")
+    lag_files.write_lag_files(ft.lag_table(rows, LAGS, "file_name", "line_no"), path, LAGS)
+    return lag_files.read_lag_files(spark, path)
+
+
 # Portable SQL of the same jobs.
 
 LAG_TABLE_SQL = r"""

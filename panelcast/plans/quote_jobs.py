@@ -76,6 +76,17 @@ def series_manifest(spark: SparkSession, folder: str) -> DataFrame:
                 lambda: pn.series_manifest(kept_panel(spark, folder), load(spark, folder, "catalog")))
 
 
+def cohort_comovement(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely each series moves with the rest of its cohort, over the request
+    lists and the sectors: which cohorts are worth a shared model."""
+    def both(name: str) -> DataFrame:
+        return load(spark, folder, name).unionByName(load(spark, folder, f"sector_{name}"))
+
+    panel = kept(spark, "full_panel", folder, ["quotes", "sector_quotes"], {},
+                 lambda: pn.clean_quote_panel(both("quotes")))
+    return pn.cohort_comovement(panel, pn.series_manifest(panel, both("catalog")))
+
+
 def write_price_files(spark: SparkSession, folder: str) -> DataFrame:
     """One CSV per non-empty panel series; returns what each file holds."""
     return pf.write_price_files(spark, quote_panel(spark, folder),
@@ -248,3 +259,27 @@ SELECT r.entry_id, r.series, r.file_name,
        CAST(coalesce(d.dup_dates, 0) AS BIGINT) AS dup_dates
 FROM res r LEFT JOIN cnt c USING (file_name) LEFT JOIN dup d USING (file_name)
 """
+
+COHORT_COMOVEMENT_SQL = r"""
+WITH q AS (SELECT symbol, trade_date, close, loaded_at, quote_id FROM quotes
+           UNION ALL SELECT symbol, trade_date, close, loaded_at, quote_id FROM sector_quotes),
+panel AS (
+  SELECT upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS series, trade_date AS date,
+         arg_max_null(close, (loaded_at, quote_id)) AS close
+  FROM q GROUP BY 1, 2),
+p AS (SELECT series, date, CASE WHEN isfinite(close) AND close > 0 THEN ln(close) END AS y FROM panel),
+changes AS (SELECT series, date, y - lag(y) OVER (PARTITION BY series ORDER BY date) AS change FROM p),
+manifest AS (
+  SELECT DISTINCT cohort, upper(regexp_replace(requested, '^\s+|\s+$', '', 'g')) AS series
+  FROM (SELECT cohort, requested FROM catalog UNION ALL SELECT cohort, requested FROM sector_catalog)
+  WHERE upper(regexp_replace(requested, '^\s+|\s+$', '', 'g')) IN (SELECT series FROM p WHERE y IS NOT NULL)),
+m AS (SELECT cohort, series, date, change FROM changes JOIN manifest USING (series) WHERE change IS NOT NULL),
+peers AS (
+  SELECT a.cohort, a.series, a.date, any_value(a.change) AS change, avg(b.change) AS peers
+  FROM m a JOIN m b ON a.cohort = b.cohort AND a.date = b.date AND a.series <> b.series
+  GROUP BY 1, 2, 3)
+SELECT f.cohort, f.series, count(r.peers) AS days,
+       CASE WHEN min(r.change) < max(r.change) AND min(r.peers) < max(r.peers) THEN corr(r.change, r.peers) END AS corr
+FROM manifest f LEFT JOIN peers r USING (cohort, series)
+GROUP BY f.cohort, f.series
+"""

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("venues", "catalog", "quotes", "price_lines", "forecasts", "train_log")
+TABLES = ("venues", "catalog", "quotes", "price_lines", "forecasts", "train_log",
+          "sector_catalog", "sector_quotes")
 
 
 def table_path(folder: str, name: str) -> str:

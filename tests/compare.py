@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("venues", "catalog", "quotes", "price_lines", "forecasts", "train_log")
+TABLES = ("venues", "catalog", "quotes", "price_lines", "forecasts", "train_log", "sector_quotes", "sector_catalog")
 
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:

@@ -19,6 +19,7 @@ CASES = [
     (qj.price_history, qj.PRICE_HISTORY_SQL, ["series", "date"]),
     (qj.tag_cohorts, qj.TAG_COHORTS_SQL, ["series"]),
     (qj.series_manifest, qj.SERIES_MANIFEST_SQL, ["cohort", "series"]),
+    (qj.cohort_comovement, qj.COHORT_COMOVEMENT_SQL, ["cohort", "series"]),
     (qj.write_price_files, qj.WRITE_PRICE_FILES_SQL, ["series"]),
     (qj.ingest_price_files, qj.INGEST_PRICE_FILES_SQL, ["file_name", "line_no"]),
     (qj.resolve_series_files, qj.RESOLVE_SERIES_FILES_SQL, ["entry_id"]),

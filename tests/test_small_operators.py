@@ -4,6 +4,9 @@ selection and lag-table files, on small made-up rows."""
 from __future__ import annotations
 
 import datetime
+import math
+import os
+import statistics
 
 import pytest
 
@@ -115,3 +118,35 @@ def test_strict_validation_names_failed_rules(spark, small_dir):
     assert failed
     with pytest.raises(ValueError, match=failed[0]):
         lj.validate_panel(spark, small_dir, strict=True)
+
+
+def test_lag_files_keep_names_order_and_numbers(spark, scratch_dir):
+    # Made-up price files: one with text for a ticker and dates out of order, one too short, one that is no price file.
+    prices = [f"{10 + i * 0.1:.1f}" for i in range(63)]
+    days = [f"2015-{1 + i // 28:02d}-{1 + i % 28:02d}" for i in range(63)]
+    days[61], days[62] = days[62], days[61]
+    folder = os.path.join(scratch_dir, "prices")
+    os.makedirs(folder)
+    for name, count in (("0005_prices.CSV", 63), ("ABC.csv", 60), ("log.txt", 63)):
+        with open(os.path.join(folder, name), "w") as file:
+            file.write("Date,Close,Volume\n" + "".join(f"{d},{p},7\n" for d, p in zip(days[:count], prices, strict=False)))
+    rows = lj.prepare_lag_files(spark, folder).orderBy("row").collect()
+    assert [(r["file_name"], r["row"], r["series"], str(r["date"])) for r in rows] == [
+        ("0005_prices.CSV", i + 1, "0005", days[60 + i]) for i in range(3)]
+    logs = [math.log(float(p)) for p in prices]
+    for i, r in enumerate(rows):
+        assert r["y"] == pytest.approx(logs[60 + i], abs=1e-14)
+        assert r["lags"] == pytest.approx(logs[i:60 + i][::-1], abs=1e-14)
+
+
+def test_two_series_of_a_cohort_move_alike(spark):
+    rows = [("A", d, y) for d, y in enumerate([1.0, 2.0, 2.5, None, 3.0, 3.5, 3.0])]
+    rows += [("B", d, y) for d, y in enumerate([1.0, 1.5, 1.0, 1.0, 3.0, 3.25, 3.5])] + [("C", d, 1.0) for d in range(7)]
+    panel = spark.createDataFrame(rows, "series string, date int, y double")
+    manifest = spark.createDataFrame([("pair", "A"), ("pair", "B"), ("flat", "A"), ("flat", "C"), ("alone", "B")],
+                                     "cohort string, series string")
+    got = {(r["cohort"], r["series"]): (r["days"], r["corr"]) for r in pn.cohort_comovement(panel, manifest).collect()}
+    want = statistics.correlation([1.0, 0.5, 0.5, -0.5], [0.5, -0.5, 0.25, 0.25])
+    assert got["pair", "A"] == got["pair", "B"] == (4, pytest.approx(want))
+    assert got["flat", "A"] == got["flat", "C"] == (4, None)
+    assert got["alone", "B"] == (0, None)
