@@ -191,7 +191,7 @@ def by_context(text: str, field: Field, together: int = 256) -> list[tuple[str,
         # Long windows are cut, so that a text of numbers alone stays cheap.
         if windows and i - CONTEXT <= windows[-1][1] and i - windows[-1][0] < 60:
             windows[-1][1] = min(len(places), i + CONTEXT + 1)
-        else:
+        elif not windows or windows[-1][1] < len(places):
             windows.append([max(windows[-1][1] if windows else 0, i - CONTEXT), min(len(places), i + CONTEXT + 1)])
     found = []
     for at in range(0, len(windows), together):

@@ -41,6 +41,12 @@ def test_context_and_odd_rows(spark):
     assert private_data.find_private_data(docs.limit(0)).count() == 0
 
 
+def test_runs_of_numbers_of_any_length():
+    field = private_data.Field(private_data.EXAMPLES, epochs=20)
+    for count in range(55, 135):
+        assert all(0 <= a < b <= 2 * count for _, a, b in private_data.by_context("1 " * count, field))
+
+
 def test_query(spark, small_dir):
     found = queries.private_data_findings(spark, small_dir).toPandas()
     assert len(found) == 200 and found.n_phone.sum() > 0
