@@ -197,12 +197,15 @@ def _hashed(text: str, shingle: int) -> Column:
 
 
 def _groups(prints: DataFrame, folder: str, bits: int) -> DataFrame:
-    """(print, component_id) for each distinct fingerprint of the rows (key, print)."""
+    """(print, root, component_id) for each distinct fingerprint of the rows (key, print).
+
+    ``root`` is a fingerprint that names the group; keys may be null or stand in several groups.
+    """
     distinct = _saved(prints.groupBy("print").agg(F.min("key").alias("first")), folder, "distinct")
     roots = connect(_links(distinct, bits), folder).select(F.col("a").alias("print"), F.col("b").alias("root"))
     rooted = _saved(distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print")), folder, "rooted")
     firsts = _saved(rooted.groupBy("root").agg(F.min("first").alias("component_id")), folder, "firsts")
-    return _saved(rooted.join(firsts, "root").select("print", "component_id"), folder, "groups")
+    return _saved(rooted.join(firsts, "root").select("print", "root", "component_id"), folder, "groups")
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text",
@@ -233,8 +236,8 @@ def keep_first(documents: DataFrame, key: str = "doc_id", text: str = "text",
     prints = hashed.select(F.col(key).alias("key"), F.col("_print").alias("print"))
     # Of the fingerprints that the smallest key of a group has, the smallest.
     first = (prints.join(_groups(prints, folder, bits), "print").where(F.col("key").eqNullSafe(F.col("component_id")))
-             .groupBy("component_id").agg(F.min("print").alias("_print"))
-             .select(F.coalesce(F.col("component_id").cast("string"), F.lit("")).alias("_key"), "_print"))
+             .groupBy("root").agg(F.min("print").alias("_print"), F.first("component_id").alias("_first"))
+             .select(F.coalesce(F.col("_first").cast("string"), F.lit("")).alias("_key"), "_print"))
     rows = Window.partitionBy("_key", "_print").orderBy("_key")
     return (hashed.withColumn("_key", F.coalesce(F.col(key).cast("string"), F.lit("")))
             .join(first, ["_key", "_print"], "left_semi")

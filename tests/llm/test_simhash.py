@@ -101,3 +101,10 @@ def test_odd_rows(spark):
     assert sorted((r.doc_id or 0, r["print"]) for r in kept) == [(0, 3), (2, 1), (7, 2), (9, 4)]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
     assert simhash.keep_first(docs.limit(0)).count() == 0
+
+
+def test_groups_that_share_a_key_or_have_none(spark):
+    rows = [(None, "these words stand alone in here", 1), (None, "quite other words were put there", 2), (None, "Quite other words were put there", 2),
+            (5, "a third text about the weather", 3), (5, "one more on ships and harbours", 4), (6, "One more on ships and harbours", 4)]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string, part int")).collect()
+    assert sorted((r.part, r.doc_id) for r in kept) == [(1, None), (2, None), (3, 5), (4, 5)]
