@@ -34,11 +34,16 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+#: A private key's first line with all up to its last line; where that is missing, with the encoded lines that follow.
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+               r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-{5,}+END [A-Z ]{0,40}PRIVATE KEY-----"
+               r"|(?:\s*+(?:Proc-Type|DEK-Info): [^\n]*+)*+(?:(?:\s|\\[nr]|[\x22'>#|,])*+[A-Za-z0-9+/=]{16,}+)++(?:\s*+[A-Za-z0-9+/=]++\z)?)?")
+
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, version=2),
 )
 #: Rows and findings that may be sent to every executor, about 50 MB.
 MOST_SENT = 500_000
