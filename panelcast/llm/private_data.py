@@ -156,27 +156,30 @@ class Field:
         return chance / chance.sum(1, keepdims=True), pairs
 
     def decode(self, windows: list[list[str]]) -> list[np.ndarray]:
-        """Best labels of the words of many windows, all decoded side by side."""
-        sizes = np.array([len(w) for w in windows])
-        scores = np.zeros((len(windows), sizes.max(), self.step.shape[0]))
-        for i, words in enumerate(windows):
-            for at in range(len(words)):
-                scores[i, at] = self.emission[[self.rows.get(f, 0) for f in self.of(words, at)]].sum(0)
-        best, back = scores[:, 0], []
-        finals = [best]
-        for at in range(1, scores.shape[1]):
-            paths = best[:, :, None] + self.step
-            back.append(paths.argmax(1))
-            best = paths.max(1) + scores[:, at]
-            finals.append(best)
-        labels = []
-        for i, size in enumerate(sizes):
-            now = int(finals[size - 1][i].argmax())
-            path = [now]
-            for at in range(size - 2, -1, -1):
-                now = int(back[at][i, now])
-                path.append(now)
-            labels.append(np.array(path[::-1]))
+        """Best labels of the words of many windows of any length, all decoded side by side."""
+        order = sorted(range(len(windows)), key=lambda i: -len(windows[i]))
+        sizes = np.array([len(windows[i]) for i in order])
+        begin = np.r_[0, sizes.cumsum()[:-1]]
+        scores = np.array([self.emission[[self.rows.get(f, 0) for f in self.of(windows[i], at)]].sum(0)
+                           for i in order for at in range(len(windows[i]))])
+        back = np.zeros(scores.shape, np.int8)
+        # The longest windows come first, so those that go on at a word are always the first few.
+        active = np.searchsorted(-sizes, -np.arange(sizes[0]), "left")
+        best = scores[begin]
+        finals = best.copy()
+        for at in range(1, sizes[0]):
+            now = begin[:active[at]] + at
+            paths = best[:len(now), :, None] + self.step
+            back[now] = paths.argmax(1)
+            best = paths.max(1) + scores[now]
+            finals[:len(now)] = best
+        labels = [np.empty(0, int)] * len(windows)
+        for i, first, size, final in zip(order, begin, sizes, finals, strict=True):
+            path = np.empty(size, int)
+            path[-1] = final.argmax()
+            for at in range(size - 1, 0, -1):
+                path[at - 1] = back[first + at, path[at]]
+            labels[i] = path
         return labels
 
 
@@ -188,11 +191,10 @@ def by_context(text: str, field: Field, together: int = 256) -> list[tuple[str,
     marked = [i for i, (a, b) in enumerate(places) if ANY.search(text, a, b)]
     windows: list[list[int]] = []
     for i in marked:
-        # Long windows are cut, so that a text of numbers alone stays cheap.
-        if windows and i - CONTEXT <= windows[-1][1] and i - windows[-1][0] < 60:
+        if windows and i - CONTEXT <= windows[-1][1]:
             windows[-1][1] = min(len(places), i + CONTEXT + 1)
-        elif not windows or windows[-1][1] < len(places):
-            windows.append([max(windows[-1][1] if windows else 0, i - CONTEXT), min(len(places), i + CONTEXT + 1)])
+        else:
+            windows.append([max(0, i - CONTEXT), min(len(places), i + CONTEXT + 1)])
     found = []
     for at in range(0, len(windows), together):
         some = windows[at:at + together]

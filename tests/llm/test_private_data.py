@@ -47,6 +47,13 @@ def test_runs_of_numbers_of_any_length():
         assert all(0 <= a < b <= 2 * count for _, a, b in private_data.by_context("1 " * count, field))
 
 
+def test_long_contact_list():
+    field = private_data.Field(private_data.EXAMPLES)
+    entry = "First Last (303) 555-0111 "
+    found = private_data.by_context(entry * 500, field)
+    assert found == [("phone", at + 11, at + 25) for at in range(0, 500 * len(entry), len(entry))]
+
+
 def test_query(spark, small_dir):
     found = queries.private_data_findings(spark, small_dir).toPandas()
     assert len(found) == 200 and found.n_phone.sum() > 0
