@@ -6,7 +6,7 @@ between, so a stopped run can go on from the last finished stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from panelcast.llm import byte_pairs, decontaminate, languages, secret_scan, simhash
 from panelcast.session import scratch_path, ship_package
@@ -36,7 +36,11 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with a mark in place of each secret; ``n_chars`` follows the new text."""
     found, _ = secret_scan.find_secrets(docs)
-    return secret_scan.redact(found).select(*docs.columns)
+    clean = secret_scan.redact(found)
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        clean = clean.withColumn("n_chars", F.when(F.size("secrets") > 0, length).otherwise(F.col("n_chars")))
+    return clean.select(*docs.columns)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
