@@ -1,31 +1,33 @@
 """Score texts with a hidden Markov language model trained on the whole corpus.
 
 The model writes a text word by word: a latent state picks each word and the next
-state.  Frequent words have a probability of their own in each state; all others
-share one, which is divided among them by their counts.  Texts are turned into word
-numbers once; Baum-Welch passes over these then add up expected counts per word
-across partitions.  The scaled forward recursion gives a text's exact probability.
-Counts of rare words never leave Spark: they meet the texts that use them in a join.
+state.  Every word of the corpus has a probability of its own in each state.  Texts
+are dealt to parts of bounded size, which number their own words; what is known of a
+word is joined to the parts that use it, so no process ever holds the whole
+vocabulary.  Baum-Welch passes add up expected counts by word across the parts.  The
+scaled forward recursion gives a text's exact probability.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window, functions as F
 
 from panelcast.session import scratch_path
 
-#: Word number of a text's end and of all rare words; frequent words follow.
-END, RARE, FIRST = 0, 1, 2
+#: Tokens after which a part of the corpus is closed.
+PART = 1 << 20
 #: Words of a training sequence; longer texts teach in pieces.
 PIECE = 64
 SMOOTHING = 0.1
+#: Share of a word's overall chance that it keeps in every state.
+KEPT = 0.02
 
 
 @dataclass
@@ -110,145 +112,174 @@ def _pieces(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield padded, sizes
 
 
-def _numbers(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(b, np.uint16) for b in column.to_pylist()]
+def _packed(ids: np.ndarray) -> bytes:
+    """Word numbers by rank of their bytes: the upper ones are mostly zero and compress well."""
+    return ids.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _numbers(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(b, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel() for b in column.to_pylist()]
 
 
 def _words(text: str | None) -> list[str]:
     return [w.decode("utf-8", "replace") for w in (text or "").encode("utf-8", "replace").lower().split()]
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """(word, n) over all texts of the first column; a text's end counts as the empty word."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
+def _ids(text: str | None, known: dict[str, int]) -> np.ndarray:
+    """Numbers of a text's words and of its end, the empty word; new words are added to the known ones."""
+    words = [*_words(text), ""]
+    return np.fromiter((known.setdefault(w, len(known)) for w in words), np.uint32, len(words))
 
-        def part() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                found.update(_words(text))
-                found[""] += 1
-                if len(found) > 300_000:
-                    yield part()
-                    found.clear()
-        yield part()
 
-    return texts.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+def _numbered(documents: DataFrame) -> DataFrame:
+    """(part, key, learn, ids) of each text; one more row for each part lists its ``words`` with their learned counts."""
+    kind = documents.schema["key"].dataType.simpleString()
 
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, known, learned, size = TaskContext.get().partitionId() << 32, {"": 0}, [np.empty(0, np.uint32)], 0
+        key = pa.null()
 
-def _numbered(documents: DataFrame, frequent: dict[str, int]) -> DataFrame:
-    """(key, learn, ids, rare): word numbers of each text, and its rare words with their counts."""
-    held = documents.sparkSession.sparkContext.broadcast(frequent)
+        def rows(keys: pa.Array, learn: pa.Array, ids: list, words: pa.Array) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([part] * len(keys), pa.int64()), keys, learn, pa.array(ids, pa.binary()), words],
+                                              ["part", "key", "learn", "ids", "words"])
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = held.value
+        def close() -> pa.RecordBatch:
+            counts = np.bincount(np.concatenate(learned), minlength=len(known))
+            pairs = pa.StructArray.from_arrays([pa.array(list(known), pa.string()), pa.array(counts, pa.int64())], ["word", "n"])
+            return rows(pa.nulls(1, key), pa.nulls(1, pa.bool_()), [None], pa.ListArray.from_arrays(pa.array([0, len(known)], pa.int32()), pairs))
+
+        pair = pa.list_(pa.struct([("word", pa.string()), ("n", pa.int64())]))
         for whole in batches:
-            for at in range(0, len(whole), 500):
-                batch = whole.slice(at, 500)
-                ids, rare = [], []
-                for text in batch.column(2).to_pylist():
-                    words = _words(text)
-                    own = np.fromiter((known.get(w, RARE) for w in words), np.uint16, len(words))
-                    ids.append(np.append(own, np.uint16(END)).tobytes())
-                    rare.append(list(Counter(w for w in words if w not in known).items()))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), pa.array(ids, pa.binary()),
-                     pa.array([[{"word": w, "n": n} for w, n in r] for r in rare], pa.list_(pa.struct([("word", pa.string()), ("n", pa.int64())])))],
-                    ["key", "learn", "ids", "rare"])
+            key = whole.column(0).type
+            for at in range(0, len(whole), 100):
+                batch = whole.slice(at, 100)
+                ids = [_ids(text, known) for text in batch.column(2).to_pylist()]
+                learned += [i for i, learn in zip(ids, batch.column(1).to_pylist(), strict=True) if learn]
+                size += sum(map(len, ids))
+                yield rows(batch.column(0), batch.column(1), [_packed(i) for i in ids], pa.nulls(len(batch), pair))
+                if size >= PART:
+                    yield close()
+                    part, known, learned, size = part + 1, {"": 0}, [np.empty(0, np.uint32)], 0
+        if size:
+            yield close()
+
+    return documents.mapInArrow(number, f"part bigint, key {kind}, learn boolean, ids binary, words array<struct<word:string,n:bigint>>")
 
-    kind = documents.schema["key"].dataType.simpleString()
-    return documents.mapInArrow(number, f"key {kind}, learn boolean, ids binary, rare array<struct<word:string,n:bigint>>")
-
-
-def _improved(numbered: DataFrame, chain: Chain) -> Chain:
-    """One Baum-Welch pass: expected counts of every partition, added up by word."""
-    held = numbered.sparkSession.sparkContext.broadcast(chain)
-    states = len(chain.start)
-
-    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = held.value
-        start, step, words = np.zeros(states), np.zeros((states, states)), np.zeros_like(own.emit)
-        for batch in batches:
-            for pieces, sizes in _pieces(_numbers(batch.column(0))):
-                a, b, c = own.expected(pieces, sizes)
-                start, step, words = start + a, step + b, words + c
-        # Rows below zero hold the counts of states: the first one, then steps from each.
-        rows = np.r_[np.arange(-1 - states, 0), np.flatnonzero(words.any(1))]
-        values = np.concatenate([start[None], step, words[words.any(1)]])
-        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int32())] + [pa.array(v) for v in values.T.copy()],
-                                         ["row"] + [f"s{k}" for k in range(states)])
-
-    columns = [f"s{k}" for k in range(states)]
-    counted = numbered.where("learn").select("ids").mapInArrow(expect, "row int, " + ", ".join(f"{c} double" for c in columns))
-    table = np.array(counted.groupBy("row").agg(*[F.sum(c) for c in columns]).collect(), float).reshape(-1, states + 1)
-    full = np.zeros((len(chain.emit) + states + 1, states))
-    full[table[:, 0].astype(int) + states + 1] = table[:, 1:]
-    return Chain.from_counts(full[0], full[1:states + 1], full[states + 1:])
+
+@dataclass
+class Totals:
+    """Chances of states, expected tokens of each state, and number of tokens and of kinds of words learned."""
+
+    start: np.ndarray
+    step: np.ndarray
+    states: np.ndarray
+    tokens: int
+    kinds: int
+
+    def base(self, n: np.ndarray) -> np.ndarray:
+        """Chance of words learned n times; all unseen words count as one more kind."""
+        return (n + SMOOTHING) / (self.tokens + SMOOTHING * (self.kinds + 1))
+
+    def chain(self, words: pa.Table) -> tuple[Chain, np.ndarray]:
+        """The model of a part's words, and how often each was learned."""
+        n = words["n"].to_numpy().astype(float)
+        expected = np.stack([words[f"s{k}"].to_numpy() for k in range(len(self.states))], 1).astype(float)
+        # As if every state had written all tokens: its chances add up to one, and an unseen word has its base chance.
+        alike = expected * (self.tokens / np.maximum(self.states, 1e-9))
+        return Chain(self.start, self.step, self.base((1 - KEPT) * alike + KEPT * n[:, None])), n
+
+
+def _first_guess(texts: list[str], states: int) -> tuple[Chain, dict[str, int], np.ndarray]:
+    """A model of a few texts, the numbers of their words and each word's expected count by state."""
+    known = {"": 0}
+    ids = [_ids(text, known) for text in texts]
+    counts = np.bincount(np.concatenate([*ids, np.empty(0, np.uint32)]).astype(int), minlength=len(known)).astype(float)
+    chain, words = Chain.random(counts, states), np.ones((len(known), states))
+    for _ in range(25 if ids else 0):
+        start, step, words = (sum(p) for p in zip(*(chain.expected(*block) for block in _pieces(ids)), strict=True))
+        chain = Chain.from_counts(start, step, words)
+    return chain, known, words
+
+
+def _improved(texts: DataFrame, words: DataFrame, totals: Totals, path: str) -> tuple[DataFrame, Totals]:
+    """One Baum-Welch pass: expected counts of every part, added up by word and given back to the parts."""
+    states = len(totals.states)
+    names = [f"s{k}" for k in range(states)]
+
+    def expect(own: pa.Table, known: pa.Table) -> pa.Table:
+        known = known.sort_by("number")
+        chain, _ = totals.chain(known)
+        start, step, found = np.zeros(states), np.zeros((states, states)), np.zeros_like(chain.emit)
+        for pieces, sizes in _pieces(_numbers(own["ids"])):
+            a, b, c = chain.expected(pieces, sizes)
+            start, step, found = start + a, step + b, found + c
+        # Numbers below zero hold the counts of states: all tokens, the first ones, then steps from each.
+        values = np.concatenate([found, found.sum(0)[None], start[None], step]).astype(np.float32)
+        more = np.arange(-1, -3 - states, -1)
+        return pa.table({"part": np.r_[known["part"], np.repeat(known["part"][0].as_py(), len(more))],
+                         "number": np.r_[known["number"], more].astype(np.int32), "word": np.r_[known["word"], more],
+                         "n": np.r_[known["n"], 0 * more], **{c: values[:, k] for k, c in enumerate(names)}})
+
+    kind = "part bigint, number int, word bigint, n bigint, " + ", ".join(f"{c} float" for c in names)
+    (texts.where("learn").select("part", "ids").groupBy("part").cogroup(words.groupBy("part"))
+     .applyInArrow(expect, kind).write.parquet(path))
+    saved = words.sparkSession.read.schema(kind).parquet(path)
+    rows = saved.where("number < 0").groupBy("number").agg(*[F.sum(c) for c in names]).orderBy(F.desc("number")).collect()
+    full = np.array([r[1:] for r in rows], float)
+    start, step = full[1] + SMOOTHING, full[2:] + SMOOTHING
+    by_word = Window.partitionBy("word")
+    return (saved.where("number >= 0").withColumns({c: F.sum(c).over(by_word).cast("float") for c in names}),
+            Totals(start / start.sum(), step / step.sum(1, keepdims=True), full[0], totals.tokens, totals.kinds))
 
 
 def score(documents: DataFrame, learn: str, key: str = "doc_id", text: str = "text", states: int = 4,
-          passes: int = 3, frequent: int = 50_000) -> DataFrame:
+          passes: int = 3) -> DataFrame:
     """Key, token counts and log10 probabilities of every text under models of the texts marked ``learn``.
 
     A text's tokens are its words, A-Z in lower case, and its end.  ``base_score`` is
     that of smoothed single-word chances, ``score`` that of the hidden Markov model.
     ``n_known`` counts tokens that the learned texts have, ``train_tokens`` all
-    tokens of those.  A null text is an empty one.  ``frequent`` words (65,000 at
-    most) have chances of their own and are all that executors and driver hold.
+    tokens of those.  A null text is an empty one.
     """
     spark = documents.sparkSession
     folder = scratch_path(spark, "language-model")
     plain = documents.select(F.col(key).alias("key"), F.coalesce(F.col(learn), F.lit(False)).alias("learn"), F.col(text).alias("text"))
-    word_counts(plain.where("learn").select("text")).write.parquet(f"{folder}/counts")
-    counts = spark.read.parquet(f"{folder}/counts")
-    total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.where("word <> ''").orderBy(F.desc("n"), "word").limit(frequent).collect()
-    numbers = {row["word"]: FIRST + i for i, row in enumerate(top)}
-    ends = counts.where("word = ''").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    own = np.array([ends, 0, *(row["n"] for row in top)], float)
-    own[RARE] = total - own.sum()
-
-    _numbered(plain, numbers).withColumn("id", F.monotonically_increasing_id()).write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
-    chain = Chain.random(own, states)
+    _numbered(plain).write.parquet(f"{folder}/texts")
+    saved = spark.read.parquet(f"{folder}/texts")
+    texts = saved.where("ids is not null").select("part", "key", "learn", "ids")
+
     # A bounded sample finds the states' first shape; the passes over all texts then give the counts.
-    share = 2000 / max(1, ends)
-    sample = _numbers(pa.array([r[0] for r in texts.where("learn").where(F.rand(5) < share).select("ids").limit(4000).collect()], pa.binary()))
-    for _ in range(25 if sample else 0):
-        parts = [chain.expected(*block) for block in _pieces(sample)]
-        chain = Chain.from_counts(*(sum(p) for p in zip(*parts, strict=True)))
-    for _ in range(passes if total else 0):
-        chain = _improved(texts, chain)
-
-    # Rare words: their share of the rare mass, smoothed, with one more kind for all unseen words.
-    mass = own[RARE] + SMOOTHING * (kinds - len(top) - bool(ends) + 1)
-    every = total + SMOOTHING * (kinds + 1)
-    single = spark.sparkContext.broadcast((chain, np.log10((own + SMOOTHING) / every), own > 0))
-
-    def value(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, base, known = single.value
-        base, known = np.where(np.arange(len(base)) == RARE, 0, base), known & (np.arange(len(base)) != RARE)
-        for batch in batches:
-            ids = _numbers(batch.column(2))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([len(i) for i in ids], pa.int64()),
-                 pa.array([int(known[i].sum()) for i in ids], pa.int64()), pa.array([float(base[i].sum()) for i in ids], pa.float64()),
-                 pa.array(model.log10(ids), pa.float64())], ["id", "key", "n_tokens", "n_known", "base_score", "score"])
+    share = 2000 / max(1, texts.where("learn").count())
+    sample = plain.where("learn").where(F.rand(5) < share).select("text").limit(4000).collect()
+    chain, known, guess = _first_guess([r[0] for r in sample], states)
+    overall = guess.sum(0) / guess.sum()
+    guess = (guess + overall) / (guess.sum(1, keepdims=True) + 1)
+    names = [f"s{k}" for k in range(states)]
+    guessed = spark.createDataFrame(pa.table({"word": list(known), **{c: guess[:, k] for k, c in enumerate(names)}}))
+
+    by_word = Window.partitionBy("word")
+    (saved.where("words is not null").select("part", F.posexplode("words").alias("number", "use"))
+     .select("part", "number", "use.word", "use.n", F.monotonically_increasing_id().alias("place"))
+     .withColumns({"n": F.sum("n").over(by_word), "name": F.min("place").over(by_word)})
+     .join(F.broadcast(guessed), "word", "left")
+     .select("part", "number", F.col("name").alias("word"), "n", (F.col("place") == F.col("name")).alias("first"),
+             *[(F.col("n") * F.coalesce(c, F.lit(float(overall[k])))).cast("float").alias(c) for k, c in enumerate(names)])
+     .write.parquet(f"{folder}/words"))
+    words = spark.read.parquet(f"{folder}/words")
+    tokens, kinds = words.where("first and n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    words, totals = words.drop("first"), Totals(chain.start, chain.step, overall * tokens, tokens, kinds)
+    for number in range(passes if tokens else 0):
+        words, totals = _improved(texts, words, totals, f"{folder}/expected-{number}")
+
+    def value(own: pa.Table, known: pa.Table) -> pa.Table:
+        model, n = totals.chain(known.sort_by("number"))
+        base, ids = np.log10(totals.base(n)), _numbers(own["ids"])
+        return pa.table({"key": own["key"], "n_tokens": pa.array([len(i) for i in ids], pa.int64()),
+                         "n_known": pa.array([int((n[i] > 0).sum()) for i in ids], pa.int64()),
+                         "base_score": pa.array([float(base[i].sum()) for i in ids], pa.float64()),
+                         "score": pa.array(model.log10(ids), pa.float64())})
 
     kind = plain.schema["key"].dataType.simpleString()
-    frequent_part = texts.select("id", "key", "ids").mapInArrow(
-        value, f"id bigint, key {kind}, n_tokens bigint, n_known bigint, base_score double, score double")
-    used = texts.select("id", F.explode("rare").alias("use")).select("id", "use.word", F.col("use.n").alias("uses"))
-    count = F.coalesce("n", F.lit(0)) + SMOOTHING
-    rare_part = used.join(counts, "word", "left").groupBy("id").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("uses")).otherwise(0)).alias("rare_known"),
-        F.sum(F.col("uses") * F.log10(count / every)).alias("rare_base"),
-        F.sum(F.col("uses") * F.log10(count / mass)).alias("rare_score"))
-    rare_part.write.parquet(f"{folder}/rare")
-    rare = spark.read.parquet(f"{folder}/rare")
-    add = {"n_known": "rare_known", "base_score": "rare_base", "score": "rare_score"}
-    return (frequent_part.join(rare, "id", "left")
-            .withColumns({a: F.col(a) + F.coalesce(b, F.lit(0)) for a, b in add.items()})
-            .withColumn("train_tokens", F.lit(total).cast("long"))
-            .select(F.col("key").alias(key), "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+    return (texts.select("part", "key", "ids").groupBy("part").cogroup(words.groupBy("part"))
+            .applyInArrow(value, f"key {kind}, n_tokens bigint, n_known bigint, base_score double, score double")
+            .select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"))

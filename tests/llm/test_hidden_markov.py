@@ -48,7 +48,8 @@ def test_passes_raise_the_likelihood():
     assert chain.log10(texts).sum() / sum(map(len, texts)) > -math.log10(3) - 0.08
 
 
-def test_counts_and_base_scores(spark, small_dir):
+def test_counts_and_base_scores(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "PART", 5000)
     docs = load(spark, small_dir, "documents").selectExpr("doc_id", "text", "doc_id % 5 > 0 as learn")
     odd = spark.createDataFrame([(None, None, None), (1000, "", True), (1000, "", True), (1001, "THE the the", False), (1002, "x " * 100_000, False)],
                                 "doc_id long, text string, learn boolean")
@@ -56,7 +57,7 @@ def test_counts_and_base_scores(spark, small_dir):
     tokens = [([*(r.text or "").encode().lower().split(), None], r) for r in docs.collect()]
     counts = Counter(t for words, r in tokens if r.learn for t in words)
     total = sum(counts.values())
-    found = hidden_markov.score(docs, "learn", frequent=300).collect()
+    found = hidden_markov.score(docs, "learn").collect()
     assert len(found) == len(tokens)
     expected = sorted((r.doc_id or -1, len(words), sum(counts[t] > 0 for t in words), round(sum(
         math.log10((counts[t] + 0.1) / (total + 0.1 * (len(counts) + 1))) for t in words), 4)) for words, r in tokens)
@@ -66,6 +67,17 @@ def test_counts_and_base_scores(spark, small_dir):
     assert sum(r.score for r in real) > sum(r.base_score for r in real)
 
 
+def test_every_word_has_chances_of_its_own(spark):
+    # Made-up words of two subjects, one for each text; there are more of them than two bytes can number.
+    rng = np.random.default_rng(0)
+    texts = [" ".join(f"{'ab'[i % 2]}{n}" for n in rng.integers(0, 40_000, 400)) for i in range(2500)]
+    docs = spark.createDataFrame([(i, t, i % 10 > 0) for i, t in enumerate(texts)], "doc_id long, text string, learn boolean")
+    found = [r for r in hidden_markov.score(docs, "learn", states=2).collect() if r.doc_id % 10 == 0]
+    # Knowing the subject halves the choice at each word.
+    gain = sum(r.score - r.base_score for r in found) / sum(r.n_tokens for r in found)
+    assert gain > 0.8 * math.log10(2)
+
+
 def test_nothing_to_learn(spark):
     docs = spark.createDataFrame([(1, "a b", False)], "doc_id long, text string, learn boolean")
     row = hidden_markov.score(docs, "learn").first()
