@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from panelcast.llm import (byte_pairs, decontaminate, hidden_markov, languages, licenses, line_quality, private_data,
-                           quality_model, secret_scan, simhash, style)
+from panelcast.llm import (byte_pairs, collocations, decontaminate, hidden_markov, languages, licenses, line_quality,
+                           private_data, quality_model, secret_scan, simhash, style, toxicity)
 from panelcast.llm.columns import held_out
 from panelcast.session import ship_package
 from panelcast.sources.tables import load
@@ -110,3 +110,17 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
                         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
                         labels("names").alias("base_labels"), labels("licenses").alias("labels"),
                         F.coalesce(F.array_max(F.transform("licenses", lambda m: m["share"])), F.lit(0.0)).alias("score"))
+
+
+def collocation_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language: the 2,000 phrases whose words stand together most unusually often, of 100 occurrences or more."""
+    return collocations.rank_collocations(_documents(spark, folder, "lang"), least=100, most=2000)
+
+
+def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
+    """Per document: chance that it is toxic, learned from two thirds of the labelled documents."""
+    held = held_out("doc_id", 3, 1)
+    docs = _documents(spark, folder)
+    model = toxicity.train(docs, load(spark, folder, "labels").where(~held))
+    return toxicity.rate(docs.withColumn("held_out", held), model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
