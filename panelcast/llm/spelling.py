@@ -15,8 +15,8 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from panelcast.llm.columns import text_function
 from panelcast.session import checkpoint_root, scratch_path
@@ -71,8 +71,8 @@ def choose_pivots(places: list[tuple[int, int]], wanted: int = 2) -> list[int]:
     return best[wanted][1]
 
 
-def meeting_points(word: str, rank: dict[str, int]) -> tuple[list[str], list[str]]:
-    """What a word is indexed by (from two pivots) and what it is looked up by (from its rarest bigrams).
+def meeting_points(word: str, rank: dict[str, int]) -> tuple[list[str], list[str], int]:
+    """What a word is indexed by (from two pivots), what it is looked up by (from its rarest bigrams), and the last of these.
 
     ``rank`` orders all bigrams, rare ones first.  With one edit behind a bigram, the word up
     to the bigram's end is left, and so is one half of what follows; in the same way for an
@@ -98,7 +98,7 @@ def meeting_points(word: str, rank: dict[str, int]) -> tuple[list[str], list[str
                     place = f" {size + longer} -{rest}"
                     points.append(word[:rest // 2] + "-" + word[start:] + place)
                     points.append(word[max(0, start - rest + rest // 2):] + place)
-    return indexed, asked
+    return indexed, asked, last
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def near_words(words: DataFrame) -> DataFrame:
     # At most 90 x 90 pairs of Latin letters.
     order = [r["pair"] for r in pairs.groupBy("pair").count().orderBy("count", "pair").collect()]
     held = words.sparkSession.sparkContext.broadcast({pair: i for i, pair in enumerate(order)})
-    kind = StructType().add("pivots", ArrayType(StringType())).add("rarest", ArrayType(StringType()))
+    kind = StructType().add("pivots", ArrayType(StringType())).add("rarest", ArrayType(StringType())).add("last", IntegerType())
 
     def start():
         rank = held.value
@@ -120,10 +120,16 @@ def near_words(words: DataFrame) -> DataFrame:
     saved = scratch_path(words.sparkSession, "spelling")
     placed.write.parquet(saved)
     placed = words.sparkSession.read.parquet(saved)
-    indexed = placed.select(F.explode("points.pivots").alias("point"), "word", "n")
-    asked = placed.select(F.explode("points.rarest").alias("point"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+
+    def side(points: str, *columns: Column) -> DataFrame:
+        # Hashes are short to sort; what meets by chance fails the comparison.
+        return placed.select(F.explode(f"points.{points}").alias("point"), *columns).withColumn("point", F.xxhash64("point"))
+
+    indexed = side("pivots", F.col("word"), F.col("n"), F.col("points.last").alias("last"))
+    asked = side("rarest", F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("points.last").alias("near_last"))
+    # A word's pivot is sure to be among the other's rarest bigrams where these reach as far as its own.
     met = indexed.join(asked, "point").where(
-        (F.abs(F.length("word") - F.length("near")) <= 1) & (F.levenshtein("word", "near", 1) == 1))
+        (F.col("last") <= F.col("near_last")) & (F.abs(F.length("word") - F.length("near")) <= 1) & (F.levenshtein("word", "near", 1) == 1))
     both = F.explode(F.array(F.struct("word", "n", "near", "near_n"),
                              F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"),
                                       F.col("word").alias("near"), F.col("n").alias("near_n"))))
