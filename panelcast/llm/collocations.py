@@ -281,6 +281,9 @@ def rank_collocations(documents: DataFrame, least: int = 100, most: int = 2000,
                                           " div (cast(l as decimal(18)) * cast(r as decimal(18)))")))
     weakest = (scored.groupBy("lang", "phrase", "a", "total").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
                .select("lang", "phrase", "a", F.col("total").alias("n"), "cut.l", "cut.r", "cut.score"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (weakest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    best = [F.desc("score"), F.desc("a"), "phrase"]
+    # The best of each bucket first, so that no language is ranked whole in one task.
+    bucket = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(64))).orderBy(*best)
+    return (weakest.withColumn("rank", F.row_number().over(bucket)).where(F.col("rank") <= most)
+            .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*best))).where(F.col("rank") <= most)
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
