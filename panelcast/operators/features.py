@@ -103,23 +103,43 @@ def align_complete(panel: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def panel_samples(aligned: DataFrame, length: int = 60, train_fraction: float = 0.6,
-                  val_fraction: float = 0.8) -> DataFrame:
+                  val_fraction: float = 0.8, block: int = 240) -> DataFrame:
     """Multi-series samples per cohort: ``x`` stacks the ``ys`` of the ``length``
     previous complete dates (oldest first), ``y`` is the date's own vector.
     ``sample_idx = i - length``; samples before ``int(train_fraction * n)`` are
-    train, before ``int(val_fraction * n)`` val, the rest test."""
-    w = Window.partitionBy("cohort").orderBy("date")
+    train, before ``int(val_fraction * n)`` val, the rest test.
+
+    A cohort's dates are numbered without their vectors.  The vectors meet in blocks of
+    ``block`` dates, each with the ``length`` dates before it, so one cohort fills many tasks.
+    """
+    calendar = Window.partitionBy("cohort")
+    dates = (aligned.select("cohort", "date")
+             .withColumn("i", F.row_number().over(calendar.orderBy("date")) - 1)
+             .withColumn("n", (F.count(F.lit(1)).over(calendar) - length).cast("double")))
+    own = F.floor(F.col("i") / block)
+    blocks = F.sequence(own, F.floor((F.col("i") + length) / block))
+    placed = aligned.join(dates, ["cohort", "date"]).withColumn("block", F.explode(blocks))
+    w = Window.partitionBy("cohort", "block").orderBy("i")
     hist = F.array(*[F.lag("ys", k).over(w) for k in range(length, 0, -1)])
-    i = F.row_number().over(w) - 1
-    s = (aligned.select("cohort", "date", F.col("ys").alias("y"), hist.alias("x"),
-                        i.alias("_i"))
-         .where(F.col("_i") >= length))
-    s = (s.withColumn("sample_idx", (F.col("_i") - length).cast("bigint"))
-         .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("cohort"))))
-    n = F.col("_n").cast("double")
-    split = (F.when(F.col("sample_idx") < F.floor(n * train_fraction), "train")
-             .when(F.col("sample_idx") < F.floor(n * val_fraction), "val").otherwise("test"))
-    return s.select("cohort", "sample_idx", "date", split.alias("split"), "x", "y")
+    s = (placed.select("cohort", "date", F.col("ys").alias("y"), hist.alias("x"), "i", "n", "block")
+         .where((F.col("i") >= length) & (F.col("block") == own)))
+    index = (F.col("i") - length).cast("bigint")
+    split = (F.when(index < F.floor(F.col("n") * train_fraction), "train")
+             .when(index < F.floor(F.col("n") * val_fraction), "val").otherwise("test"))
+    return s.select("cohort", index.alias("sample_idx"), "date", split.alias("split"), "x", "y")
+
+
+def unpack_vectors(rows: DataFrame, manifest: DataFrame, vectors: list[str]) -> DataFrame:
+    """One row per series from rows that hold a vector over a cohort's series: the
+    vector columns become columns of single values, beside ``series``.
+
+    The manifest names the series at each position.  Vectors of a row that differ in
+    length give NULL where one ends; positions without a series drop.
+    """
+    others = [c for c in rows.columns if c not in vectors]
+    entries = rows.select(*others, F.posexplode(F.arrays_zip(*vectors)).alias("pos", "entry"))
+    return (entries.join(manifest.select("cohort", "pos", "series"), ["cohort", "pos"])
+            .select(*others, "series", *[f"entry.{v}" for v in vectors]))
 
 
 def alignment_yield(panel: DataFrame, manifest: DataFrame, length: int = 60) -> DataFrame:

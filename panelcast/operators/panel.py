@@ -77,8 +77,9 @@ def quote_quality_report(quotes: DataFrame) -> DataFrame:
         missing.cast("int").alias("is_missing"),
         (~missing & (close <= 0)).cast("int").alias("is_nonpositive"))
 
-    content = ["symbol", "venue", "trade_date", "open", "close", "adj_close", "volume",
-               "currency", "loaded_at", "flags"]
+    # As text, a time stamp would lose its microseconds and zero keep its sign.
+    content = ["symbol", "venue", "trade_date", *[(F.col(c) + 0.0).alias(c) for c in ("open", "close", "adj_close")],
+               "volume", "currency", F.unix_micros("loaded_at").alias("loaded_at"), "flags"]
     # The digest stands for the content, whose flags can be long.
     copies = (base.groupBy("venue", F.md5(F.to_json(F.struct(*content))).alias("digest")).agg(F.count(F.lit(1)).alias("c"))
               .groupBy("venue").agg(F.sum(F.col("c") - 1).alias("repeated_rows")))

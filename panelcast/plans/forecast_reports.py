@@ -86,16 +86,22 @@ def series_results(spark: SparkSession, folder: str, model_id: str = "trees_mult
     """One series' forecasts of one model from ``start`` to ``end``, with errors.
 
     By default the first series by name, over the calendar year of its last
-    forecast.  Raises ``ValueError`` for a model or series without any forecast.
+    forecast.  Raises ``ValueError`` for a model or a series without any usable
+    forecast; a series that only other models forecast gives no rows.
     """
-    own = _usable(spark, folder).where(F.col("model_id") == model_id)
-    if series is None:
-        series = own.agg(F.min("series")).first()[0]
-        if series is None:
-            raise ValueError(f"no forecasts of model {model_id!r}")
-    rows = ev.select_series(own, series, ["model_id", "series", "date", "actual", "predicted", "error", "abs_error"])
-    end = end or rows.agg(F.max("date")).first()[0].isoformat()
-    return sp.slice_dates(rows, start or f"{end[:4]}-01-01", end)
+    usable = _usable(spark, folder)
+    own = usable.where(F.col("model_id") == model_id)
+    first = own.agg(F.min("series")).first()[0]
+    if first is None:
+        raise ValueError(f"no forecasts of model {model_id!r}")
+    # Fails for a series that no model forecasts.
+    rows = ev.select_series(usable, first if series is None else series,
+                            ["model_id", "series", "date", "actual", "predicted", "error", "abs_error"])
+    rows = rows.where(F.col("model_id") == model_id)
+    last = end or rows.agg(F.max("date")).first()[0]
+    if last is None:
+        return rows
+    return sp.slice_dates(rows, start or f"{str(last)[:4]}-01-01", last)
 
 
 

@@ -78,7 +78,7 @@ def linear_backtest(spark: SparkSession, folder: str) -> DataFrame:
     split = sp.holdout_by_date(build_lag_table(spark, folder), TEST_FRACTION)
     train_dates = split.where("split = 'train'").select("date").distinct()
     intercept, weights = _saved_pooled(spark, folder, "linear_pooled", penalty,
-                                       _sums_by_date(spark, folder).join(train_dates, "date", "left_semi"))
+                                       sp.filter_by_dates(_sums_by_date(spark, folder), train_dates))
     single = kept(spark, "linear_single", folder, ["quotes"], {"lags": LAGS, "penalty": penalty},
                   lambda: ln.fit_groups(ln.product_sums(ln.change_rows(split.where("split = 'train'")), "series"), "series", [penalty]))
     rows = ln.change_rows(split.where("split = 'test'")).join(single.select("series", "intercept", "weights"), "series")

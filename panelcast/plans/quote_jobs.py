@@ -101,7 +101,8 @@ def ingest_price_files(spark: SparkSession, folder: str) -> DataFrame:
     pf.write_clean_lines(rows, path)
     return (spark.read.schema("file_name string, line_no int, date date, price double, "
                               "y double, series string").parquet(path)
-            .select("file_name", "line_no", "series", "date", "price", "y"))
+            # A partition folder can't tell an empty name from none; here every row has one.
+            .select("file_name", "line_no", F.coalesce("series", F.lit("")).alias("series"), "date", "price", "y"))
 
 
 def resolve_series_files(spark: SparkSession, folder: str) -> DataFrame:

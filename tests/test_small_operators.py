@@ -9,13 +9,16 @@ import os
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.functions.columns import parse_number
 from panelcast.operators import evaluate as ev
 from panelcast.operators import features as ft
 from panelcast.operators import panel as pn
 from panelcast.operators import splits as sp
+from panelcast.plans import forecast_reports as fr
 from panelcast.plans import lag_jobs as lj
+from panelcast.plans import quote_jobs as qj
 from panelcast.plans.kept import kept
 from panelcast.sources import stores
 
@@ -150,3 +153,57 @@ def test_two_series_of_a_cohort_move_alike(spark):
     assert got["pair", "A"] == got["pair", "B"] == (4, pytest.approx(want))
     assert got["flat", "A"] == got["flat", "C"] == (4, None)
     assert got["alone", "B"] == (0, None)
+
+
+def test_unpack_vectors_undoes_alignment(spark):
+    # Made-up panel of two cohorts; one series belongs to both.
+    panel = spark.createDataFrame([(s, D(2020, 1, d), float(ord(s) * d)) for s in "ABC" for d in range(1, 6)],
+                                  "series string, date date, y double")
+    manifest = spark.createDataFrame([("x", 0, "B"), ("x", 1, "A"), ("y", 0, "C"), ("y", 1, "B"), ("y", 2, "A")],
+                                     "cohort string, pos int, series string")
+    aligned = ft.align_complete(panel, manifest).withColumn("twice", F.transform("ys", lambda v: v * 2))
+    got = ft.unpack_vectors(aligned, manifest, ["ys", "twice"])
+    assert got.columns == ["cohort", "date", "series", "ys", "twice"]
+    expected = panel.join(manifest, "series").select("cohort", "date", "series", "y", F.col("y") * 2)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_samples_do_not_depend_on_blocks(spark):
+    rows = [(c, D(2020, 1, 1) + datetime.timedelta(days=d), [float(d), float(-d)]) for c, n in (("x", 41), ("y", 3), ("z", 9)) for d in range(n)]
+    aligned = spark.createDataFrame(rows, "cohort string, date date, ys array<double>")
+    whole = sorted(map(tuple, ft.panel_samples(aligned, length=4, block=1000).collect()))
+    assert len(whole) == 37 + 5
+    for block in (1, 3, 4, 10):
+        assert sorted(map(tuple, ft.panel_samples(aligned, length=4, block=block).collect())) == whole
+
+
+def test_deliveries_microseconds_apart_are_not_repeated(spark, scratch_dir):
+    # Made-up quotes: two differ by 100 microseconds, two by the sign of zero, two not at all.
+    at = datetime.datetime(2020, 1, 2, 20, 0, 0, 100)
+    base = ("ABCDE", "XAAA", D(2020, 1, 2), 1.0, 2.0, None, 5, "USD", at, None)
+    rows = [(1, *base), (2, *base), (3, *base[:8], at.replace(microsecond=200), None), (4, *base[:4], 0.0, *base[5:]), (5, *base[:4], -0.0, *base[5:])]
+    quotes = spark.createDataFrame(rows, "quote_id long, symbol string, venue string, trade_date date, open double, close double, "
+                                         "adj_close double, volume long, currency string, loaded_at timestamp, flags string")
+    assert pn.quote_quality_report(quotes).first().repeated_rows == 2
+
+
+def test_price_file_without_a_name_keeps_an_empty_series(spark, scratch_dir):
+    lines = spark.createDataFrame([(1, "_prices.csv", 1, "2020-01-02", "3.5", None), (2, "AB_prices.csv", 1, "2020-01-02", "4", None)],
+                                  "line_id long, file_name string, line_no int, c0 string, c1 string, c2 string")
+    lines.write.parquet(f"{scratch_dir}/price_lines.parquet")
+    assert {r.series for r in qj.ingest_price_files(spark, scratch_dir).collect()} == {"", "AB"}
+
+
+def test_series_results_tell_unknown_from_not_forecast(spark, scratch_dir):
+    # Made-up forecasts: series B is forecast by one model only.
+    at = datetime.datetime(2020, 1, 2)
+    rows = [(1, "one", "A", D(2020, 3, 2), 1.0, 1.5, at), (2, "one", "B", D(2020, 3, 2), 1.0, 1.5, at), (3, "two", "A", D(2020, 3, 3), 1.0, 2.0, at),
+            (4, "two", "C", D(2020, 3, 3), 1.0, None, at)]
+    spark.createDataFrame(rows, "forecast_id long, model_id string, symbol string, target_date date, actual double, predicted double, "
+                                "created_at timestamp").write.parquet(f"{scratch_dir}/forecasts.parquet")
+    assert fr.series_results(spark, scratch_dir, "two", "B").count() == 0
+    assert fr.series_results(spark, scratch_dir, "two", " a ").count() == 1
+    with pytest.raises(ValueError, match="'three'"):
+        fr.series_results(spark, scratch_dir, "three", "A")
+    with pytest.raises(ValueError, match="'C'"):
+        fr.series_results(spark, scratch_dir, "two", "C")
