@@ -130,6 +130,38 @@ def compare_models(usable: DataFrame, a: str = "trees_multi_v1",
         F.when(~few, F.col("va") - F.col("vb")).alias("var_diff"))
 
 
+def gain_by_volatility(usable: DataFrame, a: str = "trees_multi_v1", b: str = "trees_single_v1",
+                       groups: int = 4) -> DataFrame:
+    """Errors of two models over groups of series, from calm (1) to volatile.
+
+    A series' volatility is the sample sd of the changes of model ``a``'s actual between
+    dates that both models forecast; it needs three such dates.  Groups differ in size by
+    one series at most, the larger ones first.
+    """
+    def own(model: str) -> DataFrame:
+        return usable.where(F.col("model_id") == model)
+
+    steps = (own(a).join(own(b).select("series", "date"), ["series", "date"], "left_semi")
+             .select("series", (F.col("actual") - F.lag("actual").over(Window.partitionBy("series").orderBy("date"))).alias("step")))
+    spread = steps.groupBy("series").agg(F.count("step").alias("steps"), F.stddev_samp("step").alias("volatility")).where("steps >= 2")
+    # One row per series, so they can be ranked in one place.
+    ranked = (compare_models(usable, a, b).join(spread, "series")
+              .withColumn("volatility_group", F.ntile(groups).over(Window.orderBy("volatility", "series"))))
+    return ranked.groupBy("volatility_group").agg(
+        F.count(F.lit(1)).alias("series"), F.min("volatility").alias("min_volatility"), F.max("volatility").alias("max_volatility"),
+        *[F.avg(c).alias(c) for c in ("mae_a", "mae_b", "var_a", "var_b")], F.count_if(F.col("mae_a") < F.col("mae_b")).alias("helped"))
+
+
+def replace_models(forecasts: DataFrame, new: DataFrame) -> DataFrame:
+    """The current row of every stored forecast, with all rows of the models in ``new``
+    replaced by it.  Columns are those of the forecasts table, with fresh ids."""
+    kept = latest_forecasts(forecasts).join(new.select("model_id").distinct(), "model_id", "left_anti")
+    both = kept.select("model_id", "series", "date", "actual", "predicted", "created_at").unionByName(
+        new.select("model_id", "series", "date", "actual", "predicted", F.current_timestamp().alias("created_at")))
+    return both.select(F.monotonically_increasing_id().alias("forecast_id"), "model_id", F.col("series").alias("symbol"),
+                       F.col("date").alias("target_date"), "actual", "predicted", "created_at")
+
+
 def with_naive(usable: DataFrame) -> DataFrame:
     """Adds ``naive``: the actual of the previous usable row of the same
     (model, series) in date order, NULL on the first."""

@@ -16,6 +16,8 @@ planner broadcasts them after measuring their size at run time.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +43,39 @@ def clean_quote_panel(quotes: DataFrame) -> DataFrame:
         price.alias("price"), log_price(price).alias("y"))
 
 
+def known_values(quotes: DataFrame, asked: DataFrame, length: int) -> DataFrame:
+    """For each ``(series, date)`` asked, what the panel of the day before held: the date of
+    the series' latest earlier row and up to ``length`` values of y, newest first (``lags``).
+
+    Only deliveries loaded before the date, 00:00 UTC, count.  ``lags`` is shorter where fewer
+    rows are known or one of them has no value.  A series' deliveries meet in one task; there
+    are a few for each trading day.
+    """
+    deliveries = quotes.select(
+        clean_symbol("symbol").alias("series"), F.unix_date("trade_date").alias("day"),
+        F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("loaded"), "quote_id", log_price("close").alias("y"))
+
+    def find(dates: pa.Table, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("day", "ascending"), ("loaded", "ascending"), ("quote_id", "ascending")])
+        day, loaded = rows.column("day").to_numpy(), rows.column("loaded").to_numpy()
+        value = rows.column("y").to_numpy()
+        lags, known = [], []
+        for date in dates.column("day").to_pylist():
+            # The last delivery in time of each earlier day, newest day first.
+            ready = np.flatnonzero(loaded[:np.searchsorted(day, date)] < date * 86_400_000_000)
+            newest = ready[np.diff(day[ready], append=date) > 0][::-1][:length]
+            known.append(int(day[newest[0]]) if len(newest) else None)
+            values = value[newest]
+            lags.append(values[:len(values) if np.isfinite(values).all() else 0].tolist())
+        return pa.table({"series": dates.column("series"), "day": dates.column("day"),
+                         "known": pa.array(known, pa.int32()), "lags": pa.array(lags, pa.list_(pa.float64()))})
+
+    wanted = asked.select("series", F.unix_date("date").alias("day"))
+    found = wanted.groupBy("series").cogroup(deliveries.groupBy("series")).applyInArrow(
+        find, "series string, day int, known int, lags array<double>")
+    return found.select("series", F.date_from_unix_date("day").alias("date"), F.date_from_unix_date("known").alias("known_date"), "lags")
+
+
 def write_panel(panel: DataFrame, path: str) -> None:
     """Write the panel as Parquet partitioned by series, dates ascending within
     each file.  Rows of one series go to one task (a series holds at most one

@@ -50,6 +50,11 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     return ev.compare_models(_usable(spark, folder), "trees_multi_v1", "trees_single_v1")
 
 
+def gain_by_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Multi-task against single-task trees over four groups of series, from calm to volatile."""
+    return ev.gain_by_volatility(_usable(spark, folder), "trees_multi_v1", "trees_single_v1")
+
+
 def naive_echo_report(spark: SparkSession, folder: str) -> DataFrame:
     """Model error against the naive forecast, and distance from it."""
     return ev.naive_echo_report(_usable(spark, folder))
@@ -169,6 +174,22 @@ SELECT series, count(*) AS rows, avg(abs(ea)) AS mae_a, avg(abs(eb)) AS mae_b,
 FROM both_ GROUP BY series
 """
 
+GAIN_BY_VOLATILITY_SQL = USABLE_FORECASTS_SQL + """
+, both_ AS (
+  SELECT a.series, a.date, a.error AS ea, b.error AS eb,
+         a.actual - lag(a.actual) OVER (PARTITION BY a.series ORDER BY a.date) AS step
+  FROM usable a JOIN usable b ON a.series = b.series AND a.date = b.date
+  WHERE a.model_id = 'trees_multi_v1' AND b.model_id = 'trees_single_v1'),
+s AS (SELECT series, avg(abs(ea)) AS mae_a, avg(abs(eb)) AS mae_b, var_samp(ea) AS var_a, var_samp(eb) AS var_b,
+             stddev_samp(step) AS volatility
+      FROM both_ GROUP BY series HAVING count(*) >= 3),
+g AS (SELECT *, ntile(4) OVER (ORDER BY volatility, series COLLATE "C") AS volatility_group FROM s)
+SELECT CAST(volatility_group AS INTEGER) AS volatility_group, count(*) AS series, min(volatility) AS min_volatility,
+       max(volatility) AS max_volatility, avg(mae_a) AS mae_a, avg(mae_b) AS mae_b, avg(var_a) AS var_a, avg(var_b) AS var_b,
+       CAST(sum(CASE WHEN mae_a < mae_b THEN 1 ELSE 0 END) AS BIGINT) AS helped
+FROM g GROUP BY volatility_group
+"""
+
 NAIVE_ECHO_REPORT_SQL = USABLE_FORECASTS_SQL + """
 , n AS (
   SELECT *, lag(actual) OVER (PARTITION BY model_id, series ORDER BY date) AS naive FROM usable)

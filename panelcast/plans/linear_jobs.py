@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators import evaluate as ev
 from ..operators import linear as ln
+from ..operators import panel as pn
 from ..operators import splits as sp
-from ..session import ship_package
+from ..session import scratch_path, ship_package
+from ..sources.tables import load, table_path
 from .kept import kept
 from .lag_jobs import LAGS, TEST_FRACTION, build_lag_table
 from .quote_jobs import kept_panel
@@ -68,6 +71,13 @@ def _saved_pooled(spark: SparkSession, folder: str, name: str, penalty: float, s
     return row["intercept"], row["weights"]
 
 
+def _backtest_model(spark: SparkSession, folder: str, penalty: float) -> tuple[float, list[float]]:
+    """The pooled model of the training dates."""
+    split = sp.holdout_by_date(build_lag_table(spark, folder), TEST_FRACTION)
+    train_dates = split.where("split = 'train'").select("date").distinct()
+    return _saved_pooled(spark, folder, "linear_pooled", penalty, sp.filter_by_dates(_sums_by_date(spark, folder), train_dates))
+
+
 def linear_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Every test row of a series with training rows: its value, the forecasts of
     the pooled model, of the series' own model and of the naive one.
@@ -76,9 +86,7 @@ def linear_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """
     penalty = chosen_penalty(linear_search(spark, folder))
     split = sp.holdout_by_date(build_lag_table(spark, folder), TEST_FRACTION)
-    train_dates = split.where("split = 'train'").select("date").distinct()
-    intercept, weights = _saved_pooled(spark, folder, "linear_pooled", penalty,
-                                       sp.filter_by_dates(_sums_by_date(spark, folder), train_dates))
+    intercept, weights = _backtest_model(spark, folder, penalty)
     single = kept(spark, "linear_single", folder, ["quotes"], {"lags": LAGS, "penalty": penalty},
                   lambda: ln.fit_groups(ln.product_sums(ln.change_rows(split.where("split = 'train'")), "series"), "series", [penalty]))
     rows = ln.change_rows(split.where("split = 'test'")).join(single.select("series", "intercept", "weights"), "series")
@@ -98,6 +106,48 @@ def linear_gain(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("gain", F.col("mae_single") - F.col("mae_pooled")))
 
 
+def in_time_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The pooled backtest beside the same model's forecasts from what had been delivered
+    before each forecast date: how far late and revised closes flatter a backtest.
+
+    ``in_time`` is NULL where fewer than 60 closes were known or one of them has no value.
+    The mean errors of both, over the rows that have both, are kept as ``in_time_errors``.
+    """
+    def backtest() -> DataFrame:
+        rows = linear_backtest(spark, folder).select("series", "date", "actual", "pooled", "penalty")
+        first = rows.first()
+        if first is None:
+            return rows.select("series", "date", "actual", "pooled", F.lit(None).cast("double").alias("in_time"),
+                               F.lit(None).cast("date").alias("known_date"))
+        intercept, weights = _backtest_model(spark, folder, first["penalty"])
+        known = pn.known_values(load(spark, folder, "quotes"), rows.select("series", "date"), LAGS)
+        x = F.zip_with(F.slice("lags", 1, LAGS - 1), F.slice("lags", 2, LAGS - 1), lambda a, b: a - b)
+        known = known.withColumn("x", x).withColumn("lag_1", F.get("lags", F.lit(0)))
+        value = ln.forecast(F.lit(intercept), F.array(*map(F.lit, weights)))
+        return rows.join(known, ["series", "date"], "left").select(
+            "series", "date", "actual", "pooled", F.when(F.size("lags") == LAGS, value).alias("in_time"), "known_date")
+
+    found = kept(spark, "in_time_backtest", folder, ["quotes"], {"lags": LAGS, "penalties": PENALTIES}, backtest)
+    kept(spark, "in_time_errors", folder, ["quotes"], {"lags": LAGS, "penalties": PENALTIES}, lambda: found.where(
+        "in_time is not null and pooled is not null").agg(F.count(F.lit(1)).alias("rows"), *[
+            F.avg(F.abs(F.col("actual") - F.col(c))).alias(f"mae_{c}") for c in ("pooled", "in_time")]))
+    return found
+
+
+def publish_backtest(spark: SparkSession, folder: str, pooled: str = "linear_multi_v1", single: str = "linear_single_v1") -> DataFrame:
+    """Stored forecasts with those of the linear backtest in place of all rows of the two models.
+
+    The result is written as a ``forecasts`` table in a folder of its own, which every
+    error report can read, and returned by model, series and date.
+    """
+    new = linear_backtest(spark, folder).select("series", "date", "actual", F.explode(F.create_map(
+        F.lit(pooled), "pooled", F.lit(single), "single")).alias("model_id", "predicted"))
+    path = scratch_path(spark, "published")
+    ev.replace_models(load(spark, folder, "forecasts"), new).write.parquet(table_path(path, "forecasts"))
+    return load(spark, path, "forecasts").select("model_id", F.col("symbol").alias("series"), F.col("target_date").alias("date"),
+                                                 "actual", "predicted")
+
+
 def next_close_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The next log close of every series whose latest 60 rows all have a value,
     by one model of the whole lag table.  The weights are kept with their penalty."""

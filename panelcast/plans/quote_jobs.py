@@ -105,6 +105,16 @@ def ingest_price_files(spark: SparkSession, folder: str) -> DataFrame:
             .select("file_name", "line_no", F.coalesce("series", F.lit("")).alias("series"), "date", "price", "y"))
 
 
+def reconcile_price_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Per downloaded price file: dates shared with the vendor feed, closes that differ and
+    dates that either lacks.  Those dates are kept as the table ``price_differences``."""
+    lines = load(spark, folder, "price_lines")
+    compared = kept(spark, "price_comparison", folder, ["price_lines", "quotes"], {},
+                    lambda: pf.compare_with_feed(lines, kept_panel(spark, folder)))
+    kept(spark, "price_differences", folder, ["price_lines", "quotes"], {}, lambda: compared.where("state != 'equal'"))
+    return pf.reconciliation(lines, compared)
+
+
 def resolve_series_files(spark: SparkSession, folder: str) -> DataFrame:
     """Price file of every requested ticker, matched ignoring case."""
     return pf.resolve_series_files(load(spark, folder, "catalog"),
@@ -118,6 +128,36 @@ def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # Portable SQL of the same jobs.
 
+RECONCILE_PRICE_FILES_SQL = r"""
+WITH q AS (
+  SELECT upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS series, trade_date AS date,
+         arg_max_null(close, (loaded_at, quote_id)) AS close
+  FROM quotes GROUP BY 1, 2),
+feed AS (SELECT series, date, CASE WHEN isfinite(close) THEN close END AS price FROM q),
+files AS (
+  SELECT DISTINCT file_name, upper(trim(CASE WHEN contains(file_name, '_') THEN split_part(file_name, '_', 1)
+                                             ELSE regexp_replace(file_name, '\.[^.]*$', '') END)) AS series
+  FROM price_lines WHERE lower(file_name) LIKE '%.csv'),
+d AS (
+  SELECT file_name, line_no, TRY_CAST(trim(c0, E' \t\n\r\f\v') AS DATE) AS date, TRY_CAST(trim(c1, E' \t\n\r\f\v') AS DOUBLE) AS price
+  FROM price_lines
+  WHERE lower(file_name) LIKE '%.csv' AND regexp_full_match(trim(c0, E' \t\n\r\f\v'), '\d{4}-\d{2}-\d{2}')),
+own AS (
+  SELECT file_name, date, CASE WHEN isfinite(price) THEN price END AS price FROM d WHERE date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY file_name, date ORDER BY line_no DESC) = 1),
+known AS (SELECT f.file_name, e.date, e.price FROM files f JOIN feed e USING (series)),
+c AS (
+  SELECT coalesce(o.file_name, k.file_name) AS file_name, o.date IS NOT NULL AS in_file, k.date IS NOT NULL AS in_feed,
+         o.price IS DISTINCT FROM k.price AS differs,
+         CASE WHEN o.price > 0 AND k.price > 0 THEN abs(ln(o.price) - ln(k.price)) END AS gap
+  FROM own o FULL JOIN known k ON o.file_name = k.file_name AND o.date = k.date)
+SELECT f.file_name, f.series, count(*) FILTER (WHERE in_file AND in_feed) AS shared,
+       count(*) FILTER (WHERE in_file AND in_feed AND differs) AS differing,
+       count(*) FILTER (WHERE in_file AND NOT in_feed) AS file_only,
+       count(*) FILTER (WHERE in_feed AND NOT in_file) AS feed_only, max(gap) AS max_gap
+FROM files f LEFT JOIN c USING (file_name) GROUP BY 1, 2
+"""
+
 CLEAN_QUOTE_PANEL_SQL = r"""
 WITH panel AS (
   SELECT upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS series, trade_date AS date,

@@ -17,6 +17,7 @@ CASES = [
     (fr.monthly_summary, fr.MONTHLY_SUMMARY_SQL, ["model_id", "series", "month"]),
     (fr.error_band, fr.ERROR_BAND_SQL, ["model_id", "series", "date"]),
     (fr.compare_models, fr.COMPARE_MODELS_SQL, ["series"]),
+    (fr.gain_by_volatility, fr.GAIN_BY_VOLATILITY_SQL, ["volatility_group"]),
     (fr.naive_echo_report, fr.NAIVE_ECHO_REPORT_SQL, ["model_id", "series"]),
     (fr.collapse_report, fr.COLLAPSE_REPORT_SQL, ["model_id", "series"]),
     (fr.bias_coverage, fr.BIAS_COVERAGE_SQL, ["model_id", "series"]),

@@ -7,12 +7,16 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from panelcast.operators import evaluate as ev
 from panelcast.operators import features as ft
+from panelcast.operators import panel as pn
 from panelcast.operators import splits as sp
 from panelcast.plans import lag_jobs as lj
 from panelcast.plans import linear_jobs as li
 from panelcast.plans import quote_jobs as qj
+from panelcast.sources.tables import load
 from tests.conftest import data_root
 
 
@@ -85,3 +89,41 @@ def test_training_matrix(spark, case):
     assert found.task_id.tolist() == [names[s] for s in found.series]
     assert np.array_equal(np.stack(found.features), plain[ft.lag_columns(60)].to_numpy())
     assert np.allclose(np.stack(found.features32), plain[ft.lag_columns(60)].to_numpy(), rtol=1e-6)
+
+
+def test_in_time_backtest_knows_only_what_was_delivered(spark, case):
+    """Against the clean panel of the quotes loaded before each date; every 29th row."""
+    folder, *_ = case
+    found = li.in_time_backtest(spark, folder).toPandas()
+    backtest = li.linear_backtest(spark, folder).toPandas()
+    assert len(found) == len(backtest)
+    quotes = load(spark, folder, "quotes")
+    intercept, weights = li._backtest_model(spark, folder, backtest.penalty[0])
+    for day in sorted(found.date.unique())[::29]:
+        panel = pn.clean_quote_panel(quotes.where(F.col("loaded_at") < F.lit(str(day)).cast("timestamp"))).where(
+            F.col("date") < F.lit(str(day)).cast("date")).toPandas().sort_values("date")
+        for row in found[found.date == day].itertuples():
+            own = panel[panel.series == row.series]
+            assert (row.known_date if len(own) else None) == (own.date.iloc[-1] if len(own) else None)
+            lags = own.y.to_numpy(float)[::-1][:60]
+            if len(lags) < 60 or np.isnan(lags).any():
+                assert np.isnan(row.in_time)
+            else:
+                assert np.isclose(row.in_time, lags[0] + intercept + (lags[:-1] - lags[1:]) @ np.array(weights))
+
+
+def test_published_backtest_replaces_its_models_only(spark, case, scratch_dir):
+    folder, *_ = case
+    first = li.publish_backtest(spark, folder, "trees_multi_v1", "new_model")
+    backtest = li.linear_backtest(spark, folder)
+    assert first.where("model_id in ('trees_multi_v1', 'new_model')").count() == 2 * backtest.count()
+    stored = ev.latest_forecasts(load(spark, folder, "forecasts")).where("model_id != 'trees_multi_v1'")
+    columns = ["model_id", "series", "date", "actual", "predicted"]
+    others = first.where("model_id not in ('trees_multi_v1', 'new_model')")
+    assert others.select(columns).exceptAll(stored.select(columns)).isEmpty() and others.count() == stored.count()
+    # Published once more over its own result, nothing changes.
+    new = backtest.select(F.lit("new_model").alias("model_id"), "series", "date", "actual", F.col("single").alias("predicted"))
+    table = ev.replace_models(ev.replace_models(load(spark, folder, "forecasts"), new), new)
+    assert table.columns == load(spark, folder, "forecasts").columns
+    assert table.where("model_id = 'new_model'").count() == backtest.count()
+    assert table.select("forecast_id").distinct().count() == table.count()

@@ -22,6 +22,7 @@ CASES = [
     (qj.cohort_comovement, qj.COHORT_COMOVEMENT_SQL, ["cohort", "series"]),
     (qj.write_price_files, qj.WRITE_PRICE_FILES_SQL, ["series"]),
     (qj.ingest_price_files, qj.INGEST_PRICE_FILES_SQL, ["file_name", "line_no"]),
+    (qj.reconcile_price_files, qj.RECONCILE_PRICE_FILES_SQL, ["file_name"]),
     (qj.resolve_series_files, qj.RESOLVE_SERIES_FILES_SQL, ["entry_id"]),
     (qj.ingest_report, qj.INGEST_REPORT_SQL, ["entry_id"]),
 ]
