@@ -92,14 +92,18 @@ def align_outer(panel: DataFrame, manifest: DataFrame) -> DataFrame:
     return sized.select("cohort", "date", _values(F.concat("found", empty)).alias("ys"))
 
 
-def align_complete(panel: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Aligned rows of the dates with a value for every series of the cohort.
-    Dates are counted first; only complete ones get a vector."""
+def complete_rows(panel: DataFrame, manifest: DataFrame) -> DataFrame:
+    """``(series, date, y, cohort, pos)`` on the dates with a value for every series of the cohort."""
     rows = _manifest_rows(panel, manifest).where(F.col("y").isNotNull())
     full = (rows.groupBy("cohort", "date").agg(F.count(F.lit(1)).cast("int").alias("d"))
             .join(manifest_sizes(manifest), ["cohort", "d"]).select("cohort", "date"))
-    return (rows.join(full, ["cohort", "date"]).groupBy("cohort", "date")
-            .agg(_values(F.collect_list(F.struct("pos", "y"))).alias("ys")))
+    return rows.join(full, ["cohort", "date"])
+
+
+def align_complete(panel: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Aligned rows of the dates with a value for every series of the cohort.
+    Dates are counted first; only complete ones get a vector."""
+    return complete_rows(panel, manifest).groupBy("cohort", "date").agg(_values(F.collect_list(F.struct("pos", "y"))).alias("ys"))
 
 
 def panel_samples(aligned: DataFrame, length: int = 60, train_fraction: float = 0.6,

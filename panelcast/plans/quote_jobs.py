@@ -76,15 +76,20 @@ def series_manifest(spark: SparkSession, folder: str) -> DataFrame:
                 lambda: pn.series_manifest(kept_panel(spark, folder), load(spark, folder, "catalog")))
 
 
-def cohort_comovement(spark: SparkSession, folder: str) -> DataFrame:
-    """How closely each series moves with the rest of its cohort, over the request
-    lists and the sectors: which cohorts are worth a shared model."""
+def full_panel(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The clean panel and the manifest over the request lists and the sectors."""
     def both(name: str) -> DataFrame:
         return load(spark, folder, name).unionByName(load(spark, folder, f"sector_{name}"))
 
     panel = kept(spark, "full_panel", folder, ["quotes", "sector_quotes"], {},
                  lambda: pn.clean_quote_panel(both("quotes")))
-    return pn.cohort_comovement(panel, pn.series_manifest(panel, both("catalog")))
+    return panel, pn.series_manifest(panel, both("catalog"))
+
+
+def cohort_comovement(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely each series moves with the rest of its cohort, over the request
+    lists and the sectors: which cohorts are worth a shared model."""
+    return pn.cohort_comovement(*full_panel(spark, folder))
 
 
 def write_price_files(spark: SparkSession, folder: str) -> DataFrame:
