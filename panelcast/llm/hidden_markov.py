@@ -4,8 +4,9 @@ The model writes a text word by word: a latent state picks each word and the nex
 state.  Every word of the corpus has a probability of its own in each state.  Texts
 are dealt to parts of bounded size, which number their own words; what is known of a
 word is joined to the parts that use it, so no process ever holds the whole
-vocabulary.  Baum-Welch passes add up expected counts by word across the parts.  The
-scaled forward recursion gives a text's exact probability.
+vocabulary.  Baum-Welch passes add up expected counts by word across the parts; words
+that only one part has stay in it.  The scaled forward recursion gives a text's exact
+probability.
 """
 
 from __future__ import annotations
@@ -17,17 +18,21 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
-from panelcast.session import scratch_path
+from panelcast.session import free_shuffles, remove_folder, scratch_path
 
 #: Tokens after which a part of the corpus is closed.
-PART = 1 << 20
+PART = 1 << 22
 #: Words of a training sequence; longer texts teach in pieces.
 PIECE = 64
 SMOOTHING = 0.1
 #: Share of a word's overall chance that it keeps in every state.
 KEPT = 0.02
+#: A word's occurrences are shared out among the states in steps of this fraction.
+STEPS = 32767
+#: Characters taken of a text for the first guess.
+GLIMPSE = 5000
 
 
 @dataclass
@@ -166,6 +171,10 @@ def _numbered(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(number, f"part bigint, key {kind}, learn boolean, ids binary, words array<struct<word:string,n:bigint>>")
 
 
+#: The part and number by which a word of several parts is known.
+WORD = "struct<part:bigint,number:int>"
+
+
 @dataclass
 class Totals:
     """Chances of states, expected tokens of each state, and number of tokens and of kinds of words learned."""
@@ -183,7 +192,7 @@ class Totals:
     def chain(self, words: pa.Table) -> tuple[Chain, np.ndarray]:
         """The model of a part's words, and how often each was learned."""
         n = words["n"].to_numpy().astype(float)
-        expected = np.stack([words[f"s{k}"].to_numpy() for k in range(len(self.states))], 1).astype(float)
+        expected = n[:, None] * np.stack([words[f"s{k}"].to_numpy() for k in range(len(self.states))], 1) / STEPS
         # As if every state had written all tokens: its chances add up to one, and an unseen word has its base chance.
         alike = expected * (self.tokens / np.maximum(self.states, 1e-9))
         return Chain(self.start, self.step, self.base((1 - KEPT) * alike + KEPT * n[:, None])), n
@@ -213,23 +222,32 @@ def _improved(texts: DataFrame, words: DataFrame, totals: Totals, path: str) ->
         for pieces, sizes in _pieces(_numbers(own["ids"])):
             a, b, c = chain.expected(pieces, sizes)
             start, step, found = start + a, step + b, found + c
-        # Numbers below zero hold the counts of states: all tokens, the first ones, then steps from each.
-        values = np.concatenate([found, found.sum(0)[None], start[None], step]).astype(np.float32)
-        more = np.arange(-1, -3 - states, -1)
-        return pa.table({"part": np.r_[known["part"], np.repeat(known["part"][0].as_py(), len(more))],
-                         "number": np.r_[known["number"], more].astype(np.int32), "word": np.r_[known["word"], more],
-                         "n": np.r_[known["n"], 0 * more], **{c: values[:, k] for k, c in enumerate(names)}})
-
-    kind = "part bigint, number int, word bigint, n bigint, " + ", ".join(f"{c} float" for c in names)
+        here = found.sum(1)
+        shares = np.rint(found / np.maximum(here, 1e-9)[:, None] * STEPS).astype(np.int16)
+        # One more row for the counts of states: all tokens, the first ones, then steps from each.
+        sums = np.concatenate([found.sum(0), start, step.ravel()])
+
+        def column(values: pa.Array | pa.ChunkedArray, more: list) -> pa.ChunkedArray:
+            return pa.chunked_array([*(values.chunks if isinstance(values, pa.ChunkedArray) else [values]), pa.array(more, values.type)])
+
+        return pa.table({
+            **{c: column(known[c], [value]) for c, value in (("part", known["part"][0].as_py()), ("number", -1), ("word", None), ("n", 0))},
+            "here": column(pa.array(np.rint(here), pa.int64()), [0]), **{c: column(pa.array(shares[:, k]), [0]) for k, c in enumerate(names)},
+            "sums": column(pa.nulls(len(known), pa.list_(pa.float64())), [sums])})
+
+    kind = f"part bigint, number int, word {WORD}, n bigint, here bigint, " + ", ".join(f"{c} smallint" for c in names) + ", sums array<double>"
     (texts.where("learn").select("part", "ids").groupBy("part").cogroup(words.groupBy("part"))
      .applyInArrow(expect, kind).write.parquet(path))
     saved = words.sparkSession.read.schema(kind).parquet(path)
-    rows = saved.where("number < 0").groupBy("number").agg(*[F.sum(c) for c in names]).orderBy(F.desc("number")).collect()
-    full = np.array([r[1:] for r in rows], float)
+    rows = saved.where("number < 0").select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col")).orderBy("pos").collect()
+    full = np.array([r[1] for r in rows]).reshape(-1, states)
     start, step = full[1] + SMOOTHING, full[2:] + SMOOTHING
-    by_word = Window.partitionBy("word")
-    return (saved.where("number >= 0").withColumns({c: F.sum(c).over(by_word).cast("float") for c in names}),
-            Totals(start / start.sum(), step / step.sum(1, keepdims=True), full[0], totals.tokens, totals.kinds))
+    columns = ["part", "number", "word", "n"]
+    own, shared = (saved.where(f"number >= 0 and word is {which}") for which in ("null", "not null"))
+    added = shared.groupBy("word").agg(*[F.sum(F.col("here") * F.col(c)).alias(f"sum_{c}") for c in names])
+    shared = shared.select(columns).join(added, "word").select(
+        *columns, *[F.round(F.col(f"sum_{c}") / F.greatest("n", F.lit(1))).cast("smallint").alias(c) for c in names])
+    return own.select(*columns, *names).unionByName(shared), Totals(start / start.sum(), step / step.sum(1, keepdims=True), full[0], totals.tokens, totals.kinds)
 
 
 def score(documents: DataFrame, learn: str, key: str = "doc_id", text: str = "text", states: int = 4,
@@ -250,26 +268,32 @@ def score(documents: DataFrame, learn: str, key: str = "doc_id", text: str = "te
 
     # A bounded sample finds the states' first shape; the passes over all texts then give the counts.
     share = 2000 / max(1, texts.where("learn").count())
-    sample = plain.where("learn").where(F.rand(5) < share).select("text").limit(4000).collect()
+    begin = (F.rand(6) * F.greatest(F.length("text") - GLIMPSE, F.lit(0))).cast("int") + 1
+    sample = plain.where("learn").where(F.rand(5) < share).select(F.substring("text", begin, F.lit(GLIMPSE))).limit(4000).collect()
     chain, known, guess = _first_guess([r[0] for r in sample], states)
     overall = guess.sum(0) / guess.sum()
     guess = (guess + overall) / (guess.sum(1, keepdims=True) + 1)
     names = [f"s{k}" for k in range(states)]
-    guessed = spark.createDataFrame(pa.table({"word": list(known), **{c: guess[:, k] for k, c in enumerate(names)}}))
-
-    by_word = Window.partitionBy("word")
-    (saved.where("words is not null").select("part", F.posexplode("words").alias("number", "use"))
-     .select("part", "number", "use.word", "use.n", F.monotonically_increasing_id().alias("place"))
-     .withColumns({"n": F.sum("n").over(by_word), "name": F.min("place").over(by_word)})
-     .join(F.broadcast(guessed), "word", "left")
-     .select("part", "number", F.col("name").alias("word"), "n", (F.col("place") == F.col("name")).alias("first"),
-             *[(F.col("n") * F.coalesce(c, F.lit(float(overall[k])))).cast("float").alias(c) for k, c in enumerate(names)])
-     .write.parquet(f"{folder}/words"))
-    words = spark.read.parquet(f"{folder}/words")
-    tokens, kinds = words.where("first and n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    words, totals = words.drop("first"), Totals(chain.start, chain.step, overall * tokens, tokens, kinds)
-    for number in range(passes if tokens else 0):
-        words, totals = _improved(texts, words, totals, f"{folder}/expected-{number}")
+    guessed = spark.createDataFrame(pa.table({"text": list(known), **{c: guess[:, k] for k, c in enumerate(names)}}))
+
+    uses = (saved.where("words is not null").select("part", F.posexplode("words").alias("number", "use"))
+            .select("part", "number", F.col("use.word").alias("text"), "use.n"))
+    # A word is named by the first place that has it; words of one part alone need no name.
+    found = uses.groupBy("text").agg(F.sum("n").alias("n"), F.count("*").alias("parts"), F.min(F.struct("part", "number")).alias("word"))
+    with free_shuffles(spark):
+        (uses.drop("n").join(found, "text").join(F.broadcast(guessed), "text", "left")
+         .select("part", "number", F.when(F.col("parts") > 1, F.col("word")).alias("word"), "n",
+                 (F.struct("part", "number") == F.col("word")).alias("first"),
+                 *[F.round(STEPS * F.coalesce(c, F.lit(float(overall[k])))).cast("smallint").alias(c) for k, c in enumerate(names)])
+         .write.parquet(f"{folder}/words"))
+        words = spark.read.parquet(f"{folder}/words")
+        tokens, kinds = words.where("first and n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        words, totals = words.drop("first"), Totals(chain.start, chain.step, overall * tokens, tokens, kinds)
+        last = f"{folder}/words"
+        for number in range(passes if tokens else 0):
+            words, totals = _improved(texts, words, totals, f"{folder}/expected-{number}")
+            remove_folder(spark, last)
+            last = f"{folder}/expected-{number}"
 
     def value(own: pa.Table, known: pa.Table) -> pa.Table:
         model, n = totals.chain(known.sort_by("number"))
