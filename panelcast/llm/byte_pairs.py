@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import BinaryType, BooleanType, StringType, StructField, StructType
 
-from panelcast.llm.columns import text_function
+from panelcast.llm.columns import text_function, unused
 
 #: How the vocabulary's texts are split into words before encoding.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -215,8 +215,9 @@ def encode_exactly(documents: DataFrame, vocabulary: str | None = None, text: st
         return one
 
     kind = StructType([StructField("tokens", BinaryType()), StructField("round_trip", BooleanType())])
-    coded = documents.withColumn("_coded", text_function(kind, start)(F.col(text)))
-    return coded.withColumns({"tokens": F.col("_coded.tokens"), "round_trip": F.col("_coded.round_trip")}).drop("_coded")
+    name = unused(documents, "_coded")
+    coded = documents.withColumn(name, text_function(kind, start)(F.col(text)))
+    return coded.withColumns({"tokens": F.col(f"{name}.tokens"), "round_trip": F.col(f"{name}.round_trip")}).drop(name)
 
 
 def decode_tokens(documents: DataFrame, vocabulary: str | None = None, tokens: str = "tokens") -> DataFrame:

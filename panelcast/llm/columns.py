@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
@@ -48,3 +48,17 @@ def text_function(kind: DataType, start: Callable[[], Callable],
 def held_out(key: str, parts: int, part: int) -> Column:
     """True where crc32 of the key as text leaves remainder ``part``; false for a null key."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % parts == part, F.lit(False))
+
+
+def unused(documents: DataFrame, name: str) -> str:
+    """``name``, with more underscores as long as the documents have such a column."""
+    taken = {column.lower() for column in documents.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def excerpt(text: str, longest: int, seed: int) -> Column:
+    """Up to ``longest`` characters of a text, from a random place where it is longer."""
+    spare = F.greatest(F.length(text) - longest, F.lit(0))
+    return F.substring(text, (F.rand(seed) * (spare + 1)).cast("int") + 1, F.lit(longest))

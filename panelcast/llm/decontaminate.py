@@ -13,7 +13,7 @@ import ahocorasick
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from panelcast.llm.columns import text_function
+from panelcast.llm.columns import text_function, unused
 from panelcast.session import scratch_path
 
 WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
@@ -96,7 +96,7 @@ def mark_passages(documents: DataFrame, benchmark: DataFrame, text: str = "text"
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = -(-total // most_characters) or 1
     folder = scratch_path(spark, "decontamination")
-    found = [f"_found_{part}" for part in range(passes)]
+    found, all_spans = [unused(documents, f"_found_{part}") for part in range(passes)], unused(documents, "_spans")
     for part, column in enumerate(found):
         some = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == part).collect()
         held = spark.sparkContext.broadcast(Windows([(r["item"], r["text"]) for r in some], window))
@@ -111,9 +111,9 @@ def mark_passages(documents: DataFrame, benchmark: DataFrame, text: str = "text"
             documents = spark.read.parquet(f"{folder}/{part}")
     spans = F.col(f"{found[0]}.spans")
     if passes > 1:
-        documents = documents.withColumn("_spans", F.flatten(F.array(*[f"{c}.spans" for c in found])))
-        spans = F.expr(MERGED.format(spans="_spans"))
+        documents = documents.withColumn(all_spans, F.flatten(F.array(*[f"{c}.spans" for c in found])))
+        spans = F.expr(MERGED.format(spans=all_spans))
     return documents.withColumns({
         "n_words": F.col(f"{found[0]}.n_words"), "passages": spans,
         "passage_items": F.array_sort(F.array_distinct(F.flatten(F.array(*[f"{c}.items" for c in found])))),
-    }).drop("_spans", *found)
+    }).drop(*found, *([all_spans] if passes > 1 else []))

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
+from panelcast.llm.columns import excerpt
 from panelcast.session import free_shuffles, remove_folder, scratch_path
 
 #: Tokens after which a part of the corpus is closed.
@@ -268,8 +269,7 @@ def score(documents: DataFrame, learn: str, key: str = "doc_id", text: str = "te
 
     # A bounded sample finds the states' first shape; the passes over all texts then give the counts.
     share = 2000 / max(1, texts.where("learn").count())
-    begin = (F.rand(6) * F.greatest(F.length("text") - GLIMPSE, F.lit(0))).cast("int") + 1
-    sample = plain.where("learn").where(F.rand(5) < share).select(F.substring("text", begin, F.lit(GLIMPSE))).limit(4000).collect()
+    sample = plain.where("learn").where(F.rand(5) < share).select(excerpt("text", GLIMPSE, 6)).limit(4000).collect()
     chain, known, guess = _first_guess([r[0] for r in sample], states)
     overall = guess.sum(0) / guess.sum()
     guess = (guess + overall) / (guess.sum(1, keepdims=True) + 1)

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from panelcast.llm.columns import text_function
+from panelcast.llm.columns import excerpt, text_function, unused
 
 UNKNOWN = "und"
 BUCKET_BITS = 16
@@ -145,8 +145,8 @@ def train(documents: DataFrame, text: str = "text", language: str = "lang",
           per_language: int = 400, longest: int = 20_000) -> LanguageModel:
     """Fit on about ``per_language`` labelled texts of each language.
 
-    The sample is the only thing that reaches the driver: texts of at most
-    ``longest`` characters, drawn at random over the whole table.  Rows without a
+    The sample is the only thing that reaches the driver: texts drawn at random over
+    the whole table, of longer ones an excerpt of ``longest`` characters.  Rows without a
     text or a language teach nothing; a table without any gives a model that
     knows no language.
     """
@@ -156,7 +156,7 @@ def train(documents: DataFrame, text: str = "text", language: str = "lang",
     share = F.lit(0.0)
     for row in known:
         share = F.when(F.col("language") == row["language"], min(1.0, per_language / row["count"])).otherwise(share)
-    drawn = (labelled.where(F.length("text") <= longest).where(F.rand(11) < share)
+    drawn = (labelled.where(F.rand(11) < share).select(excerpt("text", longest, 12).alias("text"), "language")
              .limit(2 * per_language * max(1, len(known))).collect())
     drawn.sort(key=lambda r: (r["language"], r["text"]))
     order = np.random.default_rng(3).permutation(len(drawn))
@@ -186,8 +186,9 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text") ->
         return one
 
     kind = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    found = documents.withColumn("_language", text_function(kind, start)(F.col(text)))
+    name = unused(documents, "_language")
+    found = documents.withColumn(name, text_function(kind, start)(F.col(text)))
     return found.withColumns({
-        "lang_pred": F.col("_language.lang_pred"), "score": F.col("_language.score"),
-        "accepted": (F.col("_language.lang_pred") != UNKNOWN) & (F.col("_language.score") >= model.threshold),
-    }).drop("_language")
+        "lang_pred": F.col(f"{name}.lang_pred"), "score": F.col(f"{name}.score"),
+        "accepted": (F.col(f"{name}.lang_pred") != UNKNOWN) & (F.col(f"{name}.score") >= model.threshold),
+    }).drop(name)

@@ -16,7 +16,7 @@ from math import ceil
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from panelcast.llm.columns import text_function
+from panelcast.llm.columns import text_function, unused
 from panelcast.llm.decontaminate import normal_words
 
 
@@ -123,5 +123,6 @@ def find_licenses(documents: DataFrame, templates: tuple[Template, ...] = TEMPLA
             return len(own), [(p.label, at, share, p.exact) for p in patterns for at, share in p.matches(own, present)]
         return one
 
-    found = documents.withColumn("_found", text_function(MATCHES, start, binary=True)(F.col(text)))
-    return found.withColumns({"n_words": F.col("_found.n_words"), "licenses": F.col("_found.matches")}).drop("_found")
+    name = unused(documents, "_found")
+    found = documents.withColumn(name, text_function(MATCHES, start, binary=True)(F.col(text)))
+    return found.withColumns({"n_words": F.col(f"{name}.n_words"), "licenses": F.col(f"{name}.matches")}).drop(name)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import DoubleType
 
 from panelcast.llm import style
-from panelcast.llm.columns import text_function
+from panelcast.llm.columns import excerpt, text_function
 
 
 def _chance(scores: np.ndarray) -> np.ndarray:
@@ -46,14 +46,15 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     """Fit on up to ``examples`` good texts and twice as many drawn from all documents.
 
     The prior is the share of good ones among the labelled documents.  These
-    samples, of texts up to ``longest`` characters, are all that reaches the driver.
+    samples, of longer texts an excerpt of ``longest`` characters, are all that reaches the driver.
     """
     good = [t for t, value in style.labelled_sample(documents, labels, key, text, label, examples, longest) if value]
     known = labels.where(F.col(label).isin(0, 1)).agg(F.count("*").alias("n"), F.sum(label).alias("good")).first()
     prior = ((known["good"] or 0) + 1) / (known["n"] + 2)
-    short = documents.where(F.length(text) <= longest).select(text)
-    share = min(1.0, 2.2 * examples / max(1, documents.count()))
-    drawn = short.where(F.rand(17) < share).limit(2 * examples).collect()
+    texts = documents.where(F.col(text).isNotNull())
+    share = min(1.0, 2 * examples / max(1, texts.count()))
+    # The limit only guards the driver: a fair draw stays far below it.
+    drawn = texts.where(F.rand(17) < share).select(excerpt(text, longest, 18)).limit(3 * examples).collect()
     return fit(good, sorted(r[0] for r in drawn), prior)
 
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from panelcast.llm.columns import unused
 from panelcast.session import scratch_path
 
 
@@ -47,6 +48,8 @@ RULES = (
 )
 #: Rows and findings that may be sent to every executor, about 50 MB.
 MOST_SENT = 500_000
+#: Characters that are redacted together, so that long texts take time in proportion to their length.
+BLOCK = 1 << 15
 FINDINGS = "array<struct<start:bigint,end:bigint,rule:string>>"
 LEDGER = f"blob string, rules array<string>, findings {FINDINGS}"
 
@@ -109,8 +112,9 @@ def find_secrets(documents: DataFrame, ledger: DataFrame | None = None, text: st
     scan_new(documents, known, text, rules).write.parquet(f"{folder}/new")
     new = spark.read.schema(LEDGER).parquet(f"{folder}/new")
     order = F.array(*[F.lit(r.name) for r in rules])
+    name = unused(documents, "_blob")
     (known.unionByName(new).groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("findings"))).alias("all"))
-     .select(F.col("blob").alias("_blob"), F.transform(F.array_sort(F.transform(
+     .select(F.col("blob").alias(name), F.transform(F.array_sort(F.transform(
          F.filter("all", lambda f: F.array_contains(order, f["rule"])),
          lambda f: F.struct(f["start"].alias("start"), F.array_position(order, f["rule"]).alias("rank"), f["end"].alias("end"),
                             F.substring_index(f["rule"], "@", 1).alias("kind")))),
@@ -121,7 +125,7 @@ def find_secrets(documents: DataFrame, ledger: DataFrame | None = None, text: st
     size = findings.agg(F.count("*") + F.coalesce(F.sum(F.size("secrets")), F.lit(0))).first()[0]
     # Few findings go to the documents; with many, both are dealt by content.
     findings = F.broadcast(findings) if size <= MOST_SENT else findings
-    found = (documents.drop("secrets").withColumn("_blob", _blob(text)).join(findings, "_blob", "left").drop("_blob")
+    found = (documents.drop("secrets").withColumn(name, _blob(text)).join(findings, name, "left").drop(name)
              .withColumn("secrets", F.coalesce("secrets", F.array().cast(findings.schema["secrets"].dataType))))
     return found, new
 
@@ -130,13 +134,24 @@ def redact(found: DataFrame, text: str = "text", mark: str = "[secret]") -> Data
     """Put ``mark`` in place of each finding in column ``secrets``; findings that overlap get one mark."""
     whole = F.col(text)
 
-    def add(done: Column, secret: Column) -> Column:
-        gap = F.substring(whole, (done["at"] + 1).cast("int"), (secret["start"] - done["at"]).cast("int"))
-        return F.struct(
-            F.greatest(done["at"], secret["end"]).alias("at"),
-            F.when(secret["start"] >= done["at"], F.array_append(done["parts"], gap)).otherwise(done["parts"]).alias("parts"))
+    def clean(block: Column) -> Column:
+        begin = block["begin"]
+        before = F.filter("secrets", lambda s: s["start"] < begin)
+        own = F.filter("secrets", lambda s: (s["start"] >= begin) & (s["start"] < begin + BLOCK))
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
-    clean = F.aggregate("secrets", start, add, lambda done: F.array_join(
-        F.array_append(done["parts"], F.substring(whole, (done["at"] + 1).cast("int"), F.length(whole))), mark))
-    return found.withColumn(text, F.when(F.size("secrets") > 0, clean).otherwise(whole))
+        def part(at: Column, size: Column) -> Column:
+            return F.substring(block["text"], (at - begin + 1).cast("int"), size.cast("int"))
+
+        def add(done: Column, secret: Column) -> Column:
+            more = F.concat(done["text"], part(done["at"], secret["start"] - done["at"]), F.lit(mark))
+            return F.struct(F.greatest(done["at"], secret["end"]).alias("at"),
+                            F.when(secret["start"] >= done["at"], more).otherwise(done["text"]).alias("text"))
+
+        # A finding may reach into the blocks after its own.
+        start = F.struct(F.greatest(begin, F.coalesce(F.array_max(F.transform(before, lambda s: s["end"])), F.lit(0))).alias("at"),
+                         F.lit("").alias("text"))
+        return F.aggregate(own, start, add, lambda done: F.concat(done["text"], part(done["at"], F.lit(BLOCK))))
+
+    begins = F.transform(F.sequence(F.lit(0), F.floor(F.length(whole) / BLOCK).cast("int")), lambda b: b.cast("long") * BLOCK)
+    blocks = F.transform(begins, lambda b: F.struct(b.alias("begin"), F.substring(whole, (b + 1).cast("int"), F.lit(BLOCK)).alias("text")))
+    return found.withColumn(text, F.when(F.size("secrets") > 0, F.array_join(F.transform(blocks, clean), "")).otherwise(whole))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import LongType
 from xxhash import xxh64_intdigest
 
-from panelcast.llm.columns import text_function
+from panelcast.llm.columns import text_function, unused
 from panelcast.session import scratch_path
 
 #: Fingerprints of a leaf, roughly, and of the parts that one task splits it into.
@@ -232,13 +232,14 @@ def keep_first(documents: DataFrame, key: str = "doc_id", text: str = "text",
     their fingerprints, so that each text is hashed once.
     """
     folder = scratch_path(documents.sparkSession, "near-duplicates")
-    hashed = _saved(documents.withColumn("_print", _hashed(text, shingle)), folder, "hashed")
-    prints = hashed.select(F.col(key).alias("key"), F.col("_print").alias("print"))
+    own, name, number = (unused(documents, c) for c in ("_print", "_key", "_row"))
+    hashed = _saved(documents.withColumn(own, _hashed(text, shingle)), folder, "hashed")
+    prints = hashed.select(F.col(key).alias("key"), F.col(own).alias("print"))
     # Of the fingerprints that the smallest key of a group has, the smallest.
     first = (prints.join(_groups(prints, folder, bits), "print").where(F.col("key").eqNullSafe(F.col("component_id")))
-             .groupBy("root").agg(F.min("print").alias("_print"), F.first("component_id").alias("_first"))
-             .select(F.coalesce(F.col("_first").cast("string"), F.lit("")).alias("_key"), "_print"))
-    rows = Window.partitionBy("_key", "_print").orderBy("_key")
-    return (hashed.withColumn("_key", F.coalesce(F.col(key).cast("string"), F.lit("")))
-            .join(first, ["_key", "_print"], "left_semi")
-            .withColumn("_row", F.row_number().over(rows)).where("_row = 1").drop("_key", "_print", "_row"))
+             .groupBy("root").agg(F.min("print").alias(own), F.first("component_id").alias("first"))
+             .select(F.coalesce(F.col("first").cast("string"), F.lit("")).alias(name), own))
+    rows = Window.partitionBy(name, own).orderBy(name)
+    return (hashed.withColumn(name, F.coalesce(F.col(key).cast("string"), F.lit("")))
+            .join(first, [name, own], "left_semi")
+            .withColumn(number, F.row_number().over(rows)).where(F.col(number) == 1).drop(name, own, number))

@@ -14,6 +14,8 @@ from operator import eq
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
+from panelcast.llm.columns import excerpt
+
 #: Rows of the feature weights: all runs of three classes of 64, then repeated words, then a constant.
 REPEATS, CONSTANT = 1 << 18, (1 << 18) + 1
 FEATURES = CONSTANT + 1
@@ -94,12 +96,12 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, key: str, text: str
     """(text, label) of up to ``per_value`` documents for each of the labels 0 and 1.
 
     Only these rows reach the driver; the labels drawn for them are few enough to
-    broadcast.  Texts of more than ``longest`` characters are left out.
+    broadcast.  Of longer texts it is an excerpt of ``longest`` characters.
     """
     sample = []
     for value in (0, 1):
         drawn = (labels.where((F.col(label) == value) & F.col(key).isNotNull()).select(key).distinct()
                  .orderBy(F.xxhash64(key), key).limit(per_value))
-        texts = documents.where(F.length(text) <= longest).join(F.broadcast(drawn), key).select(text).limit(per_value)
+        texts = documents.join(F.broadcast(drawn), key).where(F.col(text).isNotNull()).select(excerpt(text, longest, 5)).limit(per_value)
         sample += [(text, value) for text in sorted(r[0] for r in texts.collect())]
     return sample

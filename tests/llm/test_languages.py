@@ -24,8 +24,9 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame(
         [(None, 1.5, "x"), ("", 1.5, "x"), ("12 34 !!", None, None), ("the garden " * 50_000, 2.0, "y"), ("la maison", 2.0, "y")],
         "text string, score double, _language string")
-    found = languages.identify(docs.drop("_language"), model).collect()
+    found = languages.identify(docs, model).collect()
     assert [r.lang_pred for r in found] == ["und", "und", "und", "en", "fr"]
+    assert [r._language for r in found] == ["x", "x", None, "y", "y"]
     assert [r.score for r in found[:3]] == [0.0] * 3
     assert not any(r.accepted for r in found[:3])
 
@@ -36,3 +37,11 @@ def test_nothing_to_learn(spark):
     assert languages.identify(empty, model).count() == 0
     one = spark.createDataFrame([("some words",)], "text string")
     assert languages.identify(one, model).first().lang_pred == "und"
+
+
+def test_language_of_long_texts_only(spark):
+    # Sentences made up for the test.
+    rows = [("en", "the house and the garden are old and quiet")] * 40 + [("fr", "la maison et le jardin sont tranquilles " * 1000)] * 40
+    model = languages.train(spark.createDataFrame(rows, "lang string, text string"))
+    found = languages.identify(spark.createDataFrame([("le jardin et la maison",)], "text string"), model).first()
+    assert found.lang_pred == "fr" and found.accepted
