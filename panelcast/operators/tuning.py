@@ -49,14 +49,11 @@ def mean_of_lags(k: F.Column, max_lag: int) -> F.Column:
     return total / k
 
 
-def baseline_cv_results(lagged: DataFrame, assigned: DataFrame, folds: DataFrame,
-                        grid: DataFrame) -> DataFrame:
+def baseline_cv_results(rows: DataFrame, folds: DataFrame, grid: DataFrame) -> DataFrame:
     """Stand-in search result: for each configuration and fold, the MAE on the
-    fold's validation rows of predicting the mean of the first ``nodesize``
-    lags.  Every (config, fold) pair is present; ``mae`` is NULL without rows."""
+    fold's validation rows (``rows`` of a lag table with their ``fold``) of
+    predicting the mean of the first ``nodesize`` lags.  Every (config, fold) pair is present; ``mae`` is NULL without rows."""
     ks = sorted({r[0] for r in grid.select("nodesize").distinct().collect()})
-    val = assigned.where(F.col("role") == "val").select("fold", "series", "date")
-    rows = val.join(lagged, ["series", "date"])
     # One pass over the validation rows: the error of every window length at once.
     per_k = F.array(*[F.struct(F.lit(k).alias("nodesize"),
                                F.abs(F.col("y") - mean_of_lags(F.lit(k), k)).alias("ae")) for k in ks])

@@ -207,3 +207,23 @@ def test_series_results_tell_unknown_from_not_forecast(spark, scratch_dir):
         fr.series_results(spark, scratch_dir, "three", "A")
     with pytest.raises(ValueError, match="'C'"):
         fr.series_results(spark, scratch_dir, "two", "C")
+
+
+def gappy_panel(spark):
+    """Made-up closes of four series; some days lack a row, some rows a value."""
+    rows = [(s, D(2020, 1, 1) + datetime.timedelta(d), None if (d + k) % 13 == 0 else float(d * k + d % 3))
+            for k, s in enumerate("cabd", 1) for d in range(40 - 9 * k) if (d * k) % 5 != 3]
+    return spark.createDataFrame(rows, "series string, date date, y double").repartition(3)
+
+
+def test_lag_rows_equal_lag_table(spark):
+    """A history holds each value once, and its rows take their dates' labels without a shuffle."""
+    panel = gappy_panel(spark)
+    history = ft.series_history(panel, 3).localCheckpoint()
+    assert history.select(F.sum(F.size("ys"))).first()[0] == panel.count()
+    found, plain = ft.lag_rows(history, 3), ft.lag_table(panel, 3)
+    assert found.columns == plain.columns and sorted(found.collect()) == sorted(plain.collect())
+    dates = plain.select("date").distinct().localCheckpoint()
+    split = sp.holdout_by_date(found, dates=dates)
+    assert sorted(split.collect()) == sorted(sp.holdout_by_date(plain).select(split.columns).collect())
+    assert "SortMergeJoin" not in split._jdf.queryExecution().executedPlan().toString()
