@@ -227,3 +227,15 @@ def test_lag_rows_equal_lag_table(spark):
     split = sp.holdout_by_date(found, dates=dates)
     assert sorted(split.collect()) == sorted(sp.holdout_by_date(plain).select(split.columns).collect())
     assert "SortMergeJoin" not in split._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("days", [1, 4, 100])
+def test_training_matrix_in_blocks(spark, days):
+    """Rows come in order with their own lags, wherever blocks of days begin; long rows are never shuffled."""
+    panel = gappy_panel(spark)
+    lagged = ft.lag_table(panel, 3)
+    matrix = ft.training_matrix(panel, lagged, 3, days)
+    plain = sorted((r.date, r.series, r.y, [r.lag_1, r.lag_2, r.lag_3]) for r in lagged.collect())
+    found = matrix.collect()
+    assert [r.row_no for r in found] == list(range(1, len(plain) + 1))
+    assert [(r.date, r.series, r.y, r.features) for r in found] == plain
