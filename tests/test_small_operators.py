@@ -4,10 +4,12 @@ selection and lag-table files, on small made-up rows."""
 from __future__ import annotations
 
 import datetime
+import glob
 import math
 import os
 import statistics
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -239,3 +241,12 @@ def test_training_matrix_in_blocks(spark, days):
     found = matrix.collect()
     assert [r.row_no for r in found] == list(range(1, len(plain) + 1))
     assert [(r.date, r.series, r.y, r.features) for r in found] == plain
+
+
+def test_long_samples_lie_in_small_groups(spark, scratch_dir):
+    """Made-up samples of a wide cohort: a reader never has to hold many of them at once."""
+    rows = spark.range(0, 40, 1, 1).selectExpr("'test' as split", "id", "array_repeat(double(id), 10) as y")
+    stores.write_samples(rows, f"{scratch_dir}/wide", stores.AT_ONCE // (8 * 7))
+    groups = [pq.ParquetFile(f).metadata for f in glob.glob(f"{scratch_dir}/wide/split=test/*.parquet")]
+    assert max(m.row_group(i).num_rows for m in groups for i in range(m.num_row_groups)) == 7
+    assert stores.read_samples(spark, f"{scratch_dir}/wide").count() == 40
