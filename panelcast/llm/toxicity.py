@@ -177,16 +177,14 @@ def surest_words(texts: DataFrame, grams: dict[str, int], most: int = 100_000) -
             .orderBy(F.desc("sure"), "word").limit(most).collect()}
 
 
-def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-          examples: int = 40_000) -> Model:
-    """Learn from the texts of up to ``examples`` labelled keys, drawn by a hash of the key.
+def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> Model:
+    """Learn from the texts of all labelled keys.
 
     Of a key with several labels the highest counts; null keys and other labels are left
     out.  Without labels every text scores 0.
     """
-    drawn = (labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).groupBy(key).agg(F.max(label).alias("toxic"))
-             .orderBy(F.xxhash64(key), key).limit(examples))
-    texts = documents.select(key, F.col(text).alias("text")).join(F.broadcast(drawn), key).select("text", "toxic")
+    known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).groupBy(key).agg(F.max(label).alias("toxic"))
+    texts = documents.select(key, F.col(text).alias("text")).join(known, key).select("text", "toxic")
     grams = count_letters(texts)
     return Model(grams, surest_words(texts, grams))
 

@@ -58,6 +58,13 @@ def test_copies_prove_nothing_new(spark):
     assert learned.words.get("marzipan", 0.0) < 0.5
 
 
+def test_learns_from_all_labels(spark):
+    """Made-up texts; how sure a word is tells how many of them were read."""
+    docs = spark.range(50_000).selectExpr("id as doc_id", "concat('w', translate(string(id), '0123456789', 'abcdefghij'), ' said marzipan') as text")
+    learned = toxicity.train(docs, docs.selectExpr("doc_id", "1 as toxic"))
+    assert learned.words["marzipan"] == pytest.approx(1 / (1 + 1.96 ** 2 / 50_000), abs=5e-6)
+
+
 def test_no_labels(spark):
     docs = spark.createDataFrame([(1, "some text"), (None, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(None, 1), (1, None), (1, 7)], "doc_id long, toxic int")
