@@ -21,6 +21,7 @@ from panelcast.operators import splits as sp
 from panelcast.plans import forecast_reports as fr
 from panelcast.plans import lag_jobs as lj
 from panelcast.plans import quote_jobs as qj
+from panelcast.plans import sequence_jobs as sj
 from panelcast.plans.kept import kept
 from panelcast.sources import stores
 
@@ -250,3 +251,11 @@ def test_long_samples_lie_in_small_groups(spark, scratch_dir):
     groups = [pq.ParquetFile(f).metadata for f in glob.glob(f"{scratch_dir}/wide/split=test/*.parquet")]
     assert max(m.row_group(i).num_rows for m in groups for i in range(m.num_row_groups)) == 7
     assert stores.read_samples(spark, f"{scratch_dir}/wide").count() == 40
+
+
+def test_tasks_make_few_sequence_samples(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(sj, "TASK_BYTES", 1 << 19)
+    samples = sj.build_sequence_samples(spark, small_dir)
+    assert "hashpartitioning(series" in (plan := samples._jdf.queryExecution().executedPlan().toString())
+    tasks = qj.kept_panel(spark, small_dir).count() * 120 * 8 >> 19
+    assert f", {tasks})" in plan and tasks > 8
