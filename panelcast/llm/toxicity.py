@@ -184,7 +184,8 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     out.  Without labels every text scores 0.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).groupBy(key).agg(F.max(label).alias("toxic"))
-    texts = documents.select(key, F.col(text).alias("text")).join(known, key).select("text", "toxic")
+    # A key and its label take a few bytes; texts would fill the disks if they were shuffled to meet them.
+    texts = documents.select(key, F.col(text).alias("text")).join(F.broadcast(known), key).select("text", "toxic")
     grams = count_letters(texts)
     return Model(grams, surest_words(texts, grams))
 
