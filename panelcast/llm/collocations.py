@@ -202,6 +202,15 @@ def _survivors(texts: DataFrame, lengths: range, least: int, table: np.ndarray |
     return table
 
 
+def _gathered(texts: DataFrame) -> DataFrame:
+    """The texts in no more partitions than there are cores.
+
+    A task passes on each frequent phrase once, however much text it reads.  Many small tasks
+    would repeat nearly all phrases each, and a larger corpus has both more tasks and more phrases.
+    """
+    return texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+
+
 def count_phrases(documents: DataFrame, least: int = 100, text: str = "text", lang: str = "lang") -> DataFrame:
     """Every phrase of one to five words with ``least`` occurrences in a language: lang, phrase, size, n.
 
@@ -212,6 +221,7 @@ def count_phrases(documents: DataFrame, least: int = 100, text: str = "text", la
     spark = documents.sparkSession
     texts = documents.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
     parts = 1 << (4 * texts.rdd.getNumPartitions() - 1).bit_length()
+    texts = _gathered(texts)
     table = None
     for lengths in (range(1, 2), range(2, 3), range(3, LONGEST + 1)):
         table = _survivors(texts, lengths, least, table, parts)

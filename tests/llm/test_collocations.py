@@ -51,6 +51,16 @@ def test_matches_plain_counting(spark, small_dir):
     assert as_rows(collocations.rank_collocations(docs.repartition(5), 4, 50)) == expected
 
 
+def test_more_partitions_do_not_repeat_phrases(spark):
+    """Rows that leave the counting tasks: at most one per phrase and core, in however many partitions texts lie."""
+    cores = spark.sparkContext.defaultParallelism
+    docs = spark.range(640).selectExpr("'en' as lang", "'one two three' as text").repartition(8 * cores)
+    counted = collocations.count_phrases(docs, 100)
+    assert {r["phrase"]: r["n"] for r in counted.collect() if r["size"] == 3} == {"one two three": 640}
+    assert collocations._gathered(docs).rdd.getNumPartitions() == cores
+    assert collocations._gathered(spark.range(0, 9, 1, 2).toDF("text")).rdd.getNumPartitions() == 2
+
+
 def test_odd_rows(spark):
     """Nulls, empty and very long texts, ties, other separators and a clashing column name."""
     random.seed(3)
