@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import evaluate as ev
 from panelcast.operators import features as ft
+from panelcast.operators import linear as ln
 from panelcast.operators import panel as pn
 from panelcast.operators import splits as sp
 from panelcast.plans import lag_jobs as lj
@@ -127,3 +128,15 @@ def test_published_backtest_replaces_its_models_only(spark, case, scratch_dir):
     assert table.columns == load(spark, folder, "forecasts").columns
     assert table.where("model_id = 'new_model'").count() == backtest.count()
     assert table.select("forecast_id").distinct().count() == table.count()
+
+
+def test_sums_of_series_are_shuffled_once(spark, case):
+    """A series' own model takes its tasks' sums as they are; the matrices are the bulk of what moves."""
+    _, lagged, _ = case
+    sums = ln.task_sums(ln.change_rows(lagged), "series")
+    assert "Exchange" not in sums._jdf.queryExecution().sparkPlan().toString()
+    models = ln.fit_groups(sums, "series", [0.01])
+    assert models._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(series") == 1
+    twice = ln.fit_groups(ln.product_sums(ln.change_rows(lagged), "series"), "series", [0.01]).toPandas().set_index("series")
+    once = models.toPandas().set_index("series").loc[twice.index]
+    assert once.rows.equals(twice.rows) and np.allclose(once.intercept, twice.intercept, rtol=0, atol=1e-9)
