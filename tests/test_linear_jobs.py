@@ -140,3 +140,11 @@ def test_sums_of_series_are_shuffled_once(spark, case):
     twice = ln.fit_groups(ln.product_sums(ln.change_rows(lagged), "series"), "series", [0.01]).toPandas().set_index("series")
     once = models.toPandas().set_index("series").loc[twice.index]
     assert once.rows.equals(twice.rows) and np.allclose(once.intercept, twice.intercept, rtol=0, atol=1e-9)
+
+
+def test_forecasts_leave_the_known_closes_behind(spark, case):
+    """Only one value per row goes on to meet the backtest, not the 60 closes that it comes from."""
+    folder, lagged, _ = case
+    known = li.known_forecasts(load(spark, folder, "quotes"), lagged.select("series", "date"), 0.0, [0.0] * 59)
+    assert [(f.name, f.dataType.simpleString()) for f in known.schema] == [
+        ("series", "string"), ("date", "date"), ("known_date", "date"), ("in_time", "double")]
