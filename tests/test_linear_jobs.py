@@ -130,21 +130,33 @@ def test_published_backtest_replaces_its_models_only(spark, case, scratch_dir):
     assert table.select("forecast_id").distinct().count() == table.count()
 
 
-def test_sums_of_series_are_shuffled_once(spark, case):
+def made_up_quotes(spark):
+    """One close a day of three series, made up for the test; the last one is too short for a lag table."""
+    return spark.range(400).selectExpr(
+        "id as quote_id", "case when id < 180 then 'A' when id < 360 then 'B' else 'C' end as symbol", "'X' as venue",
+        "date_add(date'2015-01-01', cast(id % 180 as int)) as trade_date", "50 + 10 * sin(id * id) as close",
+        "cast(date_add(date'2015-01-01', cast(id % 180 as int)) as timestamp) + interval 20 hours as loaded_at")
+
+
+def test_sums_of_series_are_shuffled_once(spark):
     """A series' own model takes its tasks' sums as they are; the matrices are the bulk of what moves."""
-    _, lagged, _ = case
-    sums = ln.task_sums(ln.change_rows(lagged), "series")
-    assert "Exchange" not in sums._jdf.queryExecution().sparkPlan().toString()
-    models = ln.fit_groups(sums, "series", [0.01])
-    assert models._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(series") == 1
-    twice = ln.fit_groups(ln.product_sums(ln.change_rows(lagged), "series"), "series", [0.01]).toPandas().set_index("series")
-    once = models.toPandas().set_index("series").loc[twice.index]
-    assert once.rows.equals(twice.rows) and np.allclose(once.intercept, twice.intercept, rtol=0, atol=1e-9)
+    history = ft.series_history(pn.clean_quote_panel(made_up_quotes(spark))).localCheckpoint()
+    rows = ln.change_rows(ft.lag_rows(history))
+    models = ln.fit_groups(ln.task_sums(rows, "series"), "series", [0.01])
+    assert models._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    once = models.toPandas().set_index("series").sort_index()
+    twice = ln.fit_groups(ln.product_sums(rows, "series"), "series", [0.01]).toPandas().set_index("series").sort_index()
+    assert once.rows.to_dict() == twice.rows.to_dict() == {"A": 120, "B": 120}
+    assert np.allclose(once.intercept, twice.intercept, rtol=0, atol=1e-9)
 
 
-def test_forecasts_leave_the_known_closes_behind(spark, case):
+def test_forecasts_leave_the_known_closes_behind(spark):
     """Only one value per row goes on to meet the backtest, not the 60 closes that it comes from."""
-    folder, lagged, _ = case
-    known = li.known_forecasts(load(spark, folder, "quotes"), lagged.select("series", "date"), 0.0, [0.0] * 59)
-    assert [(f.name, f.dataType.simpleString()) for f in known.schema] == [
-        ("series", "string"), ("date", "date"), ("known_date", "date"), ("in_time", "double")]
+    quotes = made_up_quotes(spark)
+    asked = quotes.selectExpr("symbol as series", "trade_date as date").where("date = '2015-04-01' or date = '2015-01-09'")
+    known = li.known_forecasts(quotes, asked, 1.0, [0.0] * 59)
+    assert known.columns == ["series", "date", "known_date", "in_time"]
+    found = {(r.series, str(r.date)): r for r in known.collect()}
+    last = quotes.where("symbol = 'B' and trade_date = '2015-03-31'").first()
+    assert np.isclose(found["B", "2015-04-01"].in_time, np.log(last.close) + 1)
+    assert found["B", "2015-04-01"].known_date == last.trade_date and found["C", "2015-01-09"].in_time is None
