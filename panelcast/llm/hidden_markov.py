@@ -2,11 +2,11 @@
 
 The model writes a text word by word: a latent state picks each word and the next
 state.  Every word of the corpus has a probability of its own in each state.  Texts
-are dealt to parts of bounded size, which number their own words; what is known of a
-word is joined to the parts that use it, so no process ever holds the whole
-vocabulary.  Baum-Welch passes add up expected counts by word across the parts; words
-that only one part has stay in it.  The scaled forward recursion gives a text's exact
-probability.
+are dealt to parts of bounded size, which number their own words.  Words that several parts have
+are dealt to bins of bounded size, where what the parts found out about them is added up
+and given back, so no process ever holds the whole vocabulary.  Baum-Welch passes add up
+expected counts that way; words that only one part has stay in it.  The scaled forward
+recursion gives a text's exact probability.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
@@ -25,6 +27,8 @@ from panelcast.session import free_shuffles, remove_folder, scratch_path
 
 #: Tokens after which a part of the corpus is closed.
 PART = 1 << 22
+#: Words of all parts that one bin holds, on average.
+BIN = 1 << 18
 #: Words of a training sequence; longer texts teach in pieces.
 PIECE = 64
 SMOOTHING = 0.1
@@ -118,13 +122,14 @@ def _pieces(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield padded, sizes
 
 
-def _packed(ids: np.ndarray) -> bytes:
-    """Word numbers by rank of their bytes: the upper ones are mostly zero and compress well."""
-    return ids.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers or records by rank of their bytes: the upper ones are mostly zero and compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def _numbers(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
-    return [np.frombuffer(b, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel() for b in column.to_pylist()]
+def _unpacked(column: pa.Array | pa.ChunkedArray, kind: np.dtype | str = "<u4") -> list[np.ndarray]:
+    size = np.dtype(kind).itemsize
+    return [np.frombuffer(b, np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for b in column.to_pylist()]
 
 
 def _words(text: str | None) -> list[str]:
@@ -172,8 +177,92 @@ def _numbered(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(number, f"part bigint, key {kind}, learn boolean, ids binary, words array<struct<word:string,n:bigint>>")
 
 
-#: The part and number by which a word of several parts is known.
-WORD = "struct<part:bigint,number:int>"
+def _record(states: int) -> np.dtype:
+    """What a part knows of a word: its number there, its number in its bin, how often all texts
+    and this part's texts taught it, and how its occurrences are shared out among the states."""
+    return np.dtype([("number", "<u4"), ("code", "<u4"), ("n", "<i8"), ("here", "<u4"), ("shares", "<i2", (states,))])
+
+
+#: Records of a part's words, a row for each bin; ``bin`` is null for words that no other part has.
+WORDS = "part bigint, bin int, words binary"
+
+
+def _rows(part: list, bins: list, words: list, **more: pa.Array) -> pa.Table:
+    return pa.table({"part": pa.array(part, pa.int64()), "bin": pa.array(bins, pa.int32()), "words": pa.array(words, pa.binary()), **more})
+
+
+def _dealt(words: DataFrame, bins: int) -> DataFrame:
+    """The ``words`` of each part as one row for each bin that has any of them."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, pairs in zip(batch.column("part").to_pylist(), batch.column("words"), strict=True):
+                word, n = pairs.values.flatten()
+                place = pd.util.hash_array(word.to_numpy(zero_copy_only=False), categorize=False) % np.uint64(bins)
+                order = np.argsort(place, kind="stable")
+                found, begin = np.unique(place[order], return_index=True)
+                ends = pa.array(np.append(begin, len(order)), pa.int32())
+                yield pa.record_batch({
+                    "part": pa.array([part] * len(found), pa.int64()), "bin": pa.array(found.astype(np.int32)),
+                    **{name: pa.ListArray.from_arrays(ends, values) for name, values in (
+                        ("number", pa.array(order, pa.int32())), ("word", word.take(pa.array(order))), ("n", n.take(pa.array(order))))}})
+
+    return words.mapInArrow(deal, "part bigint, bin int, number array<int>, word array<string>, n array<bigint>")
+
+
+def _met(dealt: DataFrame, known: list[str], guess: np.ndarray, overall: np.ndarray) -> DataFrame:
+    """Records of all words with their counts over all parts and the first guess of their shares.
+
+    ``tokens`` and ``kinds`` of all rows add up to the tokens learned and their distinct words.
+    """
+    states = len(overall)
+    held = dealt.sparkSession.sparkContext.broadcast((known, np.floor(STEPS * np.vstack([guess, overall]) + 0.5)))
+
+    def meet(rows: pa.Table) -> pa.Table:
+        known, shares = held.value
+        number, word, n = (rows.column(name).combine_chunks().flatten() for name in ("number", "word", "n"))
+        coded = word.dictionary_encode()
+        code = coded.indices.to_numpy()
+        total, parts = np.bincount(code, n.to_numpy()).astype(np.int64), np.bincount(code)
+        # Words that the guess does not know have the last line of shares.
+        guessed = pc.index_in(coded.dictionary, pa.array(known, word.type)).fill_null(len(known)).to_numpy()
+        records = np.zeros(len(code), _record(states))
+        records["number"], records["code"], records["n"], records["shares"] = number.to_numpy(), code, total[code], shares[guessed[code]]
+        part, places, packed = [], [], []
+        ends = np.cumsum(rows.column("word").combine_chunks().value_lengths().to_numpy())
+        for owner, place, own in zip(rows.column("part").to_pylist(), rows.column("bin").to_pylist(), np.split(records, ends[:-1]), strict=True):
+            shared = parts[own["code"]] > 1
+            for where, some in ((place, own[shared]), (None, own[~shared])):
+                if len(some):
+                    part.append(owner)
+                    places.append(where)
+                    packed.append(_packed(some))
+        first = np.arange(len(part)) == 0
+        return _rows(part, places, packed, tokens=pa.array(first * total.sum()), kinds=pa.array(first * (total > 0).sum()))
+
+    return dealt.groupBy("bin").applyInArrow(meet, f"{WORDS}, tokens bigint, kinds bigint")
+
+
+def _added(words: DataFrame, states: int) -> DataFrame:
+    """Records whose shares are those of all parts together."""
+    def add(rows: pa.Table) -> pa.Table:
+        each = _unpacked(rows.column("words"), _record(states))
+        records = np.concatenate(each)
+        code, n = records["code"], np.maximum(records["n"], 1)
+        for k in range(states):
+            total = np.bincount(code, records["here"] * records["shares"][:, k].astype(float))
+            records["shares"][:, k] = np.floor(total[code] / n + 0.5)
+        packed = [_packed(own) for own in np.split(records, np.cumsum([len(own) for own in each])[:-1])]
+        return _rows(rows.column("part").to_pylist(), rows.column("bin").to_pylist(), packed)
+
+    return words.groupBy("bin").applyInArrow(add, WORDS)
+
+
+def _by_number(each: list[np.ndarray]) -> np.ndarray:
+    """All records of a part in the order of its numbers."""
+    records = np.concatenate(each)
+    ordered = np.empty_like(records)
+    ordered[records["number"]] = records
+    return ordered
 
 
 @dataclass
@@ -190,10 +279,10 @@ class Totals:
         """Chance of words learned n times; all unseen words count as one more kind."""
         return (n + SMOOTHING) / (self.tokens + SMOOTHING * (self.kinds + 1))
 
-    def chain(self, words: pa.Table) -> tuple[Chain, np.ndarray]:
+    def chain(self, words: np.ndarray) -> tuple[Chain, np.ndarray]:
         """The model of a part's words, and how often each was learned."""
-        n = words["n"].to_numpy().astype(float)
-        expected = n[:, None] * np.stack([words[f"s{k}"].to_numpy() for k in range(len(self.states))], 1) / STEPS
+        n = words["n"].astype(float)
+        expected = n[:, None] * words["shares"] / STEPS
         # As if every state had written all tokens: its chances add up to one, and an unseen word has its base chance.
         alike = expected * (self.tokens / np.maximum(self.states, 1e-9))
         return Chain(self.start, self.step, self.base((1 - KEPT) * alike + KEPT * n[:, None])), n
@@ -214,41 +303,34 @@ def _first_guess(texts: list[str], states: int) -> tuple[Chain, dict[str, int],
 def _improved(texts: DataFrame, words: DataFrame, totals: Totals, path: str) -> tuple[DataFrame, Totals]:
     """One Baum-Welch pass: expected counts of every part, added up by word and given back to the parts."""
     states = len(totals.states)
-    names = [f"s{k}" for k in range(states)]
 
     def expect(own: pa.Table, known: pa.Table) -> pa.Table:
-        known = known.sort_by("number")
-        chain, _ = totals.chain(known)
+        each = _unpacked(known["words"], _record(states))
+        chain, _ = totals.chain(_by_number(each))
         start, step, found = np.zeros(states), np.zeros((states, states)), np.zeros_like(chain.emit)
-        for pieces, sizes in _pieces(_numbers(own["ids"])):
+        for pieces, sizes in _pieces(_unpacked(own["ids"])):
             a, b, c = chain.expected(pieces, sizes)
             start, step, found = start + a, step + b, found + c
         here = found.sum(1)
-        shares = np.rint(found / np.maximum(here, 1e-9)[:, None] * STEPS).astype(np.int16)
+        shares = np.rint(found / np.maximum(here, 1e-9)[:, None] * STEPS)
+        for records in each:
+            records["here"], records["shares"] = np.rint(here[records["number"]]), shares[records["number"]]
         # One more row for the counts of states: all tokens, the first ones, then steps from each.
         sums = np.concatenate([found.sum(0), start, step.ravel()])
+        part, bins = known["part"].to_pylist(), known["bin"].to_pylist()
+        return _rows([*part, part[0]], [*bins, None], [*map(_packed, each), None],
+                     sums=pa.array([*[None] * len(each), sums], pa.list_(pa.float64())))
 
-        def column(values: pa.Array | pa.ChunkedArray, more: list) -> pa.ChunkedArray:
-            return pa.chunked_array([*(values.chunks if isinstance(values, pa.ChunkedArray) else [values]), pa.array(more, values.type)])
-
-        return pa.table({
-            **{c: column(known[c], [value]) for c, value in (("part", known["part"][0].as_py()), ("number", -1), ("word", None), ("n", 0))},
-            "here": column(pa.array(np.rint(here), pa.int64()), [0]), **{c: column(pa.array(shares[:, k]), [0]) for k, c in enumerate(names)},
-            "sums": column(pa.nulls(len(known), pa.list_(pa.float64())), [sums])})
-
-    kind = f"part bigint, number int, word {WORD}, n bigint, here bigint, " + ", ".join(f"{c} smallint" for c in names) + ", sums array<double>"
+    kind = f"{WORDS}, sums array<double>"
     (texts.where("learn").select("part", "ids").groupBy("part").cogroup(words.groupBy("part"))
      .applyInArrow(expect, kind).write.parquet(path))
     saved = words.sparkSession.read.schema(kind).parquet(path)
-    rows = saved.where("number < 0").select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col")).orderBy("pos").collect()
+    rows = saved.where("sums is not null").select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col")).orderBy("pos").collect()
     full = np.array([r[1] for r in rows]).reshape(-1, states)
     start, step = full[1] + SMOOTHING, full[2:] + SMOOTHING
-    columns = ["part", "number", "word", "n"]
-    own, shared = (saved.where(f"number >= 0 and word is {which}") for which in ("null", "not null"))
-    added = shared.groupBy("word").agg(*[F.sum(F.col("here") * F.col(c)).alias(f"sum_{c}") for c in names])
-    shared = shared.select(columns).join(added, "word").select(
-        *columns, *[F.round(F.col(f"sum_{c}") / F.greatest("n", F.lit(1))).cast("smallint").alias(c) for c in names])
-    return own.select(*columns, *names).unionByName(shared), Totals(start / start.sum(), step / step.sum(1, keepdims=True), full[0], totals.tokens, totals.kinds)
+    saved = saved.where("words is not null").drop("sums")
+    return (saved.where("bin is null").unionByName(_added(saved.where("bin is not null"), states)),
+            Totals(start / start.sum(), step / step.sum(1, keepdims=True), full[0], totals.tokens, totals.kinds))
 
 
 def score(documents: DataFrame, learn: str, key: str = "doc_id", text: str = "text", states: int = 4,
@@ -273,22 +355,14 @@ def score(documents: DataFrame, learn: str, key: str = "doc_id", text: str = "te
     chain, known, guess = _first_guess([r[0] for r in sample], states)
     overall = guess.sum(0) / guess.sum()
     guess = (guess + overall) / (guess.sum(1, keepdims=True) + 1)
-    names = [f"s{k}" for k in range(states)]
-    guessed = spark.createDataFrame(pa.table({"text": list(known), **{c: guess[:, k] for k, c in enumerate(names)}}))
 
-    uses = (saved.where("words is not null").select("part", F.posexplode("words").alias("number", "use"))
-            .select("part", "number", F.col("use.word").alias("text"), "use.n"))
-    # A word is named by the first place that has it; words of one part alone need no name.
-    found = uses.groupBy("text").agg(F.sum("n").alias("n"), F.count("*").alias("parts"), F.min(F.struct("part", "number")).alias("word"))
+    listed = saved.where("words is not null").select("part", "words")
+    bins = 1 + (listed.agg(F.sum(F.size("words"))).first()[0] or 0) // BIN
     with free_shuffles(spark):
-        (uses.drop("n").join(found, "text").join(F.broadcast(guessed), "text", "left")
-         .select("part", "number", F.when(F.col("parts") > 1, F.col("word")).alias("word"), "n",
-                 (F.struct("part", "number") == F.col("word")).alias("first"),
-                 *[F.round(STEPS * F.coalesce(c, F.lit(float(overall[k])))).cast("smallint").alias(c) for k, c in enumerate(names)])
-         .write.parquet(f"{folder}/words"))
+        _met(_dealt(listed, bins), list(known), guess, overall).write.parquet(f"{folder}/words")
         words = spark.read.parquet(f"{folder}/words")
-        tokens, kinds = words.where("first and n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        words, totals = words.drop("first"), Totals(chain.start, chain.step, overall * tokens, tokens, kinds)
+        tokens, kinds = words.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "kinds")]).first()
+        words, totals = words.drop("tokens", "kinds"), Totals(chain.start, chain.step, overall * tokens, tokens, kinds)
         last = f"{folder}/words"
         for number in range(passes if tokens else 0):
             words, totals = _improved(texts, words, totals, f"{folder}/expected-{number}")
@@ -296,8 +370,8 @@ def score(documents: DataFrame, learn: str, key: str = "doc_id", text: str = "te
             last = f"{folder}/expected-{number}"
 
     def value(own: pa.Table, known: pa.Table) -> pa.Table:
-        model, n = totals.chain(known.sort_by("number"))
-        base, ids = np.log10(totals.base(n)), _numbers(own["ids"])
+        model, n = totals.chain(_by_number(_unpacked(known["words"], _record(states))))
+        base, ids = np.log10(totals.base(n)), _unpacked(own["ids"])
         return pa.table({"key": own["key"], "n_tokens": pa.array([len(i) for i in ids], pa.int64()),
                          "n_known": pa.array([int((n[i] > 0).sum()) for i in ids], pa.int64()),
                          "base_score": pa.array([float(base[i].sum()) for i in ids], pa.float64()),

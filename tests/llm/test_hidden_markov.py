@@ -78,6 +78,24 @@ def test_every_word_has_chances_of_its_own(spark):
     assert gain > 0.8 * math.log10(2)
 
 
+def test_parts_share_words_in_few_rows(spark, monkeypatch):
+    """However words are dealt to bins, all that parts know of a bin's words moves in one row each, and scores stay."""
+    rng = np.random.default_rng(1)
+    docs = spark.createDataFrame([(i, " ".join(f"w{n}" for n in rng.zipf(1.3, 60) % 5000), i % 5 > 0) for i in range(300)],
+                                 "doc_id long, text string, learn boolean").repartition(3).localCheckpoint()
+    parts = hidden_markov._numbered(docs.selectExpr("doc_id as key", "learn", "text")).where("words is not null").select("part", "words")
+    dealt = hidden_markov._dealt(parts, 4).collect()
+    assert len(dealt) <= 3 * 4
+    assert (sorted((r.part, word, n) for r in dealt for word, n in zip(r.word, r.n, strict=True))
+            == sorted((r.part, w.word, w.n) for r in parts.collect() for w in r.words))
+    of_word = {(word, r.bin) for r in dealt for word in r.word}
+    assert len(of_word) == len({word for word, _ in of_word})
+    whole = {r.doc_id: r.score for r in hidden_markov.score(docs, "learn").collect()}
+    monkeypatch.setattr(hidden_markov, "BIN", 200)
+    binned = {r.doc_id: r.score for r in hidden_markov.score(docs, "learn").collect()}
+    assert binned.keys() == whole.keys() and all(math.isclose(binned[i], whole[i], rel_tol=1e-9) for i in whole)
+
+
 def test_nothing_to_learn(spark):
     docs = spark.createDataFrame([(1, "a b", False)], "doc_id long, text string, learn boolean")
     row = hidden_markov.score(docs, "learn").first()
