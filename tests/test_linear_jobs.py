@@ -150,6 +150,18 @@ def test_sums_of_series_are_shuffled_once(spark):
     assert np.allclose(once.intercept, twice.intercept, rtol=0, atol=1e-9)
 
 
+def test_sums_hold_each_product_once(spark):
+    """A product of two regressors and its mirror image are one number."""
+    x = np.random.default_rng(0).normal(size=(50, 4))
+    rows = spark.createDataFrame([("a", float(r[0]), 0.0, r[1:].tolist()) for r in x], "series string, y double, lag_1 double, x array<double>")
+    sums = np.sum([r.sums for r in ln.task_sums(rows, "series").collect()], 0)
+    whole = np.column_stack([np.ones(50), x[:, 1:], x[:, 0]])
+    assert len(sums) == 5 * 6 // 2 and np.allclose(sums, (whole.T @ whole)[np.triu_indices(5)])
+    count, intercept, weights = ln.solve(sums, 0.0)
+    expected = np.linalg.lstsq(whole[:, :-1], whole[:, -1], rcond=None)[0]
+    assert count == 50 and np.allclose([intercept, *weights], expected)
+
+
 def test_forecasts_leave_the_known_closes_behind(spark):
     """Only one value per row goes on to meet the backtest, not the 60 closes that it comes from."""
     quotes = made_up_quotes(spark)
