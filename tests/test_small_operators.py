@@ -259,3 +259,11 @@ def test_tasks_make_few_sequence_samples(spark, small_dir, monkeypatch):
     assert "hashpartitioning(series" in (plan := samples._jdf.queryExecution().executedPlan().toString())
     tasks = qj.kept_panel(spark, small_dir).count() * 120 * 8 >> 19
     assert f", {tasks})" in plan and tasks > 8
+
+
+def test_tasks_order_few_rows_into_histories(spark, small_dir, monkeypatch):
+    """More tasks than the session's 8 partitions, where a task's rows would not fit."""
+    monkeypatch.setattr(lj, "TASK_ROWS", 700)
+    history = lj.kept_history(spark, small_dir, 7)
+    assert max(int(file.split("/part-")[1][:5]) for file in history.inputFiles()) >= 8
+    assert history.select(F.sum(F.size("ys"))).first()[0] == qj.kept_panel(spark, small_dir).count()
