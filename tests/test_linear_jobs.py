@@ -172,3 +172,8 @@ def test_forecasts_leave_the_known_closes_behind(spark):
     last = quotes.where("symbol = 'B' and trade_date = '2015-03-31'").first()
     assert np.isclose(found["B", "2015-04-01"].in_time, np.log(last.close) + 1)
     assert found["B", "2015-04-01"].known_date == last.trade_date and found["C", "2015-01-09"].in_time is None
+
+
+def test_next_closes_need_no_shuffle(spark, case):
+    plan = li.next_close_forecast(spark, case[0])._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Window" not in plan
