@@ -267,3 +267,24 @@ def test_tasks_order_few_rows_into_histories(spark, small_dir, monkeypatch):
     history = lj.kept_history(spark, small_dir, 7)
     assert max(int(file.split("/part-")[1][:5]) for file in history.inputFiles()) >= 8
     assert history.select(F.sum(F.size("ys"))).first()[0] == qj.kept_panel(spark, small_dir).count()
+
+
+def test_validation_rows_meet_their_folds_without_a_shuffle(spark, small_dir):
+    """The same rows as placing every row in its folds gives."""
+    found = lj.validation_rows(spark, small_dir)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "hashpartitioning(series" not in plan
+    placed = lj.assign_folds(spark, small_dir).where("role = 'val'").select("series", "date", "fold")
+    assert sorted(found.select("series", "date", "fold").collect()) == sorted(placed.collect()) != []
+
+
+def test_series_that_pauses_before_a_fold_is_not_validated_in_it(spark, monkeypatch):
+    """Made-up dates: one series has no row among a fold's training dates, another only the first of them."""
+    days = [D(2020, 1, 1) + datetime.timedelta(d) for d in range(90)]
+    rows = [("all", d, 1.0) for d in days] + [("late", d, 1.0) for d in days[60:]] + [("first", d, 1.0) for d in [days[0], *days[60:65]]]
+    history = ft.series_history(spark.createDataFrame(rows, "series string, date date, y double"), 0).localCheckpoint()
+    monkeypatch.setattr(lj, "kept_history", lambda *_: history)
+    monkeypatch.setattr(lj, "LAGS", 0)
+    monkeypatch.setattr(lj, "train_dates", lambda *_: spark.createDataFrame([(d,) for d in days], "date date"))
+    found = {(r.series, r.fold): r["count"] for r in lj.validation_rows(spark, "").groupBy("series", "fold").count().collect()}
+    assert found == {("all", 1): 5, ("all", 2): 5, ("late", 2): 5, ("first", 1): 5}
