@@ -177,3 +177,17 @@ def test_forecasts_leave_the_known_closes_behind(spark):
 def test_next_closes_need_no_shuffle(spark, case):
     plan = li.next_close_forecast(spark, case[0])._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Window" not in plan
+
+
+def test_series_are_fitted_where_they_lie(spark):
+    """The same models as from sums of the series' rows, without a shuffle; a series without rows has none."""
+    history = ft.series_history(pn.clean_quote_panel(made_up_quotes(spark))).localCheckpoint()
+    found = ln.fit_histories(history, 0.001)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    plain = ln.fit_groups(ln.task_sums(ln.change_rows(ft.lag_rows(history)), "series"), "series", [0.001])
+    plain, found = ({r["series"]: r for r in df.collect()} for df in (plain, found))
+    assert found.keys() == plain.keys() and plain
+    for series, row in plain.items():
+        assert found[series]["rows"] == row["rows"] and found[series]["intercept"] == pytest.approx(row["intercept"], abs=1e-9)
+        assert found[series]["weights"] == pytest.approx(row["weights"], abs=1e-9)
+    assert ln.fit_histories(history.withColumn("rows", F.slice("rows", 1, 0)), 0.001).count() == 0
