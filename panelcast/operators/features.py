publish_backtest: take the changes between closes once for each series

Symptom: The linear backtest behind the published forecasts spent most of its CPU time on laying out the 59 changes of each row.
Evidence: The generated method had 10,447 bytes; the JVM compiles none above 8,000, so it was interpreted for every row. On 3.1 million quotes, the stages that sum products, score the folds and forecast took 70, 81 and 17 s of JVM CPU.
Fix: A series' changes are computed once on its history, and each row cuts its part out of them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2384 -> 1515 s, shuffle 3.03 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.54 GB, longest task 53 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 13706 -> 5787 s, shuffle 14.98 -> 13.01 GB, spill 0.00 -> 0.00 GB, read 9.23 -> 9.22 GB, longest task 402 -> 92 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2338 -> 1614 s, shuffle 3.03 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.54 GB, longest task 52 -> 21 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -49,18 +49,26 @@ def series_history(panel: DataFrame, lags: int = 60) -> DataFrame:
     return found.select("series", F.col("found.date").alias("dates"), F.col("found.y").alias("ys"), F.array_compact(places).alias("rows"))
 
 
-def lag_rows(history: DataFrame, lags: int = 60, earlier: int = 0) -> DataFrame:
+def lag_rows(history: DataFrame, lags: int = 60, earlier: int = 0, changes: bool = False) -> DataFrame:
     """The lag table of a ``series_history``.  Further columns of a series stay with each of its rows,
     so what belongs to a series is best joined before.
 
     With ``earlier``, a column of that name holds the dates of up to so many rows of the lag table
     before each row, newest first; NULL where there are fewer.
+
+    With ``changes``, a column ``x`` holds the changes ``lag_k - lag_(k+1)``, newest first.  Each change of
+    a series is taken once and cut out for every row that needs it.
     """
     others = [c for c in history.columns if c not in ("series", "dates", "ys", "rows")]
-    placed = history.select("series", *others, "dates", "ys", *["rows"] * bool(earlier), F.posexplode("rows").alias("place", "row"))
+    newest = F.reverse("ys")
+    steps = F.zip_with(newest, F.slice(newest, 2, F.size("ys")), lambda later, sooner: later - sooner)
+    placed = (history.select("*", *[steps.alias("steps")] * changes)
+              .select("series", *others, "dates", "ys", *["steps"] * changes, *["rows"] * bool(earlier),
+                      F.posexplode("rows").alias("place", "row")))
     before = F.array(*[F.get("dates", F.get("rows", F.col("place") - k)) for k in range(1, earlier + 1)])
     return placed.select("series", F.get("dates", "row").alias("date"), F.get("ys", "row").alias("y"), *others,
                          *[before.alias("earlier")] * bool(earlier),
+                         *[F.slice("steps", F.size("ys") - F.col("row") + 1, lags - 1).alias("x")] * changes,
                          *[F.get("ys", F.col("row") - k).alias(f"lag_{k}") for k in range(1, lags + 1)])
 
 

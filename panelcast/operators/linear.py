@@ -28,9 +28,13 @@ WEIGHTS = "penalty double, rows bigint, intercept double, weights array<double>"
 
 def change_rows(lagged: DataFrame, lags: int = 60) -> DataFrame:
     """``(series, date, y, lag_1, x)`` of a lag table: ``x`` holds the changes
-    ``lag_k - lag_(k+1)``, newest first."""
+    ``lag_k - lag_(k+1)``, newest first.
+
+    A lag table that has ``x`` already is far cheaper: an expression for each of its values
+    makes Spark's generated methods longer than the 8,000 bytes up to which the JVM compiles them.
+    """
     x = F.array(*[F.col(f"lag_{k}") - F.col(f"lag_{k + 1}") for k in range(1, lags)])
-    return lagged.select("series", "date", "y", "lag_1", x.alias("x"))
+    return lagged.select("series", "date", "y", "lag_1", "x" if "x" in lagged.columns else x.alias("x"))
 
 
 def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

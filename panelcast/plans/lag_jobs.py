@@ -39,14 +39,14 @@ def kept_history(spark: SparkSession, folder: str, lags: int = LAGS) -> DataFram
     return kept(spark, "series_history", folder, ["quotes"], {"lags": lags}, build)
 
 
-def build_lag_table(spark: SparkSession, folder: str, lags: int = LAGS) -> DataFrame:
-    """The lag table of the folder's quote panel.
+def build_lag_table(spark: SparkSession, folder: str, lags: int = LAGS, changes: bool = False) -> DataFrame:
+    """The lag table of the folder's quote panel, with ``changes`` also the changes between its lags.
 
     Every backtest job starts from it, several times within one plan (for the
     folds and the feature rows).  It is read from the series' written histories
     without a shuffle; written out, it would hold every value 61 times.
     """
-    return ft.lag_rows(kept_history(spark, folder, lags), lags)
+    return ft.lag_rows(kept_history(spark, folder, lags), lags, changes=changes)
 
 
 def lag_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,13 +60,13 @@ def train_dates(spark: SparkSession, folder: str) -> DataFrame:
     return sp.holdout_by_date(lag_dates(spark, folder), TEST_FRACTION).where("split = 'train'").select("date")
 
 
-def split_rows(spark: SparkSession, folder: str, history: DataFrame | None = None) -> DataFrame:
+def split_rows(spark: SparkSession, folder: str, history: DataFrame | None = None, changes: bool = False) -> DataFrame:
     """The lag table with its split, also of a history with further columns."""
-    lagged = build_lag_table(spark, folder) if history is None else ft.lag_rows(history, LAGS)
+    lagged = build_lag_table(spark, folder, changes=changes) if history is None else ft.lag_rows(history, LAGS, changes=changes)
     return sp.holdout_by_date(lagged, TEST_FRACTION, dates=lag_dates(spark, folder))
 
 
-def validation_rows(spark: SparkSession, folder: str) -> DataFrame:
+def validation_rows(spark: SparkSession, folder: str, changes: bool = False) -> DataFrame:
     """Rows of the lag table that a rolling fold validates on, with their ``fold``; as in
     ``assign_folds``, the series also has a training row in it."""
     dates = train_dates(spark, folder)
@@ -74,7 +74,7 @@ def validation_rows(spark: SparkSession, folder: str) -> DataFrame:
     roles = sp.fold_roles(dates, TRAIN_DAYS, VAL_DAYS, STEP_DAYS).where("role = 'val'").join(spans, "fold").drop("role")
     # A fold's validation dates follow its training dates, so a series' last row before them is among its VAL_DAYS
     # rows before any of them; it tells whether the series has a training row.
-    rows = ft.lag_rows(kept_history(spark, folder), LAGS, earlier=VAL_DAYS).join(F.broadcast(roles), "date")
+    rows = ft.lag_rows(kept_history(spark, folder), LAGS, earlier=VAL_DAYS, changes=changes).join(F.broadcast(roles), "date")
     trained = F.exists("earlier", lambda day: day.between(F.col("train_start"), F.col("train_end")))
     return rows.where(trained).drop("earlier", "train_start", "train_end")
 

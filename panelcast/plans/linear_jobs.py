@@ -26,7 +26,7 @@ def _sums_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Sums of products of every date of the lag table, kept per version of the quotes."""
     ship_package(spark)
     return kept(spark, "date_product_sums", folder, ["quotes"], {"lags": LAGS},
-                lambda: ln.product_sums(ln.change_rows(build_lag_table(spark, folder)), "date"))
+                lambda: ln.product_sums(ln.change_rows(build_lag_table(spark, folder, changes=True)), "date"))
 
 
 def linear_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +39,7 @@ def linear_search(spark: SparkSession, folder: str) -> DataFrame:
         roles = sp.fold_roles(train_dates(spark, folder))
         sums = _sums_by_date(spark, folder).join(F.broadcast(roles.where("role = 'train'")), "date")
         models = ln.fit_groups(sums, "fold", list(PENALTIES))
-        rows = ln.change_rows(validation_rows(spark, folder).withColumn("series", F.struct("series", "fold"))).select(
+        rows = ln.change_rows(validation_rows(spark, folder, changes=True).withColumn("series", F.struct("series", "fold"))).select(
             F.col("series.fold").alias("fold"), "y", "lag_1", "x")
         # There are as many models as folds of the calendar, so they go to the rows.
         errors = (rows.join(F.broadcast(models), "fold")
@@ -92,7 +92,7 @@ def linear_backtest(spark: SparkSession, folder: str) -> DataFrame:
                       lambda: ln.fit_histories(history.withColumn("rows", train), penalty, LAGS))
         # The weights of a series join its history, not each of its rows.
         own = history.join(single.select("series", "intercept", "weights"), "series")
-        test = split_rows(spark, folder, own).where("split = 'test'")
+        test = split_rows(spark, folder, own, changes=True).where("split = 'test'")
         rows = ln.change_rows(test.withColumn("series", F.struct("series", "intercept", "weights")))
         return rows.select(
             "series.series", "date", F.col("y").alias("actual"),

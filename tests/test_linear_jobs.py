@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pandas as pd
@@ -191,3 +192,14 @@ def test_series_are_fitted_where_they_lie(spark):
         assert found[series]["rows"] == row["rows"] and found[series]["intercept"] == pytest.approx(row["intercept"], abs=1e-9)
         assert found[series]["weights"] == pytest.approx(row["weights"], abs=1e-9)
     assert ln.fit_histories(history.withColumn("rows", F.slice("rows", 1, 0)), 0.001).count() == 0
+
+
+def test_changes_are_taken_once_for_each_series(spark):
+    """The same changes as from the single lags, by generated code that is short enough for the JVM to compile."""
+    history = ft.series_history(pn.clean_quote_panel(made_up_quotes(spark))).localCheckpoint()
+    rows = ln.change_rows(ft.lag_rows(history, changes=True))
+    plain = ln.change_rows(ft.lag_rows(history))
+    assert rows.columns == plain.columns and sorted(rows.collect()) == sorted(plain.collect()) and rows.count() == 240
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", rows._jdf.queryExecution().explainString(mode))
+    assert sizes and max(map(int, sizes)) < 8000
