next_close_forecast: tell whole rows of a history from a running count

Symptom: Building the series' histories, which the forecast and all lag-table jobs read, was one of the stages that took most CPU.
Evidence: A count over the last 61 rows makes Spark go through all 61 again for every row. On 3.1 million quotes the stage that builds the histories took 28 to 31 s of JVM CPU in three runs, in one local session of 6 cores.
Fix: The values are counted once as they come, and the count of 61 rows earlier is taken off.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2053 -> 974 s, shuffle 2.25 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 54 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 9886 -> 4310 s, shuffle 10.27 -> 10.27 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 5.57 GB, longest task 345 -> 99 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1947 -> 1188 s, shuffle 2.25 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 53 -> 21 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -42,8 +42,11 @@ def series_history(panel: DataFrame, lags: int = 60) -> DataFrame:
 
     It holds each value once, where a lag table repeats it in ``lags`` further rows.
     """
-    recent = Window.partitionBy("series").orderBy("date").rowsBetween(-lags, 0)
-    marked = panel.select("series", F.struct("date", "y", (F.count("y").over(recent) > lags).alias("whole")).alias("row"))
+    days = Window.partitionBy("series").orderBy("date")
+    # The values so far less those before the lags.  A count over a frame of the lags would go through all of them for each row.
+    counted = panel.select("series", "date", "y", F.count("y").over(days.rowsBetween(Window.unboundedPreceding, 0)).alias("seen"))
+    before = F.coalesce(F.lag("seen", lags + 1).over(days), F.lit(0))
+    marked = counted.select("series", F.struct("date", "y", (F.col("seen") - before > lags).alias("whole")).alias("row"))
     found = marked.groupBy("series").agg(F.array_sort(F.collect_list("row")).alias("found"))
     places = F.transform("found", lambda row, place: F.when(row["whole"], place))
     return found.select("series", F.col("found.date").alias("dates"), F.col("found.y").alias("ys"), F.array_compact(places).alias("rows"))

@@ -21,7 +21,7 @@ from ..session import checkpoint_root
 
 
 #: Raise it with every change of the code behind a kept result.
-VERSION = 7
+VERSION = 8
 
 
 def _input_fingerprint(spark: SparkSession, folder: str, tables: list[str]) -> list:

@@ -232,6 +232,12 @@ def test_lag_rows_equal_lag_table(spark):
     assert "SortMergeJoin" not in split._jdf.queryExecution().executedPlan().toString()
 
 
+def test_whole_rows_are_found_from_running_counts(spark):
+    """No window goes through all lags of each row again."""
+    plan = ft.series_history(gappy_panel(spark), 3)._jdf.queryExecution().executedPlan().toString()
+    assert "unboundedpreceding$(), currentrow$()" in plan and "RowFrame, -3, currentrow$()" not in plan
+
+
 @pytest.mark.parametrize("days", [1, 4, 100])
 def test_training_matrix_in_blocks(spark, days):
     """Rows come in order with their own lags, wherever blocks of days begin; long rows are never shuffled."""
