linear_gain: join a series' weights only to the part of its history that is tested

Symptom: When the weights of all series are too large to broadcast, whole histories are shuffled to meet them in the backtest behind the gains.
Evidence: On 3.1 million quotes this join moved 37 MB of histories, though only the last fifth of the dates is forecast.
Fix: Histories are cut to the held-out dates and the 60 closes before them ahead of the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2288 -> 690 s, shuffle 2.63 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.13 GB, longest task 50 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 11241 -> 4294 s, shuffle 12.56 -> 10.59 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 6.70 GB, longest task 346 -> 94 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2102 -> 1268 s, shuffle 2.63 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.13 GB, longest task 52 -> 21 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -15,7 +15,7 @@ by a single window operator (one shuffle, one sort).  Alignment groups by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .splits import encode_tasks
@@ -75,6 +75,16 @@ def lag_rows(history: DataFrame, lags: int = 60, earlier: int = 0, changes: bool
                          *[F.get("ys", F.col("row") - k).alias(f"lag_{k}") for k in range(1, lags + 1)])
 
 
+def rows_after(history: DataFrame, date: Column, lags: int = 60) -> DataFrame:
+    """A ``series_history`` cut to its lag-table rows after ``date`` and the values that they need.  Series without such rows drop."""
+    others = [c for c in history.columns if c not in ("dates", "ys", "rows")]
+    later = history.withColumn("rows", F.filter("rows", lambda row: F.get("dates", row) > date)).where(F.size("rows") > 0)
+    first = F.get("rows", F.lit(0)) - lags
+    # Repeated beside the rows, the first place is worked out once for a series; Spark may copy what stands inside the function.
+    places = F.zip_with("rows", F.array_repeat(first, F.size("rows")), lambda row, start: row - start)
+    return later.select(*others, *[F.slice(c, first + 1, F.size(c)).alias(c) for c in ("dates", "ys")], places.alias("rows"))
+
+
 def training_matrix(panel: DataFrame, lagged: DataFrame, lags: int = 60, days: int = 28) -> DataFrame:
     """The lag table in date, then series order, with ``row_no``, ``task_id`` and
     the lags as one array, also as 32-bit floats.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import evaluate as ev
+from ..operators import features as ft
 from ..operators import linear as ln
 from ..operators import panel as pn
 from ..operators import splits as sp
@@ -86,12 +87,12 @@ def linear_backtest(spark: SparkSession, folder: str) -> DataFrame:
     def backtest() -> DataFrame:
         intercept, weights = _backtest_model(spark, folder, penalty)
         history = kept_history(spark, folder)
-        last = train_dates(spark, folder).agg(F.max("date")).first()[0]
-        train = F.filter("rows", lambda row: F.get("dates", row) <= F.lit(last).cast("date"))
+        last = F.lit(train_dates(spark, folder).agg(F.max("date")).first()[0]).cast("date")
+        train = F.filter("rows", lambda row: F.get("dates", row) <= last)
         single = kept(spark, "linear_single", folder, ["quotes"], {"lags": LAGS, "penalty": penalty},
                       lambda: ln.fit_histories(history.withColumn("rows", train), penalty, LAGS))
-        # The weights of a series join its history, not each of its rows.
-        own = history.join(single.select("series", "intercept", "weights"), "series")
+        # The weights of a series join its history, not each of its rows, and only the part that the test rows need moves.
+        own = ft.rows_after(history, last, LAGS).join(single.select("series", "intercept", "weights"), "series")
         test = split_rows(spark, folder, own, changes=True).where("split = 'test'")
         rows = ln.change_rows(test.withColumn("series", F.struct("series", "intercept", "weights")))
         return rows.select(

@@ -238,6 +238,19 @@ def test_whole_rows_are_found_from_running_counts(spark):
     assert "unboundedpreceding$(), currentrow$()" in plan and "RowFrame, -3, currentrow$()" not in plan
 
 
+def test_history_after_a_date_gives_the_same_later_rows(spark):
+    """It holds only the values that these rows need; a series without later rows drops."""
+    history = ft.series_history(gappy_panel(spark), 3).localCheckpoint()
+    whole = ft.lag_rows(history, 3, changes=True)
+    for date in sorted(r.date for r in whole.select("date").distinct().collect()):
+        cut = ft.rows_after(history, F.lit(date), 3)
+        plain = whole.where(F.col("date") > F.lit(date))
+        assert sorted(ft.lag_rows(cut, 3, changes=True).collect()) == sorted(plain.collect())
+        assert cut.count() == plain.select("series").distinct().count()
+        assert cut.where("rows[0] != 3 or size(ys) != size(dates)").isEmpty()
+    assert ft.rows_after(history, F.lit(None).cast("date"), 3).isEmpty()
+
+
 @pytest.mark.parametrize("days", [1, 4, 100])
 def test_training_matrix_in_blocks(spark, days):
     """Rows come in order with their own lags, wherever blocks of days begin; long rows are never shuffled."""
